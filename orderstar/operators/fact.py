@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderstar.functions.dates import date_key
 from orderstar.functions.money import freight_share, with_line_financials
 from orderstar.functions.text import clean_key
-from orderstar.operators.keys import number_rows
+from orderstar.operators.keys import weighted_starts
 from orderstar.operators.lookups import lookup_ship_geography
 
 STAGING_FACT_COLUMNS = (
@@ -111,7 +111,7 @@ def build_fact_sales(
         .join(cust, F.col("_cust") == cust._cid, "left")
         .join(emp, F.col("_emp") == emp._eid, "left")
     )
-    numbered = number_rows(keyed, ["OrderID", "ProductID"], "SalesKey")
+    numbered = number_lines(keyed)
     return numbered.select(
         F.col("SalesKey").cast("long"),
         F.col("OrderID").cast("long"),
@@ -125,6 +125,22 @@ def build_fact_sales(
     )
 
 
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Add SalesKey, the rank of (OrderID, ProductID) from 1.
+
+    A line's key is its order's start (the number of lines of all smaller
+    orders, plus one) plus its rank inside the order. Ranking inside an
+    order reuses the OrderID partitioning; only the per-order table of line
+    counts is range-partitioned and checkpointed.
+    """
+    per_order = lines.groupBy("OrderID").agg(F.count(F.lit(1)).alias("_lines"))
+    starts = weighted_starts(per_order, "OrderID", "_lines", "_start")
+    inside = Window.partitionBy("OrderID").orderBy("ProductID")
+    return lines.join(starts, "OrderID").withColumn(
+        "SalesKey", (F.col("_start") + F.row_number().over(inside) - 1).cast("long")
+    ).drop("_start")
+
+
 def fact_baseline(fact: DataFrame, stage_product: DataFrame, run_ts) -> DataFrame:
     """The warehouse fact log from a staging fact: every line at version 1.
 
