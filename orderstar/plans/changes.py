@@ -13,10 +13,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderstar.operators import apply as AP
 from orderstar.operators import cdc as C
 from orderstar.operators import fact as FT
 from orderstar.operators import histories as HS
 from orderstar.operators import lookups as L
+from orderstar.operators import quality as Q
 from orderstar.operators import scd2 as H
 from orderstar.functions.dates import date_key
 from orderstar.plans import warehouse as W
@@ -264,3 +266,115 @@ def cdc_header_key_lookup_job(spark: SparkSession, base: str) -> DataFrame:
         F.col("CustomerKey").cast("long"), F.col("EmployeeKey").cast("long"),
         "OrderDateKey", "RequiredDateKey", "ShippedDateKey", F.col("GeographyKey").cast("long"),
     )
+
+
+# ---------------------------------------------------------------- applying changes to the fact
+
+
+def warehouse_dimensions(spark: SparkSession, target: str) -> AP.ApplyDimensions:
+    """Histories written by the nightly refresh into ``target``."""
+    def read(name: str) -> DataFrame:
+        return spark.read.parquet(f"{target}/history/{name}")
+
+    return AP.ApplyDimensions(read("customer"), read("employee"), read("geography"), read("product"))
+
+
+def fact_log_of(spark: SparkSession, target: str, before_batch: int | None = None) -> DataFrame:
+    """The fact log: the published baseline plus applied batches (those below ``before_batch``)."""
+    base = spark.read.parquet(f"{target}/fact_sales")
+    try:
+        applied = spark.read.parquet(f"{target}/fact_versions")
+    except Exception:  # no batch applied yet
+        return base
+    if before_batch is not None:
+        applied = applied.filter(F.col("batch") < before_batch)
+    return base.unionByName(applied.select(*base.columns))
+
+
+def apply_checkpoints(spark: SparkSession, target: str, before_batch: int) -> dict:
+    """Latest apply checkpoint per table written by batches below ``before_batch``."""
+    log = spark.read.parquet(f"{target}/apply_checkpoints").filter(F.col("batch") < before_batch)
+    rows = C.latest_checkpoints(log.drop("batch")).collect()
+    return {r["TableName"]: (r["LastProcessedLSN"], r["LastProcessedSeqVal"]) for r in rows}
+
+
+def apply_cycle(
+    spark: SparkSession,
+    target: str,
+    clean_orders: DataFrame,
+    clean_details: DataFrame,
+    batch_id: int,
+    run_ts=APPLY_RUN,
+    snapshot_headers: DataFrame | None = None,
+) -> DataFrame:
+    """Apply pending clean changes to the fact log in ``target``; returns the new versions.
+
+    Batch ``batch_id`` reads the log and the checkpoints of earlier batches
+    only, so a retry recomputes the same versions and overwrites its own
+    output instead of applying anything twice. Both apply checkpoints must
+    exist. Events strictly after them are applied in log order; the
+    versions are written first, then the moved checkpoints, and finally the
+    live fact is checked: net equals gross minus discount on every row.
+    """
+    by_table = apply_checkpoints(spark, target, batch_id)
+    missing = [t for t in (C.ORDERS, C.ORDER_DETAILS) if t not in by_table]
+    if missing:
+        raise C.MissingState(f"no apply checkpoint for {missing}")
+    orders = clean_orders.filter(C.after(by_table[C.ORDERS]))
+    details = clean_details.filter(C.after(by_table[C.ORDER_DETAILS]))
+    log = fact_log_of(spark, target, before_batch=batch_id)
+    dims = warehouse_dimensions(spark, target)
+    applied = AP.apply_changes(
+        log, orders, details, dims, run_ts,
+        header_history=clean_orders, snapshot_headers=snapshot_headers,
+    ).persist()
+    try:
+        bad = AP.unresolved(applied)
+        if not bad.isEmpty():
+            raise AP.ApplyFailed(
+                f"unresolvable changes: {bad.select('OrderID', 'ProductID', 'CDCStartLSN').limit(5).collect()}"
+            )
+        out = AP.versions(applied)
+        batch_path = f"{target}/fact_versions/batch={batch_id}"
+        out.write.mode("overwrite").parquet(batch_path)
+    finally:
+        applied.unpersist()
+    written = spark.read.schema(out.schema).parquet(batch_path)
+    moves = [(t, *by_table[t], run_ts) for t in (C.ORDERS, C.ORDER_DETAILS)]
+    for i, (table, events) in enumerate(((C.ORDERS, orders), (C.ORDER_DETAILS, details))):
+        top = C.greatest_position(events).first()
+        if top["LastLSN"] is not None:
+            moves[i] = (table, top["LastLSN"], top["LastSeqVal"], run_ts)
+    spark.createDataFrame(moves, CHECKPOINT_SCHEMA).write.mode("overwrite").parquet(
+        f"{target}/apply_checkpoints/batch={batch_id}"
+    )
+    live = FT.fact_current(fact_log_of(spark, target, before_batch=batch_id + 1))
+    fin = Q.check_financials(live).first()
+    if not fin["Passed"]:
+        raise Q.CheckFailed(f"{fin['ErrorRows']} live rows with net not equal to gross minus discount")
+    return written
+
+
+def _applied(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    target = new_run_dir(spark, "apply")
+    W.refresh_warehouse(spark, t, target)
+    orders, details = _clean(t)
+    return apply_cycle(spark, target, orders, details, batch_id=1, snapshot_headers=t.order_headers)
+
+
+def cdc_apply_cycle_job(spark: SparkSession, base: str) -> DataFrame:
+    """Baseline, then every captured change applied in order: the appended versions."""
+    return _applied(spark, base)
+
+
+def cdc_line_upsert_job(spark: SparkSession, base: str) -> DataFrame:
+    """Versions created, updated or revived by line inserts and updates."""
+    out = _applied(spark, base)
+    return out.filter((F.col("CDCSourceTable") == C.ORDER_DETAILS) & (F.col("CDCOperation") != "D"))
+
+
+def cdc_order_update_job(spark: SparkSession, base: str) -> DataFrame:
+    """Versions re-keyed and re-split by header inserts and updates."""
+    out = _applied(spark, base)
+    return out.filter((F.col("CDCSourceTable") == C.ORDERS) & (F.col("CDCOperation") == "U"))

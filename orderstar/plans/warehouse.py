@@ -334,7 +334,7 @@ def refresh_warehouse(
         [(name, lsn, seq, run_ts) for name in ("Orders", "Order Details")],
         "TableName string, LastProcessedLSN string, LastProcessedSeqVal string, LastProcessedAt timestamp_ntz",
     )
-    write_append(seeds, f"{target}/apply_checkpoints")
+    seeds.write.mode("overwrite").parquet(f"{target}/apply_checkpoints/batch=0")
     return published
 
 
