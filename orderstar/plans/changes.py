@@ -378,3 +378,55 @@ def cdc_order_update_job(spark: SparkSession, base: str) -> DataFrame:
     """Versions re-keyed and re-split by header inserts and updates."""
     out = _applied(spark, base)
     return out.filter((F.col("CDCSourceTable") == C.ORDERS) & (F.col("CDCOperation") == "U"))
+
+
+# ---------------------------------------------------------------- extract windows and the extract cycle
+
+
+def capture_tables(feeds: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Capture tables as the source log holds them: one row per change, no extract time."""
+    return {name: f.dropDuplicates(list(C.CHANGE_KEY)).drop("CDCProcessedAt") for name, f in feeds.items()}
+
+
+def extract_window_table(state: DataFrame, feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """FromLSN, ToLSN and RecoveryMode per table; a table without state fails."""
+    C.require_state(state, list(feeds))
+    return C.extract_windows(state, feeds)
+
+
+def extract_cycle(
+    spark: SparkSession,
+    captures: Mapping[str, DataFrame],
+    state: DataFrame,
+    target: str,
+    run_ts,
+) -> DataFrame:
+    """One half-hourly extract of every capture table into the raw feeds.
+
+    All tables are cut at one shared high position. Each table's rows with
+    FromLSN <= StartLSN <= ToLSN (both ends inclusive, all four codes) are
+    appended to ``<target>/raw/<table>`` with lowercase hex positions and
+    ``run_ts``. Only after every extract succeeded are all stored LSNs moved
+    to ToLSN (even for tables with no rows), in ``<target>/extract_state``.
+    """
+    windows = extract_window_table(state, captures).collect()  # one row per table
+    summary = []
+    for w in windows:
+        rows = C.extract(captures[w["TableName"]], F.lit(w["FromLSN"]), F.lit(w["ToLSN"]))
+        rows = rows.withColumn("StartLSN", F.lower("StartLSN")).withColumn("SeqVal", F.lower("SeqVal"))
+        rows = rows.withColumn("CDCProcessedAt", F.lit(run_ts).cast("timestamp_ntz"))
+        path = f"{target}/raw/{w['TableName'].replace(' ', '_')}"
+        write_append(rows, path)
+        n = read_written(rows, path).count()
+        summary.append((w["TableName"], w["FromLSN"], w["ToLSN"], bool(w["RecoveryMode"]), n))
+    moved = state.join(
+        spark.createDataFrame([(s[0], s[2]) for s in summary], "TableName string, _to string"), "TableName", "left"
+    ).select(
+        "TableName", *[c for c in state.columns if c not in ("TableName", "LastProcessedLSN", "LastProcessedAt")],
+        F.coalesce("_to", "LastProcessedLSN").alias("LastProcessedLSN"),
+        F.lit(run_ts).cast("timestamp_ntz").alias("LastProcessedAt"),
+    )
+    moved.write.mode("overwrite").parquet(f"{target}/extract_state")
+    return spark.createDataFrame(
+        summary, "TableName string, FromLSN string, ToLSN string, RecoveryMode boolean, RowsExtracted long"
+    )
