@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderstar.operators.keys import dense_rank_keys
+from orderstar.operators.keys import dense_rank_keys, distinct_keys
 
 GEOGRAPHY_COLUMNS = ("Country", "Region", "City", "PostalCode", "Address")
 SHIP_TO_COLUMNS = ("ShipCountry", "ShipRegion", "ShipCity", "ShipPostalCode", "ShipAddress")
@@ -70,5 +70,5 @@ def stage_geography(
     Ordered by Country, Region, City, PostalCode, Address with NULL first.
     """
     members = geography_members(customers, suppliers, employees, orders)
-    keyed = dense_rank_keys(members, list(GEOGRAPHY_COLUMNS), "GeographyKey", unique=True)
+    keyed = distinct_keys(members, list(GEOGRAPHY_COLUMNS), "GeographyKey")
     return keyed.select("GeographyKey", *GEOGRAPHY_COLUMNS)

@@ -16,7 +16,7 @@ from orderstar.functions.dates import date_key
 from orderstar.functions.money import freight_share, with_line_financials
 from orderstar.functions.text import clean_key
 from orderstar.operators.keys import weighted_starts
-from orderstar.operators.lookups import lookup_ship_geography
+from orderstar.operators.lookups import MATCH_COLUMNS, geography_match_side, ship_match_columns
 
 STAGING_FACT_COLUMNS = (
     "SalesKey", "OrderID", "ProductKey", "CustomerKey", "EmployeeKey",
@@ -90,28 +90,27 @@ def build_fact_sales(
     employee), the calendar (dates off the calendar give NULL) and the
     ship-to geography. SalesKey numbers lines by (OrderID, ProductID).
     Required lookups are checked separately before anything is written.
+
+    Plan shape: every per-order lookup (customer, employee, geography,
+    dates) runs on the orders table, which is smaller than the lines; the
+    product lookup runs on the lines. The one large join, lines to orders
+    on OrderID, comes last, and the freight window and the key numbering
+    reuse its OrderID partitioning.
     """
-    hdr = orders.select(
-        "OrderID",
-        clean_key("CustomerID").alias("_cust"),
-        F.col("EmployeeID").alias("_emp"),
-        date_key("OrderDate").alias("OrderDateKey"),
-        date_key("RequiredDate").alias("RequiredDateKey"),
-        date_key("ShippedDate").alias("ShippedDateKey"),
-        "Freight",
-    )
-    geo = lookup_ship_geography(orders, stage_geography)
-    hdr = hdr.join(geo, "OrderID", "left")
-    lines = with_freight_share(with_line_financials(details.join(hdr, "OrderID")))
-    prod = stage_product.select(F.col("ProductID").alias("_pid"), "ProductKey")
+    hdr = _order_side(orders)
+    hdr = hdr.join(geography_match_side(stage_geography), MATCH_COLUMNS, "left").drop(*MATCH_COLUMNS)
     cust = stage_customer.select(F.col("CustomerID").alias("_cid"), "CustomerKey")
     emp = stage_employee.select(F.col("EmployeeID").alias("_eid"), "EmployeeKey")
-    keyed = (
-        lines.join(prod, lines.ProductID == prod._pid, "left")
-        .join(cust, F.col("_cust") == cust._cid, "left")
+    hdr = (
+        hdr.join(cust, F.col("_cust") == cust._cid, "left")
         .join(emp, F.col("_emp") == emp._eid, "left")
+        .drop("_cust", "_cid", "_emp", "_eid")
     )
-    numbered = number_lines(keyed)
+    prod = stage_product.select(F.col("ProductID").alias("_pid"), "ProductKey")
+    priced = with_line_financials(details).join(prod, F.col("ProductID") == prod._pid, "left")
+    lines = with_freight_share(priced.join(hdr, "OrderID"))
+    per_order = details.select("OrderID").join(orders.select("OrderID"), "OrderID", "left_semi")
+    numbered = number_lines(lines, per_order.groupBy("OrderID").agg(F.count(F.lit(1)).alias("_lines")))
     return numbered.select(
         F.col("SalesKey").cast("long"),
         F.col("OrderID").cast("long"),
@@ -125,15 +124,30 @@ def build_fact_sales(
     )
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
+def _order_side(orders: DataFrame) -> DataFrame:
+    """Per-order columns of the fact, with the cleaned ship-to match keys."""
+    keys = ship_match_columns()
+    return orders.select(
+        "OrderID",
+        clean_key("CustomerID").alias("_cust"),
+        F.col("EmployeeID").alias("_emp"),
+        date_key("OrderDate").alias("OrderDateKey"),
+        date_key("RequiredDate").alias("RequiredDateKey"),
+        date_key("ShippedDate").alias("ShippedDateKey"),
+        "Freight",
+        *keys,
+    )
+
+
+def number_lines(lines: DataFrame, per_order: DataFrame) -> DataFrame:
     """Add SalesKey, the rank of (OrderID, ProductID) from 1.
 
     A line's key is its order's start (the number of lines of all smaller
-    orders, plus one) plus its rank inside the order. Ranking inside an
-    order reuses the OrderID partitioning; only the per-order table of line
-    counts is range-partitioned and checkpointed.
+    orders, plus one) plus its rank inside the order. ``per_order`` holds
+    each order's line count (``_lines``); only that small table is
+    range-partitioned and checkpointed, and ranking inside an order reuses
+    the OrderID partitioning of ``lines``.
     """
-    per_order = lines.groupBy("OrderID").agg(F.count(F.lit(1)).alias("_lines"))
     starts = weighted_starts(per_order, "OrderID", "_lines", "_start")
     inside = Window.partitionBy("OrderID").orderBy("ProductID")
     return lines.join(starts, "OrderID").withColumn(

@@ -64,20 +64,24 @@ def require_empty(violations: DataFrame, what: str) -> None:
         raise LookupError_(f"{what}: unresolved rows, for example {sample}")
 
 
-def ship_match_keys(orders: DataFrame) -> DataFrame:
+def ship_match_columns() -> list:
     """Order side of the ship-to match: cleaned, NULL read as '' where allowed."""
     c = {g: clean_key(_SHIP[g]) for g in GEOGRAPHY_COLUMNS}
-    return orders.select(
-        "OrderID",
+    return [
         c["Country"].alias("_mCountry"),
         c["City"].alias("_mCity"),
         F.coalesce(c["Region"], F.lit("")).alias("_mRegion"),
         F.coalesce(c["PostalCode"], F.lit("")).alias("_mPostalCode"),
         F.coalesce(c["Address"], F.lit("")).alias("_mAddress"),
-    )
+    ]
+
+
+def ship_match_keys(orders: DataFrame) -> DataFrame:
+    """OrderID with the order side of the ship-to match."""
+    return orders.select("OrderID", *ship_match_columns())
 
 
-def _geography_match_side(geo: DataFrame) -> DataFrame:
+def geography_match_side(geo: DataFrame) -> DataFrame:
     """Member side of the ship-to match, reduced to the lowest key per match key."""
     t = {g: trim_spaces(g) for g in GEOGRAPHY_COLUMNS}
     return (
@@ -95,7 +99,7 @@ def _geography_match_side(geo: DataFrame) -> DataFrame:
     )
 
 
-_MATCH = ["_mCountry", "_mCity", "_mRegion", "_mPostalCode", "_mAddress"]
+MATCH_COLUMNS = ["_mCountry", "_mCity", "_mRegion", "_mPostalCode", "_mAddress"]
 
 
 def lookup_ship_geography(orders: DataFrame, geo: DataFrame) -> DataFrame:
@@ -107,7 +111,7 @@ def lookup_ship_geography(orders: DataFrame, geo: DataFrame) -> DataFrame:
     lowest matching key wins; a miss gives NULL.
     """
     keys = ship_match_keys(orders)
-    return keys.join(_geography_match_side(geo), _MATCH, "left").select(
+    return keys.join(geography_match_side(geo), MATCH_COLUMNS, "left").select(
         "OrderID", "GeographyKey"
     )
 

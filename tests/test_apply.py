@@ -15,6 +15,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
+from orderstar.functions.text import clean_key
 from orderstar.operators import apply as AP
 from orderstar.operators import cdc as C
 from orderstar.operators.fact import FACT_LOG_COLUMNS, fact_current
@@ -272,7 +273,7 @@ def test_plan_equals_sequential_model(spark, small):
         _current(dims.product, "ProductAlternateKey", "ProductKey"),
     )
     baseline = [r.asDict() for r in spark.read.parquet(f"{target}/fact_sales").collect()]
-    snapshot = {r.OrderID: r.asDict() for r in t.order_headers.collect()}
+    snapshot = {r.OrderID: r.asDict() for r in t.order_headers.withColumn("CustomerID", clean_key("CustomerID")).collect()}
     dedup = C.dedup_events(details, ["OrderID", "ProductID"])
     want = sequential_model(
         baseline, [r.asDict() for r in orders.collect()], [r.asDict() for r in dedup.collect()],
