@@ -1,0 +1,52 @@
+"""Relational sources and sinks over Spark's JDBC data source.
+
+The order-entry system and the warehouse may live in databases rather than
+Parquet. Reads are split into ``num_partitions`` range scans of a numeric
+column, so a large table is not pulled through one connection; writes go
+out from every partition in parallel. Connection options (URL, user,
+password, driver) come from the caller.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def read_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Read ``table`` (or a parenthesized query) split by ``partition_column``."""
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    if partition_column is not None:
+        reader = (
+            reader.option("partitionColumn", partition_column)
+            .option("lowerBound", str(lower_bound))
+            .option("upperBound", str(upper_bound))
+            .option("numPartitions", str(num_partitions))
+        )
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    return reader.load()
+
+
+def write_jdbc(
+    df: DataFrame, url: str, table: str, replace: bool = False, options: Mapping[str, str] | None = None
+) -> None:
+    """Append to ``table``, or replace its rows keeping its definition (truncate)."""
+    writer = df.write.format("jdbc").option("url", url).option("dbtable", table)
+    if replace:
+        writer = writer.mode("overwrite").option("truncate", "true")
+    else:
+        writer = writer.mode("append")
+    for key, value in (options or {}).items():
+        writer = writer.option(key, value)
+    writer.save()
