@@ -1,8 +1,8 @@
 """Text cleaning: white-space trimming, empty-to-NULL and Unicode NFC.
 
-Spark's ``trim`` removes only U+0020, so trimming of any Unicode white space
-is a regular expression. The pattern below is written so that both Java's
-regex engine (Spark) and RE2 (DuckDB, used in tests) read it the same way.
+Spark's one-argument ``trim`` removes only U+0020. Trimming any Unicode
+white space uses ``btrim`` with the full set of White_Space characters,
+which runs in generated code without a regular expression.
 """
 
 from __future__ import annotations
@@ -19,11 +19,16 @@ from pyspark.sql.types import StringType
 # feed, carriage return, space, next line, no-break space, ogham space mark,
 # en quad through hair space, line separator, paragraph separator, narrow
 # no-break space, medium mathematical space, ideographic space.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+# The same set as a regular-expression character class (Java and RE2 syntax).
 WHITE_SPACE_CLASS = (
     r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
-EDGE_WHITE_SPACE = f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
 
 
 def _col(c: Column | str) -> Column:
@@ -32,7 +37,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_white_space(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space (tab included)."""
-    return F.regexp_replace(_col(c), EDGE_WHITE_SPACE, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def trim_spaces(c: Column | str) -> Column:

@@ -1,0 +1,27 @@
+"""Join helpers: broadcast a side only behind a size check.
+
+Dimension tables (products, employees, customers, geography) are small next
+to the order lines, but their size is not bounded by construction. A side
+is broadcast only after counting it: up to ``max_rows`` rows it is sent to
+every executor and the large side is not shuffled (which also avoids
+concentrating a hot key, such as a best-selling product, in one task);
+beyond that the join is left to a shuffle, where adaptive execution splits
+skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension broadcast to every executor (rows of a few narrow columns).
+BROADCAST_ROWS = 2_000_000
+
+
+def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` hinted for broadcast when it has at most ``max_rows`` rows.
+
+    The count reads at most ``max_rows + 1`` rows.
+    """
+    small = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if small else df

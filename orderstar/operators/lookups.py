@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orderstar.functions.dates import date_key, outside_calendar
 from orderstar.functions.text import clean_key, normalize_text, trim_spaces
 from orderstar.operators.dimensions import GEOGRAPHY_COLUMNS, SHIP_TO_COLUMNS
+from orderstar.operators.joins import sized_broadcast
 
 # Ship-to columns in the order of GEOGRAPHY_COLUMNS.
 _SHIP = dict(zip(GEOGRAPHY_COLUMNS, SHIP_TO_COLUMNS))
@@ -30,27 +31,21 @@ def missing_required_lookups(
 
     A line counts when its order exists. The customer id is cleaned
     (NULL or '' to NULL, edge white space removed) and matched exactly.
+    Customer and employee flags are computed per order, before the lines
+    join the orders; the product flag per line against the product ids.
     """
-    hdr = orders.select(
-        "OrderID",
-        clean_key("CustomerID").alias("_cust"),
-        F.col("EmployeeID").alias("_emp"),
-    )
-    lines = details.select("OrderID", "ProductID").join(hdr, "OrderID")
-    prod = products.select(F.col("ProductID").alias("_pid"), F.lit(True).alias("_p"))
-    cust = customers.select(F.col("CustomerID").alias("_cid"), F.lit(True).alias("_c"))
-    emp = employees.select(F.col("EmployeeID").alias("_eid"), F.lit(True).alias("_e"))
-    flagged = (
-        lines.join(prod, lines.ProductID == prod._pid, "left")
+    cust = sized_broadcast(customers.select(F.col("CustomerID").alias("_cid"), F.lit(True).alias("_c")).distinct())
+    emp = sized_broadcast(employees.select(F.col("EmployeeID").alias("_eid"), F.lit(True).alias("_e")).distinct())
+    hdr = (
+        orders.select("OrderID", clean_key("CustomerID").alias("_cust"), F.col("EmployeeID").alias("_emp"))
         .join(cust, F.col("_cust") == cust._cid, "left")
         .join(emp, F.col("_emp") == emp._eid, "left")
-        .select(
-            "OrderID",
-            "ProductID",
-            F.col("_p").isNull().alias("MissingProduct"),
-            F.col("_c").isNull().alias("MissingCustomer"),
-            F.col("_e").isNull().alias("MissingEmployee"),
-        )
+        .select("OrderID", F.col("_c").isNull().alias("MissingCustomer"), F.col("_e").isNull().alias("MissingEmployee"))
+    )
+    prod = sized_broadcast(products.select(F.col("ProductID").alias("_pid"), F.lit(True).alias("_p")).distinct())
+    lines = details.select("OrderID", "ProductID").join(prod, F.col("ProductID") == prod._pid, "left")
+    flagged = lines.join(hdr, "OrderID").select(
+        "OrderID", "ProductID", F.col("_p").isNull().alias("MissingProduct"), "MissingCustomer", "MissingEmployee"
     )
     return flagged.filter(
         F.col("MissingProduct") | F.col("MissingCustomer") | F.col("MissingEmployee")

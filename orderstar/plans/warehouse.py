@@ -8,7 +8,7 @@ flow that writes the warehouse tables.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,27 +124,39 @@ def product_row_hashes_job(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- the staging fact
 
 
-@dataclass
 class Staged:
-    """Staged dimensions of one night."""
+    """Staged dimensions of one night, each built on first use."""
 
-    category: DataFrame
-    supplier: DataFrame
-    employee: DataFrame
-    customer: DataFrame
-    product: DataFrame
-    geography: DataFrame
+    def __init__(self, t: SourceTables):
+        self._t = t
+
+    @cached_property
+    def category(self) -> DataFrame:
+        return D.stage_category(self._t.categories)
+
+    @cached_property
+    def supplier(self) -> DataFrame:
+        return D.stage_supplier(self._t.suppliers)
+
+    @cached_property
+    def employee(self) -> DataFrame:
+        return D.stage_employee(self._t.employees)
+
+    @cached_property
+    def customer(self) -> DataFrame:
+        return D.stage_customer(self._t.customers)
+
+    @cached_property
+    def product(self) -> DataFrame:
+        return D.stage_product(self._t.products)
+
+    @cached_property
+    def geography(self) -> DataFrame:
+        return _geography(self._t)
 
 
 def stage_all(t: SourceTables) -> Staged:
-    return Staged(
-        D.stage_category(t.categories),
-        D.stage_supplier(t.suppliers),
-        D.stage_employee(t.employees),
-        D.stage_customer(t.customers),
-        D.stage_product(t.products),
-        _geography(t),
-    )
+    return Staged(t)
 
 
 def staging_fact(t: SourceTables, staged: Staged | None = None, check: bool = True) -> DataFrame:
