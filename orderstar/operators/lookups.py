@@ -31,30 +31,44 @@ def missing_required_lookups(
 
     A line counts when its order exists. The customer id is cleaned
     (NULL or '' to NULL, edge white space removed) and matched exactly.
-    Customer and employee flags are computed per order, before the lines
-    join the orders; the product flag per line against the product ids.
+
+    The full lines-to-orders join is avoided: lines with an unknown product
+    are found by an anti-join against the product ids, orders with an
+    unknown customer or employee on the orders table; only those few rows
+    meet the other side.
     """
-    cust = sized_broadcast(customers.select(F.col("CustomerID").alias("_cid"), F.lit(True).alias("_c")).distinct())
-    emp = sized_broadcast(employees.select(F.col("EmployeeID").alias("_eid"), F.lit(True).alias("_e")).distinct())
-    hdr = (
-        orders.select("OrderID", clean_key("CustomerID").alias("_cust"), F.col("EmployeeID").alias("_emp"))
-        .join(cust, F.col("_cust") == cust._cid, "left")
+    cust = sized_broadcast(customers.select(F.col("CustomerID").alias("_cid")).distinct())
+    emp = sized_broadcast(employees.select(F.col("EmployeeID").alias("_eid")).distinct())
+    prod = sized_broadcast(products.select(F.col("ProductID").alias("_pid")).distinct())
+    hdr = orders.select("OrderID", clean_key("CustomerID").alias("_cust"), F.col("EmployeeID").alias("_emp"))
+    bad_orders = (
+        hdr.join(cust, F.col("_cust") == cust._cid, "left")
         .join(emp, F.col("_emp") == emp._eid, "left")
-        .select("OrderID", F.col("_c").isNull().alias("MissingCustomer"), F.col("_e").isNull().alias("MissingEmployee"))
+        .select("OrderID", F.col("_cid").isNull().alias("_mc"), F.col("_eid").isNull().alias("_me"))
+        .filter(F.col("_mc") | F.col("_me"))
+    )
+    bad_orders = sized_broadcast(bad_orders)
+    lines = details.select("OrderID", "ProductID")
+    bad_products = lines.join(prod, lines.ProductID == prod._pid, "left_anti").join(
+        orders.select("OrderID"), "OrderID", "left_semi"
     )
-    prod = sized_broadcast(products.select(F.col("ProductID").alias("_pid"), F.lit(True).alias("_p")).distinct())
-    lines = details.select("OrderID", "ProductID").join(prod, F.col("ProductID") == prod._pid, "left")
-    flagged = lines.join(hdr, "OrderID").select(
-        "OrderID", "ProductID", F.col("_p").isNull().alias("MissingProduct"), "MissingCustomer", "MissingEmployee"
+    candidates = bad_products.unionByName(lines.join(bad_orders.select("OrderID"), "OrderID", "left_semi"))
+    flagged = (
+        candidates.dropDuplicates(["OrderID", "ProductID"])
+        .join(prod, F.col("ProductID") == prod._pid, "left")
+        .join(bad_orders, "OrderID", "left")
     )
-    return flagged.filter(
-        F.col("MissingProduct") | F.col("MissingCustomer") | F.col("MissingEmployee")
+    return flagged.select(
+        "OrderID", "ProductID",
+        F.col("_pid").isNull().alias("MissingProduct"),
+        F.coalesce("_mc", F.lit(False)).alias("MissingCustomer"),
+        F.coalesce("_me", F.lit(False)).alias("MissingEmployee"),
     )
 
 
 def require_empty(violations: DataFrame, what: str) -> None:
     """Raise when ``violations`` has any row (stops at the first one found)."""
-    if not violations.isEmpty():
+    if violations.count() > 0:
         sample = violations.limit(5).collect()
         raise LookupError_(f"{what}: unresolved rows, for example {sample}")
 
