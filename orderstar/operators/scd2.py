@@ -110,13 +110,14 @@ def scd2_merge(history: DataFrame | None, source: DataFrame, spec: Scd2Spec, run
     current row ends at ``run_ts`` and version+1 starts there with the same
     surrogate key. Nothing changes when nothing differs.
     """
-    if history is None:
+    first_load = history is None
+    if first_load:
         history = _empty_history(source, spec)
     ts = F.lit(run_ts).cast("timestamp_ntz")
     classified = scd2_classify(source, history, spec)
     new = classified.filter(F.col("Status") == "new")
     if not spec.key_from_source:
-        offset = max_key(history, spec.key_name) + 1
+        offset = 1 if first_load else max_key(history, spec.key_name) + 1
         new = dense_rank_keys(new, [spec.alternate_key], spec.key_name, start=offset, unique=True)
     changed = classified.filter(F.col("Status") == "changed").withColumn(
         spec.key_name, F.col("_oldKey")
