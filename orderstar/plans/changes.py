@@ -306,6 +306,7 @@ def apply_cycle(
     batch_id: int,
     run_ts=APPLY_RUN,
     snapshot_headers: DataFrame | None = None,
+    header_history: DataFrame | None = None,
 ) -> DataFrame:
     """Apply pending clean changes to the fact log in ``target``; returns the new versions.
 
@@ -315,6 +316,8 @@ def apply_cycle(
     exist. Events strictly after them are applied in log order; the
     versions are written first, then the moved checkpoints, and finally the
     live fact is checked: net equals gross minus discount on every row.
+    ``header_history`` (default ``clean_orders``) holds the clean header
+    events the as-of lookup may use.
     """
     by_table = apply_checkpoints(spark, target, batch_id)
     missing = [t for t in (C.ORDERS, C.ORDER_DETAILS) if t not in by_table]
@@ -326,7 +329,8 @@ def apply_cycle(
     dims = warehouse_dimensions(spark, target)
     applied = AP.apply_changes(
         log, orders, details, dims, run_ts,
-        header_history=clean_orders, snapshot_headers=snapshot_headers,
+        header_history=header_history if header_history is not None else clean_orders,
+        snapshot_headers=snapshot_headers,
     ).persist()
     try:
         bad = AP.unresolved(applied)
