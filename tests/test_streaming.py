@@ -118,3 +118,56 @@ def test_stream_apply_equals_batch_apply(spark, small):
     drop = ["CDCProcessedAt"]
     assert _rows(streamed.drop(*drop)) == _rows(batch.drop(*drop))
     assert streamed.filter(F.col("CDCVersion") < 1).count() == 0
+
+
+def _split_at_position(src: str, out_dir: str, lsn: str) -> list[str]:
+    """Two files of one feed: positions up to ``lsn``, then the rest (test input layout)."""
+    import pyarrow.compute as pc
+
+    table = pq.read_table(src)
+    first = pc.less_equal(table.column("StartLSN"), lsn)
+    paths = []
+    for i, mask in enumerate((first, pc.invert(first))):
+        path = os.path.join(out_dir, f"part-{i:03d}.parquet")
+        pq.write_table(table.filter(mask), path)
+        paths.append(path)
+    return paths
+
+
+def test_stream_apply_resumes_after_stop(spark, small):
+    from orderstar.plans import warehouse as W
+    from orderstar.streaming.apply import apply_stream
+
+    t = SourceTables(spark, small)
+    work = tempfile.mkdtemp(prefix="stream-apply-")
+    feeds = {}
+    for name in ("order_changes", "detail_changes"):
+        staged = os.path.join(work, "staged", name)
+        os.makedirs(staged)
+        feeds[name] = _split_at_position(os.path.join(small, f"{name}.parquet"), staged, P.MID_POSITION[0])
+
+    def run(tag: str, stop_between: bool):
+        wh = os.path.join(work, tag, "warehouse")
+        W.refresh_warehouse(spark, t, wh)
+        dirs = {n: os.path.join(work, tag, n) for n in feeds}
+        for d in dirs.values():
+            os.makedirs(d)
+
+        def start():
+            return apply_stream(spark, wh, os.path.join(work, tag, "ck"), dirs["order_changes"],
+                                dirs["detail_changes"], snapshot_headers=t.order_headers)
+
+        for n in feeds:
+            _land(feeds[n][:1], dirs[n], 0)
+        if stop_between:
+            start().awaitTermination()
+        for n in feeds:
+            _land(feeds[n][1:], dirs[n], 10)
+        start().awaitTermination()
+        return spark.read.parquet(os.path.join(wh, "fact_versions"))
+
+    stopped = run("stopped", True)
+    straight = run("straight", False)
+    drop = ["CDCProcessedAt"]
+    assert stopped.count() > 0
+    assert _rows(stopped.drop(*drop)) == _rows(straight.drop(*drop))
