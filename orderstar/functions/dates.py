@@ -32,6 +32,14 @@ def outside_calendar(c: Column | str, start: dt.date = CALENDAR_START, end: dt.d
     return d.isNotNull() & ~d.between(F.lit(start), F.lit(end))
 
 
+def ntz_literal(ts: dt.datetime) -> Column:
+    """A zone-less timestamp literal with exactly the wall-clock value of ``ts``.
+
+    Parsed from text, so the session time zone never shifts it.
+    """
+    return F.to_timestamp_ntz(F.lit(ts.strftime("%Y-%m-%d %H:%M:%S.%f")))
+
+
 def dim_date(
     spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END
 ) -> DataFrame:

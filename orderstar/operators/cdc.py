@@ -16,6 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderstar.functions.dates import ntz_literal
 from orderstar.operators.keys import dense_rank_keys
 
 DELETE, INSERT, BEFORE, AFTER = 1, 2, 3, 4
@@ -158,7 +159,7 @@ def late_changes(feed: DataFrame, source: str, cutoff) -> DataFrame:
     cutoff; cleaning after it silently drops such changes.
     """
     rows = feed.filter(F.col("Operation") != BEFORE)
-    ts = F.lit(cutoff).cast("timestamp_ntz")
+    ts = ntz_literal(cutoff)
     ck = rows.filter(F.col("CDCProcessedAt") <= ts).agg(F.max(F.struct(*POSITION)).alias("_ck"))
     per_change = rows.groupBy(*CHANGE_KEY).agg(
         F.min("CDCProcessedAt").alias("FirstProcessedAt")
@@ -262,7 +263,7 @@ def _tombstones(lines: DataFrame, first_delete: DataFrame, on: Sequence[str], so
         F.lit("D").alias("CDCOperation"),
         (F.col("CDCVersion") + 1).cast("long").alias("CDCVersion"),
         F.lit(1).alias("IsDeleted"),
-        F.lit(run_ts).cast("timestamp_ntz").alias("CDCProcessedAt"),
+        ntz_literal(run_ts).alias("CDCProcessedAt"),
         F.col("_d.StartLSN").alias("CDCStartLSN"),
         F.col("_d.SeqVal").alias("CDCSeqVal"),
         F.lit(source).alias("CDCSourceTable"),

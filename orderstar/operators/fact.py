@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderstar.functions.dates import date_key
+from orderstar.functions.dates import date_key, ntz_literal
 from orderstar.functions.money import freight_share, with_line_financials
 from orderstar.functions.text import clean_key
 from orderstar.operators.joins import sized_broadcast
@@ -170,7 +170,7 @@ def fact_baseline(fact: DataFrame, stage_product: DataFrame, run_ts) -> DataFram
         F.lit("I").alias("CDCOperation"),
         F.lit(1).cast("long").alias("CDCVersion"),
         F.lit(0).alias("IsDeleted"),
-        F.lit(run_ts).cast("timestamp_ntz").alias("CDCProcessedAt"),
+        ntz_literal(run_ts).alias("CDCProcessedAt"),
         F.lit(None).cast("string").alias("CDCStartLSN"),
         F.lit(None).cast("string").alias("CDCSeqVal"),
         F.lit(None).cast("string").alias("CDCSourceTable"),

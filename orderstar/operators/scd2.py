@@ -27,6 +27,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderstar.functions.dates import ntz_literal
+
 from orderstar.operators.keys import dense_rank_keys, max_key
 
 Getter = Callable[[str], Column]
@@ -113,7 +115,7 @@ def scd2_merge(history: DataFrame | None, source: DataFrame, spec: Scd2Spec, run
     first_load = history is None
     if first_load:
         history = _empty_history(source, spec)
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = ntz_literal(run_ts)
     classified = scd2_classify(source, history, spec)
     new = classified.filter(F.col("Status") == "new")
     if not spec.key_from_source:

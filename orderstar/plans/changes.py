@@ -20,7 +20,7 @@ from orderstar.operators import histories as HS
 from orderstar.operators import lookups as L
 from orderstar.operators import quality as Q
 from orderstar.operators import scd2 as H
-from orderstar.functions.dates import date_key
+from orderstar.functions.dates import date_key, ntz_literal
 from orderstar.plans import warehouse as W
 from orderstar.session import new_run_dir
 from orderstar.sources.sinks import read_written, write_append
@@ -418,7 +418,7 @@ def extract_cycle(
     for w in windows:
         rows = C.extract(captures[w["TableName"]], F.lit(w["FromLSN"]), F.lit(w["ToLSN"]))
         rows = rows.withColumn("StartLSN", F.lower("StartLSN")).withColumn("SeqVal", F.lower("SeqVal"))
-        rows = rows.withColumn("CDCProcessedAt", F.lit(run_ts).cast("timestamp_ntz"))
+        rows = rows.withColumn("CDCProcessedAt", ntz_literal(run_ts))
         path = f"{target}/raw/{w['TableName'].replace(' ', '_')}"
         write_append(rows, path)
         n = read_written(rows, path).count()
@@ -428,7 +428,7 @@ def extract_cycle(
     ).select(
         "TableName", *[c for c in state.columns if c not in ("TableName", "LastProcessedLSN", "LastProcessedAt")],
         F.coalesce("_to", "LastProcessedLSN").alias("LastProcessedLSN"),
-        F.lit(run_ts).cast("timestamp_ntz").alias("LastProcessedAt"),
+        ntz_literal(run_ts).alias("LastProcessedAt"),
     )
     moved.write.mode("overwrite").parquet(f"{target}/extract_state")
     return spark.createDataFrame(

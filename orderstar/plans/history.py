@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderstar.functions.dates import ntz_literal
 from orderstar.functions.text import normalize_text
 from orderstar.operators import histories as HS
 from orderstar.operators import scd2 as H
@@ -26,7 +27,7 @@ def first_nights(snapshots: DataFrame, n: int = 2) -> list:
 
 def night(snapshots: DataFrame, at, key: str) -> DataFrame:
     """One night's extract with doubled rows counted once."""
-    return snapshots.filter(F.col("SnapshotAt") == F.lit(at)).dropDuplicates([key])
+    return snapshots.filter(F.col("SnapshotAt") == ntz_literal(at)).dropDuplicates([key])
 
 
 def _products(spark: SparkSession, base: str) -> DataFrame:
@@ -129,7 +130,7 @@ def _customer_history(snapshots: DataFrame) -> DataFrame:
 def scd2_customer_load_job(spark: SparkSession, base: str) -> DataFrame:
     snaps = SourceTables(spark, base).customer_snapshots
     nights = first_nights(snaps)
-    return _customer_history(snaps.filter(F.col("SnapshotAt").isin(*nights)))
+    return _customer_history(snaps.filter(F.col("SnapshotAt").isin(*[ntz_literal(n) for n in nights])))
 
 
 def scd2_customer_replay_job(spark: SparkSession, base: str) -> DataFrame:

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from orderstar.functions.dates import ntz_literal
 from orderstar.operators import histories as HS
 from orderstar.operators import scd2 as H
 from orderstar.plans import history as P
@@ -47,7 +48,7 @@ def test_replay_of_two_nights_equals_load_then_merge(spark, odd):
     merged = P.scd2_product_load_job(spark, odd)
     snaps = SourceTables(spark, odd).product_snapshots
     nights = P.first_nights(snaps)
-    replayed = H.scd2_replay(snaps.filter(F.col("SnapshotAt").isin(*nights)), HS.PRODUCT)
+    replayed = H.scd2_replay(snaps.filter(F.col("SnapshotAt").isin(*[ntz_literal(n) for n in nights])), HS.PRODUCT)
     assert _rows(merged) == _rows(replayed)
 
 
