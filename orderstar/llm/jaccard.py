@@ -181,7 +181,8 @@ def _buckets(sets: DataFrame, similarity: float, runs: int) -> DataFrame:
 
     level, out = written(sets.select("node", "tokens").mapInArrow(start, "path long, node long"), "buckets"), []
     for depth in range(DEPTH):
-        sizes = level.groupBy("path").agg(F.count("*").alias("n")).filter("n > 1")
+        # Written, so that adaptive execution can split the buckets that hold very many sets.
+        sizes = written(level.groupBy("path").agg(F.count("*").alias("n")).filter("n > 1"), "bucket-sizes")
         last = depth == DEPTH - 1
         out.append(level.join(sizes if last else sizes.filter(F.col("n") <= BUCKET), "path", "left_semi"))
         if not last:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderstar.llm.storage import type_of
+from orderstar.llm.storage import type_of, written
 from orderstar.llm.textarrays import RunHashes, batch_of, code_points, slices, table, texts_of, words
 
 SPAN_WORDS = 20
@@ -96,7 +96,9 @@ def drop_repeated_passages(docs: DataFrame, span_words: int = SPAN_WORDS, id_col
     keyed = docs.withColumn("_t", F.hash(text_col))
     spans = keyed.select(id_col, "_t", text_col).mapInArrow(find, f"`{id_col}` {kind}, _t int, _start int, _end int, _span long")
     place = F.struct(id_col, "_t", "_start")
-    repeated = spans.groupBy("_span").agg(F.min(place).alias("_first"), F.count("*").alias("_n")).filter("_n > 1").drop("_n")
+    # Written, so that both sides of the join are plain shuffles: one passage may be in very many
+    # documents, and adaptive execution splits such a key only then.
+    repeated = written(spans.groupBy("_span").agg(F.min(place).alias("_first"), F.count("*").alias("_n")).filter("_n > 1").drop("_n"), "repeated-spans")
     later = spans.join(repeated, "_span").filter(place != F.col("_first"))
     cuts = later.groupBy(F.col(id_col).alias("_id"), F.col("_t").alias("_text")).agg(F.collect_set(F.struct("_start", "_end")).alias("_cuts"))
     passed = [c for c in docs.columns if c != text_col]
