@@ -86,7 +86,8 @@ def drop_repeated_lines(docs: DataFrame, documents: int = 10, batches: int = 4,
     each = keyed.select("_r1", "_r2", F.posexplode("keys").alias("at", "key")).select(
         "_r1", "_r2", "at", F.coalesce("key.a", F.xxhash64("_r1", "at")).alias("a"), F.coalesce("key.b", "_r2").alias("b")
     )
-    seen = index.repeated(documents).withColumn("gone", F.lit(True))
+    # Written, so that adaptive execution can split a line that is in very many documents.
+    seen = written(index.repeated(documents).withColumn("gone", F.lit(True)), "repeated-lines")
     marked = each.join(seen.hint("merge"), ["a", "b"], "left").select("_r1", "_r2", F.struct("at", F.col("gone").isNull().alias("keep")).alias("mark"))
     keep = marked.groupBy("_r1", "_r2").agg(F.sort_array(F.collect_set("mark"))["keep"].alias("_keep")).filter(~F.forall("_keep", lambda k: k))
     lines = F.split(text, "\n")
