@@ -43,13 +43,14 @@ def average_order_value(orders: DataFrame, details: DataFrame) -> DataFrame:
     """Sum of net sales over distinct orders, rounded half-up; NULL when no lines.
 
     Summed per order first, so the distinct count is a plain count of the
-    per-order rows.
+    per-order rows. The operands' precisions leave the quotient 15 decimals,
+    so that rounding to cents is the only rounding that counts.
     """
     per_order = sales_lines(orders, details).groupBy("OrderID").agg(F.sum("NetSales").alias("_net"))
     agg = per_order.agg(F.sum("_net").alias("_total"), F.count(F.lit(1)).alias("_orders"))
     value = F.when(
         F.col("_orders") > 0,
-        F.round(F.col("_total") / F.col("_orders").cast("decimal(20,0)"), 2),
+        F.round(F.col("_total").cast("decimal(24,2)") / F.col("_orders").cast("decimal(12,0)"), 2),
     )
     return agg.select(value.cast("decimal(24,2)").alias("AverageOrderValue"))
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from orderstar.functions.dates import date_key, ntz_literal
 from orderstar.functions.money import freight_share, with_line_financials
 from orderstar.functions.text import clean_key
-from orderstar.operators.joins import sized_broadcast
 from orderstar.operators.keys import weighted_starts
 from orderstar.operators.lookups import MATCH_COLUMNS, geography_match_side, ship_match_columns
 
@@ -99,16 +98,16 @@ def build_fact_sales(
     reuse its OrderID partitioning.
     """
     hdr = _order_side(orders)
-    geo = sized_broadcast(geography_match_side(stage_geography))
+    geo = geography_match_side(stage_geography)
     hdr = hdr.join(geo, MATCH_COLUMNS, "left").drop(*MATCH_COLUMNS)
-    cust = sized_broadcast(stage_customer.select(F.col("CustomerID").alias("_cid"), "CustomerKey"))
-    emp = sized_broadcast(stage_employee.select(F.col("EmployeeID").alias("_eid"), "EmployeeKey"))
+    cust = stage_customer.select(F.col("CustomerID").alias("_cid"), "CustomerKey")
+    emp = stage_employee.select(F.col("EmployeeID").alias("_eid"), "EmployeeKey")
     hdr = (
         hdr.join(cust, F.col("_cust") == cust._cid, "left")
         .join(emp, F.col("_emp") == emp._eid, "left")
         .drop("_cust", "_cid", "_emp", "_eid")
     )
-    prod = sized_broadcast(stage_product.select(F.col("ProductID").alias("_pid"), "ProductKey"))
+    prod = stage_product.select(F.col("ProductID").alias("_pid"), "ProductKey")
     priced = with_line_financials(details).join(prod, F.col("ProductID") == prod._pid, "left")
     lines = with_freight_share(priced.join(hdr, "OrderID"))
     per_order = details.select("OrderID").join(orders.select("OrderID"), "OrderID", "left_semi")
@@ -163,7 +162,7 @@ def fact_baseline(fact: DataFrame, stage_product: DataFrame, run_ts) -> DataFram
     ProductID is recovered through ProductKey (an inner join, so a line
     without a product is dropped); the change columns are literals.
     """
-    prod = sized_broadcast(stage_product.select(F.col("ProductKey").alias("_pk"), "ProductID"))
+    prod = stage_product.select(F.col("ProductKey").alias("_pk"), "ProductID")
     joined = fact.join(prod, fact.ProductKey == prod._pk)
     return joined.select(
         "SalesKey", "OrderID", F.col("ProductID").cast("long"), *STAGING_FACT_COLUMNS[2:],

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from orderstar.functions.dates import date_key, outside_calendar
 from orderstar.functions.text import clean_key, normalize_text, trim_spaces
 from orderstar.operators.dimensions import GEOGRAPHY_COLUMNS, SHIP_TO_COLUMNS
-from orderstar.operators.joins import sized_broadcast
 
 # Ship-to columns in the order of GEOGRAPHY_COLUMNS.
 _SHIP = dict(zip(GEOGRAPHY_COLUMNS, SHIP_TO_COLUMNS))
@@ -37,9 +36,9 @@ def missing_required_lookups(
     unknown customer or employee on the orders table; only those few rows
     meet the other side.
     """
-    cust = sized_broadcast(customers.select(F.col("CustomerID").alias("_cid")).distinct())
-    emp = sized_broadcast(employees.select(F.col("EmployeeID").alias("_eid")).distinct())
-    prod = sized_broadcast(products.select(F.col("ProductID").alias("_pid")).distinct())
+    cust = customers.select(F.col("CustomerID").alias("_cid")).distinct()
+    emp = employees.select(F.col("EmployeeID").alias("_eid")).distinct()
+    prod = products.select(F.col("ProductID").alias("_pid")).distinct()
     hdr = orders.select("OrderID", clean_key("CustomerID").alias("_cust"), F.col("EmployeeID").alias("_emp"))
     bad_orders = (
         hdr.join(cust, F.col("_cust") == cust._cid, "left")
@@ -47,7 +46,6 @@ def missing_required_lookups(
         .select("OrderID", F.col("_cid").isNull().alias("_mc"), F.col("_eid").isNull().alias("_me"))
         .filter(F.col("_mc") | F.col("_me"))
     )
-    bad_orders = sized_broadcast(bad_orders)
     lines = details.select("OrderID", "ProductID")
     bad_products = lines.join(prod, lines.ProductID == prod._pid, "left_anti").join(
         orders.select("OrderID"), "OrderID", "left_semi"
@@ -68,8 +66,8 @@ def missing_required_lookups(
 
 def require_empty(violations: DataFrame, what: str) -> None:
     """Raise when ``violations`` has any row (stops at the first one found)."""
-    if violations.count() > 0:
-        sample = violations.limit(5).collect()
+    sample = violations.take(5)
+    if sample:
         raise LookupError_(f"{what}: unresolved rows, for example {sample}")
 
 

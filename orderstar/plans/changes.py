@@ -23,7 +23,7 @@ from orderstar.operators import scd2 as H
 from orderstar.functions.dates import date_key, ntz_literal
 from orderstar.plans import warehouse as W
 from orderstar.session import new_run_dir
-from orderstar.sources.sinks import read_written, write_append
+from orderstar.sources.sinks import read_written, write_append, write_full_refresh
 from orderstar.sources.tables import SourceTables
 
 FEEDS = {C.ORDERS: "order_changes", C.ORDER_DETAILS: "detail_changes", C.CUSTOMERS: "customer_changes"}
@@ -46,33 +46,43 @@ def _t(spark: SparkSession, base: str) -> SourceTables:
 # ---------------------------------------------------------------- cleaning
 
 
-def clean_feed(
-    spark: SparkSession, feed: DataFrame, table: str, target: str,
-    checkpoint: tuple[str, str] | None, run_ts,
-) -> tuple[DataFrame, tuple[str, str] | None]:
-    """Clean one raw feed into ``target``, then move its checkpoint.
+def clean_checkpoints(spark: SparkSession, target: str) -> dict[str, tuple[str, str]]:
+    """The checkpoint in force per table, from the log in ``target`` (begun here if it is new)."""
+    path = f"{target}/clean_checkpoints"
+    spark.createDataFrame([], CHECKPOINT_SCHEMA).write.mode("ignore").parquet(path)
+    rows = C.latest_checkpoints(spark.read.schema(CHECKPOINT_SCHEMA).parquet(path)).collect()  # one per table
+    return {r["TableName"]: (r["LastProcessedLSN"], r["LastProcessedSeqVal"]) for r in rows}
+
+
+def clean_feed(spark: SparkSession, feed: DataFrame, table: str, target: str, run_ts) -> DataFrame:
+    """Clean what one raw feed holds after its stored checkpoint; returns this run's rows.
 
-    Kept rows are appended to ``<target>/clean/<table>`` first; only after
-    that write is the greatest kept position appended to the checkpoint log
-    ``<target>/clean_checkpoints``. An empty batch writes nothing and keeps
-    the checkpoint. Returns the written rows and the new checkpoint.
+    Kept rows go to a folder of ``<target>/clean/<table>`` named after the
+    checkpoint that the run starts from, and only then is their greatest
+    position appended to the checkpoint log. A run that failed in between
+    starts from the same checkpoint again and so replaces its own rows. A run
+    that keeps nothing moves no checkpoint.
     """
+    checkpoint = clean_checkpoints(spark, target).get(table)
     kept = C.cdc_clean(feed, checkpoint)
-    path = f"{target}/clean/{table.replace(' ', '_')}"
-    write_append(kept, path)
+    path = f"{target}/clean/{table.replace(' ', '_')}/after={'-'.join(checkpoint or ('start',))}"
+    write_full_refresh(kept, path)
     written = read_written(kept, path)
     top = C.greatest_position(written).first()
-    if top["LastLSN"] is None:
-        return written, checkpoint
-    row = spark.createDataFrame([(table, top["LastLSN"], top["LastSeqVal"], run_ts)], CHECKPOINT_SCHEMA)
-    write_append(row, f"{target}/clean_checkpoints")
-    return written, (top["LastLSN"], top["LastSeqVal"])
+    if top["LastLSN"] is not None:
+        row = spark.createDataFrame([(table, top["LastLSN"], top["LastSeqVal"], run_ts)], CHECKPOINT_SCHEMA)
+        write_append(row, f"{target}/clean_checkpoints")
+    return written
+
+
+def clean_rows(spark: SparkSession, table: str, target: str) -> DataFrame:
+    """Every row that the runs so far have kept of one feed."""
+    return spark.read.parquet(f"{target}/clean/{table.replace(' ', '_')}").drop("after")
 
 
 def _clean_job(spark: SparkSession, base: str, table: str) -> DataFrame:
     feed = _t(spark, base)[FEEDS[table]]
-    written, _ = clean_feed(spark, feed, table, new_run_dir(spark, "clean"), None, APPLY_RUN)
-    return written
+    return clean_feed(spark, feed, table, new_run_dir(spark, "clean"), APPLY_RUN)
 
 
 def cdc_clean_orders_job(spark: SparkSession, base: str) -> DataFrame:
@@ -87,15 +97,11 @@ def cdc_clean_customers_job(spark: SparkSession, base: str) -> DataFrame:
     return _clean_job(spark, base, C.CUSTOMERS)
 
 
-def clean_cycle(
-    spark: SparkSession, feeds: Mapping[str, DataFrame], target: str,
-    checkpoints: Mapping[str, tuple[str, str] | None] | None = None, run_ts=APPLY_RUN,
-) -> DataFrame:
-    """Clean every feed after its checkpoint; one summary row per table."""
-    checkpoints = checkpoints or {}
+def clean_cycle(spark: SparkSession, feeds: Mapping[str, DataFrame], target: str, run_ts=APPLY_RUN) -> DataFrame:
+    """Clean every feed after its stored checkpoint; one summary row per table, of this run alone."""
     rows = []
     for table, feed in feeds.items():
-        written, _ = clean_feed(spark, feed, table, target, checkpoints.get(table), run_ts)
+        written = clean_feed(spark, feed, table, target, run_ts)
         summary = written.agg(
             F.count(F.lit(1)).cast("long").alias("RowsKept"),
             F.max(F.struct("StartLSN", "SeqVal")).alias("_p"),
@@ -116,6 +122,22 @@ def cdc_clean_cycle_job(spark: SparkSession, base: str) -> DataFrame:
     return clean_cycle(spark, feeds, new_run_dir(spark, "clean-cycle"))
 
 
+def cdc_clean_resume_job(spark: SparkSession, base: str) -> DataFrame:
+    """Three cleaning runs over growing feeds, each going on from the log that the last one left.
+
+    The first run sees what was extracted before February, the others see
+    everything; the third finds nothing new.
+    """
+    t, target, out = _t(spark, base), new_run_dir(spark, "clean-resume"), []
+    for run in (1, 2, 3):
+        seen = F.col("CDCProcessedAt") < ntz_literal(LATE_CUTOFF) if run == 1 else F.lit(True)
+        ts = APPLY_RUN + dt.timedelta(minutes=30 * run)
+        kept = {r["TableName"]: r["RowsKept"] for r in clean_cycle(spark, {n: t[f].filter(seen) for n, f in FEEDS.items()}, target, ts).collect()}
+        marks = clean_checkpoints(spark, target)
+        out += [(run, n, kept[n], *marks.get(n, (None, None)), clean_rows(spark, n, target).count()) for n in FEEDS]
+    return spark.createDataFrame(out, "Run int, TableName string, RowsKept long, LastLSN string, LastSeqVal string, CleanRows long")
+
+
 def cdc_high_watermark_job(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return C.high_watermark([t[x] for x in FEEDS.values()])
@@ -282,10 +304,7 @@ def warehouse_dimensions(spark: SparkSession, target: str) -> AP.ApplyDimensions
 def fact_log_of(spark: SparkSession, target: str, before_batch: int | None = None) -> DataFrame:
     """The fact log: the published baseline plus applied batches (those below ``before_batch``)."""
     base = spark.read.parquet(f"{target}/fact_sales")
-    try:
-        applied = spark.read.parquet(f"{target}/fact_versions")
-    except Exception:  # no batch applied yet
-        return base
+    applied = spark.read.parquet(f"{target}/fact_versions")
     if before_batch is not None:
         applied = applied.filter(F.col("batch") < before_batch)
     return base.unionByName(applied.select(*base.columns))
@@ -372,6 +391,16 @@ def cdc_apply_cycle_job(spark: SparkSession, base: str) -> DataFrame:
     return _applied(spark, base)
 
 
+def fact_live_totals_job(spark: SparkSession, base: str) -> DataFrame:
+    """Rows, orders and money sums of the live fact after every captured change."""
+    t, target = _t(spark, base), new_run_dir(spark, "apply")
+    W.refresh_warehouse(spark, t, target)
+    apply_cycle(spark, target, *_clean(t), batch_id=1, snapshot_headers=t.order_headers)  # checks net = gross - discount
+    live = FT.fact_current(fact_log_of(spark, target))
+    sums = [F.sum(c).cast("decimal(24,2)").alias(c) for c in Q.MONEY_COLUMNS]
+    return live.agg(F.count(F.lit(1)).alias("LiveRows"), F.count_distinct("OrderID").alias("Orders"), *sums)
+
+
 def cdc_line_upsert_job(spark: SparkSession, base: str) -> DataFrame:
     """Versions created, updated or revived by line inserts and updates."""
     out = _applied(spark, base)
@@ -398,6 +427,13 @@ def extract_window_table(state: DataFrame, feeds: Mapping[str, DataFrame]) -> Da
     return C.extract_windows(state, feeds)
 
 
+def extract_state(spark: SparkSession, target: str) -> DataFrame:
+    """The stored LSN per table that the latest extract into ``target`` left."""
+    log = spark.read.parquet(f"{target}/extract_state")
+    latest = F.max_by(F.struct(*log.columns), F.struct("LastProcessedAt", "LastProcessedLSN")).alias("_s")
+    return log.groupBy("TableName").agg(latest).select("_s.*")
+
+
 def extract_cycle(
     spark: SparkSession,
     captures: Mapping[str, DataFrame],
@@ -408,10 +444,12 @@ def extract_cycle(
     """One half-hourly extract of every capture table into the raw feeds.
 
     All tables are cut at one shared high position. Each table's rows with
-    FromLSN <= StartLSN <= ToLSN (both ends inclusive, all four codes) are
-    appended to ``<target>/raw/<table>`` with lowercase hex positions and
-    ``run_ts``. Only after every extract succeeded are all stored LSNs moved
-    to ToLSN (even for tables with no rows), in ``<target>/extract_state``.
+    FromLSN <= StartLSN <= ToLSN (both ends inclusive, all four codes) go to a
+    folder of ``<target>/raw/<table>`` named after FromLSN, with lowercase hex
+    positions and ``run_ts``; a later run from the same position reads all of
+    them again, so it may replace them. Only after every extract succeeded are
+    all stored LSNs moved to ToLSN (even for tables with no rows), by new rows
+    appended to ``<target>/extract_state``; see ``extract_state``.
     """
     windows = extract_window_table(state, captures).collect()  # one row per table
     summary = []
@@ -419,8 +457,8 @@ def extract_cycle(
         rows = C.extract(captures[w["TableName"]], F.lit(w["FromLSN"]), F.lit(w["ToLSN"]))
         rows = rows.withColumn("StartLSN", F.lower("StartLSN")).withColumn("SeqVal", F.lower("SeqVal"))
         rows = rows.withColumn("CDCProcessedAt", ntz_literal(run_ts))
-        path = f"{target}/raw/{w['TableName'].replace(' ', '_')}"
-        write_append(rows, path)
+        path = f"{target}/raw/{w['TableName'].replace(' ', '_')}/since={w['FromLSN']}"
+        write_full_refresh(rows, path)
         n = read_written(rows, path).count()
         summary.append((w["TableName"], w["FromLSN"], w["ToLSN"], bool(w["RecoveryMode"]), n))
     moved = state.join(
@@ -430,7 +468,7 @@ def extract_cycle(
         F.coalesce("_to", "LastProcessedLSN").alias("LastProcessedLSN"),
         ntz_literal(run_ts).alias("LastProcessedAt"),
     )
-    moved.write.mode("overwrite").parquet(f"{target}/extract_state")
+    write_append(moved, f"{target}/extract_state")
     return spark.createDataFrame(
         summary, "TableName string, FromLSN string, ToLSN string, RecoveryMode boolean, RowsExtracted long"
     )

@@ -124,35 +124,67 @@ def product_row_hashes_job(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- the staging fact
 
 
+# Business key of each staged dimension, and its name in the history.
+_HISTORY_KEYS = {
+    "category": ("CategoryID", "CategoryAlternateKey", "CategoryKey"),
+    "supplier": ("SupplierID", "SupplierAlternateKey", "SupplierKey"),
+    "employee": ("EmployeeID", "EmployeeAlternateKey", "EmployeeKey"),
+    "customer": ("CustomerID", "CustomerAlternateKey", "CustomerKey"),
+    "product": ("ProductID", "ProductAlternateKey", "ProductKey"),
+}
+
+
 class Staged:
-    """Staged dimensions of one night, each built on first use."""
+    """Staged dimensions of one night, each built on first use.
+
+    ``previous`` is the folder of the last refresh: members in its histories
+    keep their surrogate keys.
+    """
 
-    def __init__(self, t: SourceTables):
+    def __init__(self, t: SourceTables, previous: str | None = None):
         self._t = t
+        self._previous = previous
+
+    def _known(self, name: str) -> DataFrame | None:
+        if self._previous is None:
+            return None
+        history = self._t.spark.read.parquet(f"{self._previous}/history/{name}")
+        if name == "geography":
+            return history
+        business, alternate, key = _HISTORY_KEYS[name]
+        return history.select(F.col(alternate).alias(business), key)
 
     @cached_property
     def category(self) -> DataFrame:
-        return D.stage_category(self._t.categories)
+        return D.stage_category(self._t.categories, self._known("category"))
 
     @cached_property
     def supplier(self) -> DataFrame:
-        return D.stage_supplier(self._t.suppliers)
+        return D.stage_supplier(self._t.suppliers, self._known("supplier"))
 
     @cached_property
     def employee(self) -> DataFrame:
-        return D.stage_employee(self._t.employees)
+        return D.stage_employee(self._t.employees, self._known("employee"))
 
     @cached_property
     def customer(self) -> DataFrame:
-        return D.stage_customer(self._t.customers)
+        return D.stage_customer(self._t.customers, self._known("customer"))
 
     @cached_property
     def product(self) -> DataFrame:
-        return D.stage_product(self._t.products)
+        return D.stage_product(self._t.products, self._known("product"))
 
     @cached_property
     def geography(self) -> DataFrame:
-        return _geography(self._t)
+        t = self._t
+        return D.stage_geography(t.customers, t.suppliers, t.employees, t.order_headers, self._known("geography"))
+
+    def write(self, target: str) -> None:
+        """Write every dimension once; from then on the written tables are used."""
+        for name in ("category", "supplier", "employee", "customer", "product", "geography"):
+            df = getattr(self, name)
+            write_full_refresh(df, f"{target}/stage_{name}")
+            setattr(self, name, read_written(df, f"{target}/stage_{name}"))
 
 
 def stage_all(t: SourceTables) -> Staged:
@@ -240,6 +272,13 @@ def publish_fact(staging: DataFrame, stage_product: DataFrame, target: str, run_
     return published
 
 
+def start_versions(published: DataFrame, target: str) -> None:
+    """An empty table of later fact versions: a new baseline erases the change history of the last one."""
+    none = published.limit(0)
+    write_full_refresh(none, f"{target}/fact_versions")
+    write_full_refresh(none, f"{target}/fact_versions/batch=0")
+
+
 def _published(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     """(staging fact, published fact) of one run, written under the shared folder."""
     t = _t(spark, base)
@@ -308,23 +347,25 @@ def refresh_warehouse(
     ``snapshot_position``. Every table goes to its own folder under
     ``target``; nothing is replaced before the checks pass.
     """
-    staged = stage_all(sources)
+    scratch = new_run_dir(spark, "staging")
+    staged = Staged(sources, previous)
+    staged.write(scratch)
     staging = staging_fact(sources, staged)  # raises on unresolved lookups
-    for name, df in [
-        ("stage_category", staged.category), ("stage_supplier", staged.supplier),
-        ("stage_employee", staged.employee), ("stage_customer", staged.customer),
-        ("stage_product", staged.product), ("stage_geography", staged.geography),
-        ("dim_date", dim_date(spark)),
-    ]:
-        write_full_refresh(df, f"{target}/{name}")
-    geography = read_written(staged.geography, f"{target}/stage_geography")
-    product = read_written(staged.product, f"{target}/stage_product")
-    write_full_refresh(staging, f"{target}/staging_fact")
-    staging = read_written(staging, f"{target}/staging_fact")
+    write_full_refresh(staging, f"{scratch}/staging_fact")
+    staging = read_written(staging, f"{scratch}/staging_fact")
+    if staging.isEmpty():
+        raise PublishRefused("empty staging fact: the warehouse is left untouched")
     fin = Q.check_financials(staging).first()
     if not fin["Passed"]:
         raise Q.CheckFailed(f"{fin['ErrorRows']} rows with net not equal to gross minus discount")
 
+    # All checks have passed: from here on the warehouse changes.
+    for name in ("category", "supplier", "employee", "customer", "product", "geography"):
+        write_full_refresh(getattr(staged, name), f"{target}/stage_{name}")
+    write_full_refresh(dim_date(spark), f"{target}/dim_date")
+    write_full_refresh(staging, f"{target}/staging_fact")
+    geography, product = staged.geography, staged.product
+
     def prev(name: str) -> DataFrame | None:
         return spark.read.parquet(f"{previous}/history/{name}") if previous else None
 
@@ -341,14 +382,35 @@ def refresh_warehouse(
         write_full_refresh(merged, f"{target}/history/{name}")
 
     published = publish_fact(staging, product, f"{target}/fact_sales", run_ts)
+    start_versions(published, target)
     lsn, seq = snapshot_position
     seeds = spark.createDataFrame(
-        [(name, lsn, seq, run_ts) for name in ("Orders", "Order Details")],
-        "TableName string, LastProcessedLSN string, LastProcessedSeqVal string, LastProcessedAt timestamp_ntz",
+        [(name, lsn, seq, run_ts, 0) for name in ("Orders", "Order Details")],
+        "TableName string, LastProcessedLSN string, LastProcessedSeqVal string, LastProcessedAt timestamp_ntz, batch int",
     )
-    seeds.write.mode("overwrite").parquet(f"{target}/apply_checkpoints/batch=0")
+    write_full_refresh(seeds, f"{target}/apply_checkpoints", ["batch"])
     return published
 
 
 def nightly_warehouse_refresh_job(spark: SparkSession, base: str) -> DataFrame:
     return refresh_warehouse(spark, _t(spark, base), new_run_dir(spark, "nightly"))
+
+
+def scd2_nightly_rerun_job(spark: SparkSession, base: str) -> DataFrame:
+    """History versions that a second night over unchanged sources adds or closes: none, if all is well."""
+    first, second = new_run_dir(spark, "night-1"), new_run_dir(spark, "night-2")
+    sources = _t(spark, base)
+    refresh_warehouse(spark, sources, first)
+    refresh_warehouse(spark, sources, second, FIRST_NIGHT + dt.timedelta(days=1), previous=first)
+    out = None
+    for name in ("category", "customer", "employee", "geography", "product", "supplier"):
+        both = [
+            spark.read.parquet(f"{night}/history/{name}").agg(F.count(F.lit(1)).alias(f"n{i}"), F.count_if(F.col("EndDate").isNotNull()).alias(f"closed{i}"))
+            for i, night in enumerate((first, second))
+        ]
+        row = both[0].join(both[1]).select(
+            F.lit(name.capitalize()).alias("Dimension"), F.col("n0").alias("FirstVersions"),
+            (F.col("n1") - F.col("n0")).alias("AddedVersions"), (F.col("closed1") - F.col("closed0")).alias("ClosedVersions"),
+        )
+        out = row if out is None else out.unionByName(row)
+    return out

@@ -46,7 +46,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The folder all executors share for checkpoints and written tables.
 
     It is the cluster's ``spark.checkpoint.dir``. Only when the session has
-    none (a local run) is a fresh temporary folder created and registered.
+    none is a fresh temporary folder created and registered, and only with a
+    local master: executors of a cluster could not read it.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -56,6 +57,8 @@ def shared_dir(spark: SparkSession) -> str:
     if conf_dir:
         sc.setCheckpointDir(conf_dir)
         return conf_dir
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     local = tempfile.mkdtemp(prefix="orderstar-")
     sc.setCheckpointDir(local)
     return local

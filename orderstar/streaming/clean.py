@@ -50,10 +50,7 @@ def clean_by_half_hour(rows: DataFrame, checkpoint: tuple[str, str] | None) -> D
 
 def stored_checkpoint(spark: SparkSession, target: str, before_epoch: int) -> tuple[str, str] | None:
     """Greatest checkpoint written by micro-batches before ``before_epoch``."""
-    try:
-        log = spark.read.parquet(f"{target}/checkpoints")
-    except Exception:  # nothing recorded yet
-        return None
+    log = spark.read.parquet(f"{target}/checkpoints")
     top = log.filter(F.col("epoch") < before_epoch).agg(F.max(F.struct("LastLSN", "LastSeqVal")).alias("_p")).first()["_p"]
     return (top["LastLSN"], top["LastSeqVal"]) if top else None
 
@@ -77,6 +74,9 @@ def clean_stream(
     schema = spark.read.parquet(f"{feed_dir}/{glob}" if glob else feed_dir).schema
     feed = reader.schema(schema).parquet(feed_dir)
 
+    # An empty checkpoint, so that a log that cannot be read is always an error.
+    spark.createDataFrame([], "LastLSN string, LastSeqVal string").write.mode("ignore").parquet(f"{target}/checkpoints/epoch=-1")
+
     def process(batch: DataFrame, epoch: int) -> None:
         ck = stored_checkpoint(spark, target, epoch)
         kept = clean_by_half_hour(batch, ck)

@@ -19,6 +19,7 @@ from orderstar.functions.text import clean_key
 from orderstar.operators import apply as AP
 from orderstar.operators import cdc as C
 from orderstar.operators.fact import FACT_LOG_COLUMNS, fact_current
+from orderstar.plans.warehouse import start_versions
 from orderstar.plans import changes as P
 from orderstar.plans import warehouse as W
 from orderstar.sources.tables import SourceTables
@@ -69,6 +70,7 @@ def _scenario_tables(spark, target: str):
         base.append((pid, 1, pid, pid, 1, 1, 20250101, 20250129, None, None, price, qty, rate, gross, disc,
                      gross - disc, D("3.33"), "I", 1, 0, T0, None, None, None))
     spark.createDataFrame(base, LOG_SCHEMA).write.parquet(f"{target}/fact_sales")
+    start_versions(spark.read.parquet(f"{target}/fact_sales"), target)
     hist = "StartDate timestamp_ntz, EndDate timestamp_ntz, IsCurrent int, Version long"
     spark.createDataFrame([(1, "C1", T0, None, 1, 1)], f"CustomerKey long, CustomerAlternateKey string, {hist}") \
         .write.parquet(f"{target}/history/customer")
