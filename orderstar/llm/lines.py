@@ -73,7 +73,7 @@ def drop_repeated_lines(docs: DataFrame, documents: int = 10, batches: int = 4,
     own, also if rows or ids repeat.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    row = [F.xxhash64(F.col(id_col), text).alias("_r1"), F.xxhash64(text, F.col(id_col)).alias("_r2")]
+    row = [F.xxhash64(F.col(id_col), text).alias("__r1"), F.xxhash64(text, F.col(id_col)).alias("__r2")]
     keyed = written(
         docs.select(*row, line_keys(text).alias("keys"), F.pmod(F.xxhash64(id_col), F.lit(batches)).cast("int").alias("batch")),
         "line-keys", ["batch"],
@@ -83,20 +83,20 @@ def drop_repeated_lines(docs: DataFrame, documents: int = 10, batches: int = 4,
         index.add(keyed.filter(F.col("batch") == batch))
     # An anti-join that keeps positions: lines without a partner in the runs stay.
     # Blank lines get a key of their own, so that they do not gather in one task.
-    each = keyed.select("_r1", "_r2", F.posexplode("keys").alias("at", "key")).select(
-        "_r1", "_r2", "at", F.coalesce("key.a", F.xxhash64("_r1", "at")).alias("a"), F.coalesce("key.b", "_r2").alias("b")
+    each = keyed.select("__r1", "__r2", F.posexplode("keys").alias("at", "key")).select(
+        "__r1", "__r2", "at", F.coalesce("key.a", F.xxhash64("__r1", "at")).alias("a"), F.coalesce("key.b", "__r2").alias("b")
     )
     # Written, so that adaptive execution can split a line that is in very many documents.
     seen = written(index.repeated(documents).withColumn("gone", F.lit(True)), "repeated-lines")
-    marked = each.join(seen.hint("merge"), ["a", "b"], "left").select("_r1", "_r2", F.struct("at", F.col("gone").isNull().alias("keep")).alias("mark"))
-    keep = marked.groupBy("_r1", "_r2").agg(F.sort_array(F.collect_set("mark"))["keep"].alias("_keep")).filter(~F.forall("_keep", lambda k: k))
+    marked = each.join(seen.hint("merge"), ["a", "b"], "left").select("__r1", "__r2", F.struct("at", F.col("gone").isNull().alias("keep")).alias("mark"))
+    keep = marked.groupBy("__r1", "__r2").agg(F.sort_array(F.collect_set("mark"))["keep"].alias("__keep")).filter(~F.forall("__keep", lambda k: k))
     lines = F.split(text, "\n")
-    left = F.filter(lines, lambda _, i: F.get("_keep", i))
+    left = F.filter(lines, lambda _, i: F.get("__keep", i))
     return (
-        docs.select("*", *row).join(keep, ["_r1", "_r2"], "left")
+        docs.select("*", *row).join(keep, ["__r1", "__r2"], "left")
         .select(
-            *[c for c in docs.columns if c != text_col], F.when(F.col("_keep").isNull(), text).otherwise(F.array_join(left, "\n")).alias(text_col),
+            *[c for c in docs.columns if c != text_col], F.when(F.col("__keep").isNull(), text).otherwise(F.array_join(left, "\n")).alias(text_col),
             F.size(lines).cast("long").alias("n_lines"),
-            F.coalesce(F.size(F.filter("_keep", lambda k: ~k)), F.lit(0)).cast("long").alias("n_dropped"),
+            F.coalesce(F.size(F.filter("__keep", lambda k: ~k)), F.lit(0)).cast("long").alias("n_dropped"),
         )
     )

@@ -83,25 +83,25 @@ def drop_repeated_passages(docs: DataFrame, span_words: int = SPAN_WORDS, id_col
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text_col):
             row, start, end, value = sentence_spans(texts_of(batch, text_col), span_words)
-            yield batch_of([*((c, batch.column(c).take(pa.array(row))) for c in (id_col, "_t")), ("_start", start.astype(np.int32)), ("_end", end.astype(np.int32)), ("_span", value.view(np.int64))])
+            yield batch_of([*((c, batch.column(c).take(pa.array(row))) for c in (id_col, "__t")), ("_start", start.astype(np.int32)), ("_end", end.astype(np.int32)), ("_span", value.view(np.int64))])
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text_col):
-            texts, cuts = texts_of(batch, text_col), batch.column("_cuts").to_pylist()
+            texts, cuts = texts_of(batch, text_col), batch.column("__cuts").to_pylist()
             left = [_without(t, [(c["_start"], c["_end"]) for c in cut]) if cut else t for t, cut in zip(texts, cuts)]
             removed = np.array([len(t) - len(k) for t, k in zip(texts, left)], np.int64)
             yield batch_of([*((c, batch.column(c)) for c in passed), (text_col, pa.array(left, pa.string())), ("n_removed", removed)])
 
     # The id and a hash of the text tell rows apart, even where ids repeat.
-    keyed = docs.withColumn("_t", F.hash(text_col))
-    spans = keyed.select(id_col, "_t", text_col).mapInArrow(find, f"`{id_col}` {kind}, _t int, _start int, _end int, _span long")
-    place = F.struct(id_col, "_t", "_start")
+    keyed = docs.withColumn("__t", F.hash(text_col))
+    spans = keyed.select(id_col, "__t", text_col).mapInArrow(find, f"`{id_col}` {kind}, __t int, _start int, _end int, _span long")
+    place = F.struct(id_col, "__t", "_start")
     # Written, so that both sides of the join are plain shuffles: one passage may be in very many
     # documents, and adaptive execution splits such a key only then.
     repeated = written(spans.groupBy("_span").agg(F.min(place).alias("_first"), F.count("*").alias("_n")).filter("_n > 1").drop("_n"), "repeated-spans")
     later = spans.join(repeated, "_span").filter(place != F.col("_first"))
-    cuts = later.groupBy(F.col(id_col).alias("_id"), F.col("_t").alias("_text")).agg(F.collect_set(F.struct("_start", "_end")).alias("_cuts"))
+    cuts = later.groupBy(F.col(id_col).alias("__id"), F.col("__t").alias("__text")).agg(F.collect_set(F.struct("_start", "_end")).alias("__cuts"))
     passed = [c for c in docs.columns if c != text_col]
-    marked = keyed.join(cuts, keyed[id_col].eqNullSafe(cuts["_id"]) & (keyed["_t"] == cuts["_text"]), "left").drop("_id", "_text", "_t")
+    marked = keyed.join(cuts, keyed[id_col].eqNullSafe(cuts["__id"]) & (keyed["__t"] == cuts["__text"]), "left").drop("__id", "__text", "__t")
     fields = ", ".join([*(f"`{c}` {type_of(docs, c)}" for c in passed), f"`{text_col}` string", "n_removed long"])
     return marked.mapInArrow(remove, fields)

@@ -1,8 +1,8 @@
 """Texts of Arrow batches as flat numpy arrays of code points.
 
 Operators that look at every character work on one long array per slice of a
-batch instead of one Python object per character or word. Slices hold about a
-million characters, so memory stays bounded whatever the batch size is; one
+batch instead of one Python object per character or word. Slices hold about
+half a million characters, so memory stays bounded whatever the batch size is; one
 text is never cut.
 """
 
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 _CODES = 0x110000
 _BASE = 0x9E3779B97F4A7C15
 
