@@ -3,9 +3,8 @@
 Before matching, texts are folded: lower case, accents off, look-alike
 letters of other scripts and digits in letters' places turned into plain
 letters, everything else into blanks. Terms match at the start of a word, so
-one term covers the inflections of its stem. Weights are learned from
-labelled documents on top of a short list of common insults; words inside an
-exception phrase do not count.
+one term covers the inflections of its stem. Terms and weights are learned
+from labelled documents; words inside an exception phrase do not count.
 """
 
 from __future__ import annotations
@@ -26,12 +25,6 @@ from pyspark.sql import functions as F
 from orderstar.llm.storage import from_texts, sample_per_class
 from orderstar.llm.textarrays import batch_of, code_points, slices, table, texts_of, words
 
-# Common English insults, known before any label is seen.
-INSULTS = (
-    "bastard", "clown", "coward", "creep", "degenerate", "disgusting", "dumb", "fool", "freak", "garbage", "idiot",
-    "imbecile", "jerk", "loser", "moron", "pathetic", "pervert", "psycho", "retard", "scum", "slut", "stupid", "trash",
-    "ugly", "vermin", "worthless", "wretch",
-)
 # Harmless phrases that hold such a word.
 EXCEPTIONS = ("clown fish", "clownfish", "fool proof", "foolproof", "garbage collect", "garbage can", "idiot proof", "sore loser", "trash bag", "trash bin", "trash can")
 # Cyrillic and Greek letters that look like the Latin ones below them, and digits and signs put in letters' places.
@@ -40,7 +33,6 @@ LOOK_ALIKES = (
     "abeikmhopctyxsjdqwabeikvoptuxyoieastbas",
 )
 TERM_LENGTHS = (4, 5, 6, 7, 8)
-SEED_WEIGHT = 4.0
 
 
 @lru_cache(maxsize=None)
@@ -129,7 +121,7 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col:
     Terms are beginnings of words; Spark counts in how many toxic and clean
     documents each occurs. Only terms in over twice the expected share of
     toxic documents reach the driver, the ``max_terms`` most frequent at most.
-    Without labels of both classes the list of common insults is all there is.
+    Without labels of both classes the lexicon is empty, and every text scores 0.
     """
 
     def beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,19 +133,18 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col:
         terms = list(seen[0].keys() | seen[1].keys())
         yield batch_of([("term", pa.array(terms, pa.string())), ("toxic", np.array([seen[1][t] for t in terms], np.int64)), ("clean", np.array([seen[0][t] for t in terms], np.int64))])
 
-    seeds = {x: SEED_WEIGHT for x in INSULTS}
     known = labels.filter(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).cast("int").alias("label"))
     # The sample is bounded by rows_per_class, so every executor can hold it.
     sample = sample_per_class(known, "label", id_col, rows_per_class)
     rows = docs.select(id_col, text_col).join(F.broadcast(sample), id_col).select("label", text_col)
     sizes = {r[0]: r[1] for r in rows.groupBy("label").count().collect()}
     if len(sizes) < 2:
-        return Lexicon(seeds)
+        return Lexicon({})
     counted = rows.mapInArrow(beginnings, "term string, toxic long, clean long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     likely = counted.filter((F.col("toxic") >= 3) & (F.col("toxic") * sizes[0] > F.col("clean") * 2 * sizes[1]))
     found = likely.orderBy(F.desc("toxic"), "term").limit(max_terms).collect()
     learned = {r["term"]: _weight(r["toxic"], r["clean"], sizes[1], sizes[0], 100 * len(found)) for r in found}
-    lexicon = Lexicon(seeds | {t: w for t, w in learned.items() if w})
+    lexicon = Lexicon({t: w for t, w in learned.items() if w})
     return Lexicon(lexicon.weights, lexicon.exceptions, _cut(rows, lexicon, text_col))
 
 
