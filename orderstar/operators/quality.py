@@ -7,8 +7,9 @@ write (a ``raise_error`` column could be pruned away by the optimizer).
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.functions.money import TOTAL
@@ -37,6 +38,13 @@ def check_financials(fact: DataFrame) -> DataFrame:
     )
 
 
+def require_financials(fact: DataFrame) -> None:
+    """Raise when ``check_financials`` finds an error."""
+    found = check_financials(fact).first()
+    if not found["Passed"]:
+        raise CheckFailed(f"{found['ErrorRows']} rows with net not equal to gross minus discount")
+
+
 def fact_totals(fact: DataFrame) -> DataFrame:
     """Exact decimal sums of the four money columns."""
     return fact.agg(*[F.sum(c).cast(TOTAL).alias(c) for c in MONEY_COLUMNS])
@@ -75,28 +83,40 @@ def check_keys(
 
     ``targets`` maps each foreign-key column to a one-column DataFrame of the
     valid keys. Violations count rows whose non-NULL key is absent from its
-    target (an anti-join per key); NullRows counts NULL keys, which are allowed.
+    target; NullRows counts NULL keys, which are allowed. Fact rows are counted
+    per key before the join, so a key on many rows costs no more than a rare
+    one. The fact is read twice: pass a written table.
     """
+    repeated = F.sum(F.when(F.col("_n") > 1, F.col("_n")))
     dup = (
         fact.groupBy(primary).agg(F.count(F.lit(1)).alias("_n"))
-        .agg(F.sum(F.when(F.col("_n") > 1, F.col("_n")).otherwise(0)).cast("long").alias("Violations"))
+        .agg(F.coalesce(repeated, F.lit(0)).cast("long").alias("Violations"))
         .select(F.lit(primary).alias("KeyName"), "Violations", F.lit(0).cast("long").alias("NullRows"))
     )
-    parts = [dup]
-    for col, valid in targets.items():
-        keys = valid.select(F.col(valid.columns[0]).alias("_k")).distinct()
-        side = fact.select(col)
-        joined = side.join(keys, side[col] == keys["_k"], "left")
-        parts.append(
-            joined.agg(
-                F.count_if(F.col(col).isNotNull() & F.col("_k").isNull()).cast("long").alias("Violations"),
-                F.count_if(F.col(col).isNull()).cast("long").alias("NullRows"),
-            ).select(F.lit(col).alias("KeyName"), "Violations", "NullRows")
+    used = (
+        fact.select(*[F.col(c).cast("long").alias(c) for c in targets])
+        .unpivot([], list(targets), "KeyName", "_key")
+        .groupBy("KeyName", "_key").agg(F.count(F.lit(1)).alias("_n"))
+    )
+    valid = reduce(DataFrame.unionByName, [
+        keys.select(F.lit(name).alias("_name"), F.col(keys.columns[0]).cast("long").alias("_valid")).distinct()
+        for name, keys in targets.items()
+    ])
+    matched = used.join(valid, (F.col("KeyName") == F.col("_name")) & (F.col("_key") == F.col("_valid")), "left")
+
+    def rows(name: str, condition: Column) -> Column:
+        n = F.sum(F.when((F.col("KeyName") == name) & condition, F.col("_n")))
+        return F.coalesce(n, F.lit(0)).cast("long")
+
+    absent = F.col("_key").isNotNull() & F.col("_valid").isNull()
+    findings = matched.agg(F.array(*[
+        F.struct(
+            F.lit(name).alias("KeyName"), rows(name, absent).alias("Violations"),
+            rows(name, F.col("_key").isNull()).alias("NullRows"),
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        for name in targets
+    ]).alias("_found"))
+    return dup.unionByName(findings.select(F.inline("_found")))
 
 
 def geography_coverage(customer_keys: DataFrame, fact: DataFrame) -> DataFrame:

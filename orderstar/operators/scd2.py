@@ -144,6 +144,16 @@ def scd2_merge(history: DataFrame | None, source: DataFrame, spec: Scd2Spec, run
     return expired.unionByName(versions).select(*spec.columns)
 
 
+def merge_counts(history: DataFrame, run_ts) -> DataFrame:
+    """New, changed and unchanged keys of the merge at ``run_ts``, from the history it left."""
+    started = F.col("StartDate") == ntz_literal(run_ts)
+    return history.agg(
+        F.count_if(started & (F.col("Version") == 1)).alias("NewRows"),
+        F.count_if(started & (F.col("Version") > 1)).alias("ChangedRows"),
+        F.count_if(~started & (F.col("IsCurrent") == 1)).alias("UnchangedRows"),
+    )
+
+
 def scd2_summary(classified: DataFrame) -> DataFrame:
     """Source, new, changed, unchanged, closed and inserted counts of one merge."""
     return classified.agg(

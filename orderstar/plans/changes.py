@@ -184,35 +184,37 @@ def header_as_of_lookup_job(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- the fact log
 
 
-def baseline_fact(spark: SparkSession, base: str) -> DataFrame:
-    """The published baseline of the first night (written, then read back)."""
-    return W.fact_sales_warehouse_publish_job(spark, base)
+def append_versions(versions: DataFrame, target: str, batch_id: int) -> DataFrame:
+    """Append versions to the fact log in ``target`` as one batch (a retry replaces it); returns them as written."""
+    path = f"{target}/fact_versions/batch={batch_id}"
+    write_full_refresh(versions, path)
+    return read_written(versions, path)
 
 
-def tombstone_log(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(baseline, line tombstones, order tombstones for lines without a line tombstone)."""
-    t = _t(spark, base)
-    baseline = baseline_fact(spark, base)
-    orders, details = _clean(t)
-    line = C.line_delete_tombstones(baseline, details, APPLY_RUN)
-    order = C.order_delete_tombstones(baseline, orders, APPLY_RUN)
-    order = order.join(line.select("OrderID", "ProductID"), ["OrderID", "ProductID"], "left_anti")
-    return baseline, line, order
+def with_line_deletes(spark: SparkSession, base: str) -> tuple[str, DataFrame]:
+    """Publish the first night's baseline and append the tombstones of deleted lines: (folder, tombstones)."""
+    target, _, baseline = W.publish_first_night(spark, base)
+    _, details = _clean(_t(spark, base))
+    return target, append_versions(C.line_delete_tombstones(baseline, details, APPLY_RUN), target, 1)
 
 
 def cdc_line_delete_job(spark: SparkSession, base: str) -> DataFrame:
-    return tombstone_log(spark, base)[1]
+    return with_line_deletes(spark, base)[1]
 
 
 def cdc_order_delete_job(spark: SparkSession, base: str) -> DataFrame:
-    t = _t(spark, base)
-    orders, _ = _clean(t)
-    return C.order_delete_tombstones(baseline_fact(spark, base), orders, APPLY_RUN)
+    target, _, baseline = W.publish_first_night(spark, base)
+    orders, _ = _clean(_t(spark, base))
+    return append_versions(C.order_delete_tombstones(baseline, orders, APPLY_RUN), target, 1)
 
 
 def _log(spark: SparkSession, base: str) -> DataFrame:
-    baseline, line, order = tombstone_log(spark, base)
-    return baseline.unionByName(line).unionByName(order)
+    """The baseline, line tombstones, and order tombstones of the lines still live after those."""
+    target, _ = with_line_deletes(spark, base)
+    orders, _ = _clean(_t(spark, base))
+    live = FT.fact_current(fact_log_of(spark, target))
+    append_versions(C.order_delete_tombstones(live, orders, APPLY_RUN), target, 2)
+    return fact_log_of(spark, target)
 
 
 def fact_current_job(spark: SparkSession, base: str) -> DataFrame:
@@ -224,9 +226,9 @@ def fact_as_of_position_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def skip_applied_events_job(spark: SparkSession, base: str) -> DataFrame:
-    baseline, line, _ = tombstone_log(spark, base)
+    target, _ = with_line_deletes(spark, base)
     _, details = _clean(_t(spark, base))
-    return C.skip_applied(details, baseline.unionByName(line))
+    return C.skip_applied(details, fact_log_of(spark, target))
 
 
 # ---------------------------------------------------------------- key lookups under change capture
@@ -332,9 +334,10 @@ def apply_cycle(
     Batch ``batch_id`` reads the log and the checkpoints of earlier batches
     only, so a retry recomputes the same versions and overwrites its own
     output instead of applying anything twice. Both apply checkpoints must
-    exist. Events strictly after them are applied in log order; the
-    versions are written first, then the moved checkpoints, and finally the
-    live fact is checked: net equals gross minus discount on every row.
+    exist. Events strictly after them are applied in log order. The new
+    versions are checked (net equals gross minus discount; earlier ones were
+    checked when they were written), then written, and last the checkpoints
+    move. Of the log, only the ranges of orders that the events name are read.
     ``header_history`` (default ``clean_orders``) holds the clean header
     events the as-of lookup may use.
     """
@@ -342,9 +345,10 @@ def apply_cycle(
     missing = [t for t in (C.ORDERS, C.ORDER_DETAILS) if t not in by_table]
     if missing:
         raise C.MissingState(f"no apply checkpoint for {missing}")
-    orders = clean_orders.filter(C.after(by_table[C.ORDERS]))
-    details = clean_details.filter(C.after(by_table[C.ORDER_DETAILS]))
-    log = fact_log_of(spark, target, before_batch=batch_id)
+    orders = clean_orders.filter(C.after(by_table[C.ORDERS])).persist()
+    details = clean_details.filter(C.after(by_table[C.ORDER_DETAILS])).persist()
+    named = orders.select("OrderID").unionByName(details.select("OrderID"))
+    log = fact_log_of(spark, target, before_batch=batch_id).filter(AP.touched_ranges(named))
     dims = warehouse_dimensions(spark, target)
     applied = AP.apply_changes(
         log, orders, details, dims, run_ts,
@@ -358,23 +362,19 @@ def apply_cycle(
                 f"unresolvable changes: {bad.select('OrderID', 'ProductID', 'CDCStartLSN').limit(5).collect()}"
             )
         out = AP.versions(applied)
-        batch_path = f"{target}/fact_versions/batch={batch_id}"
-        out.write.mode("overwrite").parquet(batch_path)
+        Q.require_financials(out)
+        written = append_versions(out, target, batch_id)
+        moves = [(t, *by_table[t], run_ts) for t in (C.ORDERS, C.ORDER_DETAILS)]
+        for i, (table, events) in enumerate(((C.ORDERS, orders), (C.ORDER_DETAILS, details))):
+            top = C.greatest_position(events).first()
+            if top["LastLSN"] is not None:
+                moves[i] = (table, top["LastLSN"], top["LastSeqVal"], run_ts)
     finally:
-        applied.unpersist()
-    written = spark.read.schema(out.schema).parquet(batch_path)
-    moves = [(t, *by_table[t], run_ts) for t in (C.ORDERS, C.ORDER_DETAILS)]
-    for i, (table, events) in enumerate(((C.ORDERS, orders), (C.ORDER_DETAILS, details))):
-        top = C.greatest_position(events).first()
-        if top["LastLSN"] is not None:
-            moves[i] = (table, top["LastLSN"], top["LastSeqVal"], run_ts)
+        for df in (applied, orders, details):
+            df.unpersist()
     spark.createDataFrame(moves, CHECKPOINT_SCHEMA).write.mode("overwrite").parquet(
         f"{target}/apply_checkpoints/batch={batch_id}"
     )
-    live = FT.fact_current(fact_log_of(spark, target, before_batch=batch_id + 1))
-    fin = Q.check_financials(live).first()
-    if not fin["Passed"]:
-        raise Q.CheckFailed(f"{fin['ErrorRows']} live rows with net not equal to gross minus discount")
     return written
 
 

@@ -16,6 +16,7 @@ from orderstar.operators import histories as HS
 from orderstar.operators import scd2 as H
 from orderstar.operators.dimensions import GEOGRAPHY_COLUMNS
 from orderstar.operators.keys import dense_rank_keys, distinct_keys
+from orderstar.plans.warehouse import load_history
 from orderstar.sources.tables import SourceTables
 
 
@@ -34,10 +35,12 @@ def _products(spark: SparkSession, base: str) -> DataFrame:
     return SourceTables(spark, base).product_snapshots
 
 
-def _two_product_nights(spark: SparkSession, base: str):
+def _two_product_nights(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """The first two extracts; with fewer nights the earlier one is empty, so every product is new."""
     snaps = _products(spark, base)
-    n1, n2 = first_nights(snaps)
-    return night(snaps, n1, "ProductID"), night(snaps, n2, "ProductID"), n1, n2
+    nights = [night(snaps, at, "ProductID") for at in first_nights(snaps)]
+    one, two = ([snaps.limit(0)] * 2 + nights)[-2:]
+    return one, two
 
 
 def classify_products(one: DataFrame, two: DataFrame) -> DataFrame:
@@ -62,23 +65,23 @@ def classify_products(one: DataFrame, two: DataFrame) -> DataFrame:
 
 
 def scd2_classify_job(spark: SparkSession, base: str) -> DataFrame:
-    one, two, _, _ = _two_product_nights(spark, base)
+    one, two = _two_product_nights(spark, base)
     return classify_products(one, two).select("ProductID", "Status", "OldHash", "NewHash")
 
 
 def scd2_summary_job(spark: SparkSession, base: str) -> DataFrame:
-    one, two, _, _ = _two_product_nights(spark, base)
+    one, two = _two_product_nights(spark, base)
     return H.scd2_summary(classify_products(one, two))
 
 
 def scd2_column_diffs_job(spark: SparkSession, base: str) -> DataFrame:
-    one, two, _, _ = _two_product_nights(spark, base)
+    one, two = _two_product_nights(spark, base)
     return H.scd2_column_diffs(classify_products(one, two), HS.PRODUCT_TRACKED)
 
 
 def scd2_changed_sample_job(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """The first ``n`` changed products by ProductKey, old and new side by side."""
-    one, two, _, _ = _two_product_nights(spark, base)
+    one, two = _two_product_nights(spark, base)
     changed = classify_products(one, two).filter(F.col("Status") == "changed")
     first = changed.orderBy("ProductID").limit(n)
     keys = distinct_keys(one.select("ProductID"), ["ProductID"], "ProductKey")
@@ -91,10 +94,11 @@ def scd2_changed_sample_job(spark: SparkSession, base: str, n: int = 10) -> Data
 
 
 def scd2_product_load_job(spark: SparkSession, base: str) -> DataFrame:
-    """Initial load of night one, then night two merged at its timestamp."""
-    one, two, n1, n2 = _two_product_nights(spark, base)
-    initial = H.scd2_merge(None, one, HS.PRODUCT, n1)
-    return H.scd2_merge(initial, two, HS.PRODUCT, n2)
+    """Initial load of night one, then night two merged at its timestamp; each state is one written table."""
+    snaps, history = _products(spark, base), None
+    for at in first_nights(snaps):
+        history = load_history(history, night(snaps, at, "ProductID"), HS.PRODUCT, at)
+    return history
 
 
 def scd2_product_replay_job(spark: SparkSession, base: str) -> DataFrame:

@@ -8,6 +8,7 @@ flow that writes the warehouse tables.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ from orderstar.session import new_run_dir
 from orderstar.sources.sinks import read_written, write_append, write_full_refresh
 from orderstar.sources.tables import SourceTables
 
+log = logging.getLogger(__name__)
+
 # Timestamp of the first nightly load, and the change position its snapshot
 # corresponds to (before every captured change).
 FIRST_NIGHT = dt.datetime(2025, 1, 1, 22, 0, 0)
@@ -35,27 +38,34 @@ def _t(spark: SparkSession, base: str) -> SourceTables:
     return SourceTables(spark, base)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as the table ``name`` of this run and return it as written."""
+    path = f"{new_run_dir(df.sparkSession, name)}/{name}"
+    write_full_refresh(df, path)
+    return read_written(df, path)
+
+
 # ---------------------------------------------------------------- staging
 
 
 def stage_category_job(spark: SparkSession, base: str) -> DataFrame:
-    return D.stage_category(_t(spark, base).categories)
+    return stored(D.stage_category(_t(spark, base).categories), "stage_category")
 
 
 def stage_supplier_job(spark: SparkSession, base: str) -> DataFrame:
-    return D.stage_supplier(_t(spark, base).suppliers)
+    return stored(D.stage_supplier(_t(spark, base).suppliers), "stage_supplier")
 
 
 def stage_employee_job(spark: SparkSession, base: str) -> DataFrame:
-    return D.stage_employee(_t(spark, base).employees)
+    return stored(D.stage_employee(_t(spark, base).employees), "stage_employee")
 
 
 def stage_customer_job(spark: SparkSession, base: str) -> DataFrame:
-    return D.stage_customer(_t(spark, base).customers)
+    return stored(D.stage_customer(_t(spark, base).customers), "stage_customer")
 
 
 def stage_product_job(spark: SparkSession, base: str) -> DataFrame:
-    return D.stage_product(_t(spark, base).products)
+    return stored(D.stage_product(_t(spark, base).products), "stage_product")
 
 
 def _geography(t: SourceTables) -> DataFrame:
@@ -63,7 +73,7 @@ def _geography(t: SourceTables) -> DataFrame:
 
 
 def stage_geography_job(spark: SparkSession, base: str) -> DataFrame:
-    return _geography(_t(spark, base))
+    return stored(_geography(_t(spark, base)), "stage_geography")
 
 
 # ---------------------------------------------------------------- lookups and cleaning
@@ -204,8 +214,17 @@ def staging_fact(t: SourceTables, staged: Staged | None = None, check: bool = Tr
     )
 
 
+def load_staging_fact(t: SourceTables, staged: Staged | None = None) -> DataFrame:
+    """Write the staging fact, check its amounts and log how many lines have no ship-to geography."""
+    fact = stored(staging_fact(t, staged), "staging_fact")
+    Q.require_financials(fact)
+    missed, lines = fact.agg(F.count_if(F.col("GeographyKey").isNull()), F.count(F.lit(1))).first()
+    log.info("staging fact: %d of %d lines without a ship-to geography", missed, lines)
+    return fact
+
+
 def fact_sales_staging_load_job(spark: SparkSession, base: str) -> DataFrame:
-    return staging_fact(_t(spark, base))
+    return load_staging_fact(_t(spark, base))
 
 
 def fact_profile_job(spark: SparkSession, base: str) -> DataFrame:
@@ -227,7 +246,7 @@ def check_not_empty_job(spark: SparkSession, base: str) -> DataFrame:
 def check_fact_keys_job(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     staged = stage_all(t)
-    fact = staging_fact(t, staged)
+    fact = load_staging_fact(t, staged)
     cal = dim_date(spark).select("DateKey")
     targets = {
         "ProductKey": staged.product.select("ProductKey"),
@@ -263,7 +282,9 @@ def publish_fact(staging: DataFrame, stage_product: DataFrame, target: str, run_
     """
     if staging.isEmpty():
         raise PublishRefused("empty staging fact: the warehouse fact is left untouched")
-    baseline = FT.fact_baseline(staging, stage_product, run_ts)
+    # Sorted by order, so that a batch of changes reads only the files and row groups of its orders.
+    line = ["OrderID", "ProductID"]
+    baseline = FT.fact_baseline(staging, stage_product, run_ts).repartitionByRange(*line).sortWithinPartitions(*line)
     write_full_refresh(baseline, target)
     published = read_written(baseline, target)
     bad = Q.reconcile(staging, published).filter(~F.col("Matches"))
@@ -279,44 +300,51 @@ def start_versions(published: DataFrame, target: str) -> None:
     write_full_refresh(none, f"{target}/fact_versions/batch=0")
 
 
-def _published(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    """(staging fact, published fact) of one run, written under the shared folder."""
+def publish_first_night(spark: SparkSession, base: str) -> tuple[str, DataFrame, DataFrame]:
+    """Stage and publish the fact: (warehouse folder, staging fact, published fact)."""
     t = _t(spark, base)
     staged = stage_all(t)
-    run = new_run_dir(spark, "publish")
-    staging = staging_fact(t, staged)
-    write_full_refresh(staging, f"{run}/staging_fact")
-    staging = read_written(staging, f"{run}/staging_fact")
-    published = publish_fact(staging, staged.product, f"{run}/fact_sales", FIRST_NIGHT)
-    return staging, published
+    target = new_run_dir(spark, "publish")
+    staging = load_staging_fact(t, staged)
+    published = publish_fact(staging, staged.product, f"{target}/fact_sales", FIRST_NIGHT)
+    start_versions(published, target)
+    return target, staging, published
 
 
 def fact_sales_warehouse_publish_job(spark: SparkSession, base: str) -> DataFrame:
-    return _published(spark, base)[1]
+    return publish_first_night(spark, base)[2]
 
 
 def reconcile_staging_warehouse_job(spark: SparkSession, base: str) -> DataFrame:
-    staging, published = _published(spark, base)
+    _, staging, published = publish_first_night(spark, base)
     return Q.reconcile(staging, published)
 
 
 # ---------------------------------------------------------------- SCD2 initial loads
 
 
+def load_history(history: DataFrame | None, source: DataFrame, spec: H.Scd2Spec, run_ts) -> DataFrame:
+    """Merge ``source`` into ``history``, write the result as one table and log what changed."""
+    merged = stored(H.scd2_merge(history, source, spec, run_ts), f"history_{spec.name}")
+    counts = H.merge_counts(merged, run_ts).first()
+    log.info("%s history: %d new, %d changed, %d unchanged", spec.name, *counts)
+    return merged
+
+
 def scd2_category_load_job(spark: SparkSession, base: str) -> DataFrame:
-    return H.scd2_merge(None, _t(spark, base).categories, HS.CATEGORY, FIRST_NIGHT)
+    return load_history(None, _t(spark, base).categories, HS.CATEGORY, FIRST_NIGHT)
 
 
 def scd2_supplier_load_job(spark: SparkSession, base: str) -> DataFrame:
-    return H.scd2_merge(None, _t(spark, base).suppliers, HS.SUPPLIER, FIRST_NIGHT)
+    return load_history(None, _t(spark, base).suppliers, HS.SUPPLIER, FIRST_NIGHT)
 
 
 def scd2_employee_load_job(spark: SparkSession, base: str) -> DataFrame:
-    return H.scd2_merge(None, _t(spark, base).employees, HS.EMPLOYEE, FIRST_NIGHT)
+    return load_history(None, _t(spark, base).employees, HS.EMPLOYEE, FIRST_NIGHT)
 
 
 def scd2_geography_load_job(spark: SparkSession, base: str) -> DataFrame:
-    return H.scd2_merge(None, _geography(_t(spark, base)), HS.GEOGRAPHY, FIRST_NIGHT)
+    return load_history(None, _geography(_t(spark, base)), HS.GEOGRAPHY, FIRST_NIGHT)
 
 
 def customer_history_source(customers: DataFrame, geography: DataFrame) -> DataFrame:
@@ -355,9 +383,7 @@ def refresh_warehouse(
     staging = read_written(staging, f"{scratch}/staging_fact")
     if staging.isEmpty():
         raise PublishRefused("empty staging fact: the warehouse is left untouched")
-    fin = Q.check_financials(staging).first()
-    if not fin["Passed"]:
-        raise Q.CheckFailed(f"{fin['ErrorRows']} rows with net not equal to gross minus discount")
+    Q.require_financials(staging)
 
     # All checks have passed: from here on the warehouse changes.
     for name in ("category", "supplier", "employee", "customer", "product", "geography"):

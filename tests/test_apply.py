@@ -13,12 +13,14 @@ import tempfile
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderstar.functions.text import clean_key
 from orderstar.operators import apply as AP
 from orderstar.operators import cdc as C
 from orderstar.operators.fact import FACT_LOG_COLUMNS, fact_current
+from orderstar.operators.quality import CheckFailed
 from orderstar.plans.warehouse import start_versions
 from orderstar.plans import changes as P
 from orderstar.plans import warehouse as W
@@ -137,6 +139,24 @@ def test_hand_worked_order(spark):
     assert again.count() == 0
 
 
+def test_bad_amounts_move_nothing(spark, monkeypatch):
+    target = tempfile.mkdtemp(prefix="apply-bad-")
+    orders, details = _scenario_tables(spark, target)
+    right = AP.versions
+    monkeypatch.setattr(AP, "versions", lambda df: right(df).withColumn("NetSales", F.lit(1).cast("decimal(14,2)")))
+    with pytest.raises(CheckFailed):
+        P.apply_cycle(spark, target, orders, details, batch_id=1)
+    assert P.fact_log_of(spark, target).count() == 3
+    assert P.apply_checkpoints(spark, target, 2) == P.apply_checkpoints(spark, target, 1)
+
+
+def test_touched_ranges_hold_every_order_and_skip_far_ones(spark):
+    events = spark.createDataFrame([(5,), (None,), (7,), (10_000,), (10_000,)], "OrderID long")
+    orders = spark.createDataFrame([(n,) for n in (1, 5, 6, 7, 8, 5_000, 10_000, 10_001)], "OrderID long")
+    assert [r.OrderID for r in orders.filter(AP.touched_ranges(events)).orderBy("OrderID").collect()] == [5, 6, 7, 10_000]
+    assert orders.filter(AP.touched_ranges(events.limit(0))).isEmpty()
+
+
 # ---------------------------------------------------------------- the sequential model
 
 

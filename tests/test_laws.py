@@ -11,6 +11,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from orderstar.operators.keys import dense_rank_keys, distinct_keys
+from orderstar.operators.quality import check_keys
 from orderstar.plans import reports as R
 from orderstar.plans import warehouse as W
 from orderstar.sources.tables import SourceTables
@@ -85,3 +86,17 @@ def test_nightly_rerun_adds_no_history(spark, small):
         a = spark.read.parquet(os.path.join(root, "n1", "history", dim)).count()
         b = spark.read.parquet(os.path.join(root, "n2", "history", dim)).count()
         assert a == b, dim
+
+
+def test_key_check_counts_rows_of_absent_repeated_and_null_keys(spark):
+    # Made-up fact: SalesKey 2 twice; key 9 has no target on three rows.
+    schema = "SalesKey long, ProductKey long, OrderDateKey int"
+    fact = spark.createDataFrame([(1, 9, 20250101), (2, 9, None), (2, 9, 20250102), (3, None, None), (4, 1, 1)], schema)
+    targets = {
+        "ProductKey": spark.createDataFrame([(1,), (1,), (2,)], "k long"),
+        "OrderDateKey": spark.createDataFrame([(20250101,), (20250102,)], "k int"),
+    }
+    got = {tuple(r) for r in check_keys(fact, targets).collect()}
+    assert got == {("SalesKey", 2, 0), ("ProductKey", 3, 1), ("OrderDateKey", 1, 2)}
+    empty = {tuple(r) for r in check_keys(fact.limit(0), targets).collect()}
+    assert empty == {("SalesKey", 0, 0), ("ProductKey", 0, 0), ("OrderDateKey", 0, 0)}
