@@ -16,7 +16,7 @@ from orderstar.operators import histories as HS
 from orderstar.operators import scd2 as H
 from orderstar.operators.dimensions import GEOGRAPHY_COLUMNS
 from orderstar.operators.keys import dense_rank_keys, distinct_keys
-from orderstar.plans.warehouse import load_history
+from orderstar.plans.warehouse import load_history, stored
 from orderstar.sources.tables import SourceTables
 
 
@@ -134,7 +134,8 @@ def _customer_history(snapshots: DataFrame) -> DataFrame:
 def scd2_customer_load_job(spark: SparkSession, base: str) -> DataFrame:
     snaps = SourceTables(spark, base).customer_snapshots
     nights = first_nights(snaps)
-    return _customer_history(snaps.filter(F.col("SnapshotAt").isin(*[ntz_literal(n) for n in nights])))
+    history = _customer_history(snaps.filter(F.col("SnapshotAt").isin(*[ntz_literal(n) for n in nights])))
+    return stored(history, "history_customer")
 
 
 def scd2_customer_replay_job(spark: SparkSession, base: str) -> DataFrame:

@@ -155,7 +155,7 @@ def test_stream_apply_resumes_after_stop(spark, small):
 
         def start():
             return apply_stream(spark, wh, os.path.join(work, tag, "ck"), dirs["order_changes"],
-                                dirs["detail_changes"], snapshot_headers=t.order_headers)
+                                dirs["detail_changes"], snapshot_headers=t.order_headers, files_per_batch=1)
 
         for n in feeds:
             _land(feeds[n][:1], dirs[n], 0)
