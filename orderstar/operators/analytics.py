@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orderstar.functions.money import TOTAL, freight_share
 from orderstar.functions.text import clean_key, strip_white_space
 from orderstar.operators.fact import sales_lines
+from orderstar.session import shared_dir
 
 
 def _sum(col: str) -> F.Column:
@@ -167,6 +168,41 @@ def sales_by_employee(orders: DataFrame, details: DataFrame, employees: DataFram
     return _by_employee(lines.groupBy("EmployeeID").agg(_sum("NetSales")), employees, "NetSales")
 
 
+def teams(employees: DataFrame) -> DataFrame:
+    """(ManagerID, MemberID) for every member of every employee's team, themselves included.
+
+    Each round joins the pairs with themselves and so doubles the number of
+    levels covered, until nothing is added; circles end there too. The pairs
+    number employees times levels above them.
+    """
+    ids = employees.select(F.col("EmployeeID").alias("ManagerID"))
+    direct = employees.select(F.col("ReportsTo").alias("ManagerID"), F.col("EmployeeID").alias("MemberID"))
+    themselves = ids.select("ManagerID", F.col("ManagerID").alias("MemberID"))
+    shared_dir(employees.sparkSession)  # where checkpoints go
+    pairs = direct.join(ids, "ManagerID", "left_semi").union(themselves).distinct().checkpoint()
+    found, before = pairs.count(), 0
+    while found > before:
+        below = pairs.select(F.col("ManagerID").alias("_via"), F.col("MemberID").alias("_member"))
+        pairs = (
+            pairs.join(below, F.col("MemberID") == F.col("_via"))
+            .select("ManagerID", F.col("_member").alias("MemberID")).distinct().checkpoint()
+        )
+        found, before = pairs.count(), found
+    return pairs
+
+
+def sales_by_reporting_line(orders: DataFrame, details: DataFrame, employees: DataFrame) -> DataFrame:
+    """Team size, own and whole team's net sales per employee; no sales count as 0.00."""
+    own = sales_lines(orders, details, ["EmployeeID"]).groupBy("EmployeeID").agg(F.sum("NetSales").alias("_net"))
+    members = teams(employees).join(own, F.col("MemberID") == own.EmployeeID, "left")
+    net = F.coalesce("_net", F.lit(0))
+    return members.groupBy(F.col("ManagerID").alias("EmployeeID")).agg(
+        F.count(F.lit(1)).alias("TeamSize"),
+        F.sum(F.when(F.col("ManagerID") == F.col("MemberID"), net).otherwise(0)).cast(TOTAL).alias("OwnNetSales"),
+        F.sum(net).cast(TOTAL).alias("TeamNetSales"),
+    )
+
+
 def orders_by_employee(orders: DataFrame, details: DataFrame, employees: DataFrame) -> DataFrame:
     """Distinct orders per employee: orders with lines, counted once each."""
     with_lines = orders.select("OrderID", "EmployeeID").join(

@@ -152,6 +152,27 @@ def interleave(order_events: DataFrame, detail_events: DataFrame) -> DataFrame:
     return ranked.select("EventSeq", "SourceTable", *CHANGE_KEY, "OrderID", "ProductID")
 
 
+def up_to_date(table: DataFrame, events: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``table`` after clean ``events``: the last event of a key decides its row.
+
+    Inserts and after-images put their whole row in place of the key's row, a
+    delete removes it. Untouched rows stay as they are.
+    """
+    last = F.max_by(F.struct("Operation", *table.columns), F.struct("StartLSN", "SeqVal", "Operation"))
+    final = events.groupBy(*[F.col(c).alias(f"_{c}") for c in key]).agg(last.alias("_e")).select("_e.*")
+    kept = table.join(final.select(*key), list(key), "left_anti").select(*table.columns)
+    images = final.filter(F.col("Operation") != DELETE).select(*[F.col(f.name).cast(f.dataType) for f in table.schema])
+    return kept.unionByName(images)
+
+
+def orders_up_to_date(
+    headers: DataFrame, lines: DataFrame, header_events: DataFrame, line_events: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Order headers and lines after their clean events; missing numbers of changed lines count as 0."""
+    line_events = line_events.fillna({c: 0 for c in ("UnitPrice", "Quantity", "Discount")})
+    return up_to_date(headers, header_events, ["OrderID"]), up_to_date(lines, line_events, ["OrderID", "ProductID"])
+
+
 def late_changes(feed: DataFrame, source: str, cutoff) -> DataFrame:
     """Changes first extracted after ``cutoff`` at or below that time's checkpoint.
 

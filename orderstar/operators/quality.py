@@ -50,6 +50,19 @@ def fact_totals(fact: DataFrame) -> DataFrame:
     return fact.agg(*[F.sum(c).cast(TOTAL).alias(c) for c in MONEY_COLUMNS])
 
 
+def fact_differences(live: DataFrame, reload: DataFrame) -> DataFrame:
+    """Lines that only one of two facts holds, or whose money columns differ, with both sides' values."""
+    line = ["OrderID", "ProductID"]
+    sides = [
+        fact.select(*line, F.lit(True).alias(f"_{side}"), *[F.col(c).alias(f"{side}{c}") for c in MONEY_COLUMNS])
+        for side, fact in (("Live", live), ("Reload", reload))
+    ]
+    differs = F.col("_Live").isNull() | F.col("_Reload").isNull()
+    for c in MONEY_COLUMNS:
+        differs = differs | ~F.col(f"Live{c}").eqNullSafe(F.col(f"Reload{c}"))
+    return sides[0].join(sides[1], line, "full").filter(differs).drop("_Live", "_Reload")
+
+
 def check_not_empty(fact: DataFrame) -> DataFrame:
     """RowCount and Proceed (true when there is at least one row)."""
     return fact.agg(F.count(F.lit(1)).cast("long").alias("RowCount")).select(

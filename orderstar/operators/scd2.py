@@ -21,7 +21,7 @@ spec states how a stored value becomes canonical.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
@@ -241,3 +241,79 @@ def history_integrity(history: DataFrame, alternate_key: str) -> DataFrame:
         F.count_if(gap).cast("long").alias("Gaps"),
         F.min(F.when(F.col("Version") == 1, F.col("StartDate"))).alias("FirstStart"),
     )
+
+
+def history_from_events(baseline: DataFrame, events: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+    """Every version of every member, from a first state and the clean changes after it.
+
+    A baseline row is version 1 from no position. An insert or update starts
+    a version unless the member's current one holds the same ``tracked``
+    values (null-safely); a delete ends the current version. Whatever an
+    event finds is what the member's previous event left, so one window over
+    each member's events in log order replaces a loop over the log.
+    """
+    first = baseline.select(
+        key, *tracked, F.lit(None).cast("string").alias("FromLSN"), F.lit(None).cast("string").alias("FromSeqVal"),
+        F.lit(0).alias("_op"), F.lit(True).alias("_live"),
+    )
+    later = events.select(
+        key, *tracked, F.col("StartLSN").alias("FromLSN"), F.col("SeqVal").alias("FromSeqVal"),
+        F.col("Operation").cast("int").alias("_op"), (F.col("Operation") != 1).alias("_live"),
+    )
+    in_order = Window.partitionBy(key).orderBy(F.col("FromLSN").asc_nulls_first(), "FromSeqVal", "_op")
+    was_live = F.coalesce(F.lag("_live").over(in_order), F.lit(False))
+    differs = F.lit(False)
+    for c in tracked:
+        differs = differs | ~F.col(c).eqNullSafe(F.lag(c).over(in_order))
+    marks = first.unionByName(later).select(
+        "*", F.when(F.col("_live"), ~was_live | differs).otherwise(was_live).alias("_marks")
+    ).filter("_marks")
+    spans = marks.select(
+        "*", F.count_if("_live").over(in_order).alias("Version"),
+        F.lead("FromLSN").over(in_order).alias("ToLSN"), F.lead("FromSeqVal").over(in_order).alias("ToSeqVal"),
+    )
+    return spans.filter("_live").select(
+        key, "Version", *tracked, "FromLSN", "FromSeqVal", "ToLSN", "ToSeqVal",
+        F.when(F.col("ToLSN").isNull(), 1).otherwise(0).alias("IsCurrent"),
+    )
+
+
+def nightly_column_diffs(
+    snapshots: DataFrame, alternate_key: str, columns: Mapping[str, Sequence[str]], night_col: str = "SnapshotAt"
+) -> DataFrame:
+    """Per night and column, the members whose value differs from the night they were last seen.
+
+    ``columns`` names the compared columns behind each reported name. A
+    member's last appearance equals its current version in every compared
+    column, so no history is needed. Each night gives one row per reported
+    name; on the first night every count is 0.
+    """
+    in_order = Window.partitionBy(alternate_key).orderBy(night_col)
+    once = snapshots.dropDuplicates([alternate_key, night_col])
+    seen = F.lag(F.lit(True)).over(in_order).isNotNull()
+    flags = []
+    for name, compared in columns.items():
+        differs = F.lit(False)
+        for c in compared:
+            differs = differs | ~F.col(c).eqNullSafe(F.lag(c).over(in_order))
+        flags.append((seen & differs).alias(f"_diff_{name}"))
+    counts = once.select(night_col, *flags).groupBy(night_col).agg(
+        *[F.count_if(f"_diff_{name}").alias(name) for name in columns]
+    )
+    return counts.unpivot([night_col], list(columns), "ColumnName", "ChangedRows")
+
+
+def with_version_in_force(rows: DataFrame, history: DataFrame, on: str, alternate_key: str, at: str, values: Mapping[str, str]) -> DataFrame:
+    """Rows with ``values`` (history column to output name) of the version in force at the time ``at``.
+
+    Times before a member's first version take that version; a missing time
+    or an unknown member gives NULLs. Versions of a member never overlap, so
+    no row is repeated.
+    """
+    versions = history.select(
+        F.col(alternate_key).alias("_member"), F.when(F.col("Version") > 1, F.col("StartDate")).alias("_from"),
+        F.col("EndDate").alias("_to"), *[F.col(c).alias(name) for c, name in values.items()],
+    )
+    in_force = (F.col("_from").isNull() | (F.col(at) >= F.col("_from"))) & (F.col("_to").isNull() | (F.col(at) < F.col("_to")))
+    matched = (F.col(on) == F.col("_member")) & F.col(at).isNotNull() & in_force
+    return rows.join(versions, matched, "left").drop("_member", "_from", "_to")

@@ -7,18 +7,24 @@ night is merged at its own timestamp.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstar.functions.dates import ntz_literal
 from orderstar.functions.text import normalize_text
+from orderstar.operators import cdc as C
 from orderstar.operators import histories as HS
 from orderstar.operators import scd2 as H
 from orderstar.operators.dimensions import GEOGRAPHY_COLUMNS
+from orderstar.operators.fact import order_lines
 from orderstar.operators.keys import dense_rank_keys, distinct_keys
 from orderstar.plans.warehouse import load_history, stored
 from orderstar.sources.tables import SourceTables
 
+log = logging.getLogger(__name__)
+
 
 def first_nights(snapshots: DataFrame, n: int = 2) -> list:
     """The ``n`` earliest snapshot timestamps (a handful of scalars)."""
@@ -113,7 +119,7 @@ def dimension_history_integrity_job(spark: SparkSession, base: str) -> DataFrame
 
 
 def customers_with_geography(snapshots: DataFrame) -> DataFrame:
-    """Customer snapshot rows with ``_geo``, the key of their normalized address.
+    """Customer snapshot rows with ``_geo``, the key of their normalized address (``_g<column>``).
 
     Members are the distinct normalized five-part addresses of the
     snapshots themselves, ranked; every row therefore has a member.
@@ -122,8 +128,7 @@ def customers_with_geography(snapshots: DataFrame) -> DataFrame:
     with_addr = snapshots.select(
         "*", *[F.coalesce(normalize_text(c), F.lit("")).alias(n) for c, n in zip(GEOGRAPHY_COLUMNS, names)]
     )
-    keyed = dense_rank_keys(with_addr, names, "_geo", unique=True)
-    return keyed.drop(*names)
+    return dense_rank_keys(with_addr, names, "_geo", unique=True)
 
 
 def _customer_history(snapshots: DataFrame) -> DataFrame:
@@ -131,17 +136,69 @@ def _customer_history(snapshots: DataFrame) -> DataFrame:
     return H.scd2_replay(customers_with_geography(snapshots), spec)
 
 
+def customer_column_diffs(snapshots: DataFrame) -> DataFrame:
+    """Per night after the first and tracked column, the changed customers whose normalized value differs."""
+    first = first_nights(snapshots, 1)
+    address = {f"_g{c}": F.coalesce(normalize_text(c), F.lit("")) for c in GEOGRAPHY_COLUMNS}
+    values = snapshots.select(
+        "SnapshotAt", normalize_text("CustomerID").alias("CustomerID"),
+        *[normalize_text(c).alias(c) for c in HS.CUSTOMER_TEXT], *[v.alias(n) for n, v in address.items()],
+    )
+    compared = {"GeographyKey": list(address)} | {c: [c] for c in HS.CUSTOMER_TEXT}
+    diffs = H.nightly_column_diffs(values, "CustomerID", compared)
+    return diffs.filter(F.col("SnapshotAt") > ntz_literal(first[0])) if first else diffs
+
+
+def scd2_customer_column_diffs_job(spark: SparkSession, base: str) -> DataFrame:
+    return customer_column_diffs(SourceTables(spark, base).customer_snapshots)
+
+
 def scd2_customer_load_job(spark: SparkSession, base: str) -> DataFrame:
+    """Two nights of customers as one written table, after the history of their addresses."""
     snaps = SourceTables(spark, base).customer_snapshots
     nights = first_nights(snaps)
-    history = _customer_history(snaps.filter(F.col("SnapshotAt").isin(*[ntz_literal(n) for n in nights])))
-    return stored(history, "history_customer")
+    snaps = snaps.filter(F.col("SnapshotAt").isin(*[ntz_literal(n) for n in nights]))
+    keyed = stored(customers_with_geography(snaps), "customer_addresses")
+    geography = None
+    for at in nights:
+        members = keyed.filter(F.col("SnapshotAt") == ntz_literal(at)).select(
+            F.col("_geo").alias("GeographyKey"), *[F.col(f"_g{c}").alias(c) for c in GEOGRAPHY_COLUMNS]
+        ).distinct()
+        geography = load_history(geography, members, HS.GEOGRAPHY, at)
+    history = stored(H.scd2_replay(keyed, HS.customer_spec(F.col("_geo"))), "history_customer")
+    for row in customer_column_diffs(snaps).collect():  # six rows
+        log.info("customer history: %s differs for %d changed customers", row["ColumnName"], row["ChangedRows"])
+    return history
 
 
 def scd2_customer_replay_job(spark: SparkSession, base: str) -> DataFrame:
     return _customer_history(SourceTables(spark, base).customer_snapshots)
 
 
+def customer_history_from_changes_job(spark: SparkSession, base: str) -> DataFrame:
+    """Customer history from captured changes, with those that no nightly extract saw."""
+    t = SourceTables(spark, base)
+    tracked = [c for c in t.customers.columns if c != "CustomerID"]
+
+    def normalized(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({c: normalize_text(c) for c in tracked})
+
+    return H.history_from_events(normalized(t.customers), normalized(C.cdc_clean(t.customer_changes)), "CustomerID", tracked)
+
+
+def sales_with_product_version_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every sales line after all captured changes, with the list price in force when it was ordered."""
+    t = SourceTables(spark, base)
+    orders, details = C.orders_up_to_date(
+        t.order_headers, t.order_details, C.cdc_clean(t.order_changes), C.cdc_clean(t.detail_changes)
+    )
+    lines = order_lines(orders, details, ["OrderDate"]).select("OrderID", "ProductID", "OrderDate", "UnitPrice")
+    return H.with_version_in_force(
+        lines, scd2_product_replay_job(spark, base), "ProductID", "ProductAlternateKey", "OrderDate",
+        {"Version": "ProductVersion", "UnitPrice": "ListPrice"},
+    )
+
+
 def assign_surrogate_keys_job(spark: SparkSession, base: str) -> DataFrame:
     """A stable dense key for every customer ever extracted.
 

@@ -101,6 +101,12 @@ def sales_by_employee_report(spark: SparkSession, base: str) -> DataFrame:
     return A.sales_by_employee(t.order_headers, t.order_details, t.employees)
 
 
+def sales_by_reporting_line_report(spark: SparkSession, base: str) -> DataFrame:
+    """Net sales of every employee's whole team, through all levels."""
+    t = _t(spark, base)
+    return A.sales_by_reporting_line(t.order_headers, t.order_details, t.employees)
+
+
 def orders_by_employee_report(spark: SparkSession, base: str) -> DataFrame:
     """Distinct orders per employee."""
     t = _t(spark, base)

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderstar.functions.dates import ntz_literal
+from orderstar.functions.text import normalize_text
+from orderstar.operators import cdc as C
 from orderstar.operators import histories as HS
 from orderstar.operators import scd2 as H
 from orderstar.plans import history as P
@@ -73,3 +75,86 @@ def test_category_scenario(spark):
     assert rows[(5, 1)].StartDate == t2 and rows[(5, 1)].CategoryKey == 5
     again = H.scd2_merge(hist, two, HS.CATEGORY, dt.datetime(2025, 1, 3))
     assert _rows(again) == _rows(hist)
+
+
+def _one_by_one(customers, events, tracked):
+    """The same history, one event after the other."""
+    versions, current, count = [], {}, {}
+
+    def start(row, at):
+        count[row["CustomerID"]] = count.get(row["CustomerID"], 0) + 1
+        current[row["CustomerID"]] = [row["CustomerID"], count[row["CustomerID"]], *[row[c] for c in tracked], *at, None, None, 1]
+        versions.append(current[row["CustomerID"]])
+
+    def end(key, at):
+        current.pop(key)[-3:] = [*at, 0]
+
+    for row in customers:
+        start(row, (None, None))
+    for e in sorted(events, key=lambda e: (e["StartLSN"], e["SeqVal"], e["Operation"])):
+        key, at = e["CustomerID"], (e["StartLSN"], e["SeqVal"])
+        same = key in current and current[key][2:-5] == [e[c] for c in tracked]
+        if key in current and not (same and e["Operation"] != C.DELETE):
+            end(key, at)
+        if e["Operation"] != C.DELETE and not same:
+            start(e, at)
+    return sorted(map(tuple, versions), key=repr)
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_history_from_changes_equals_one_event_at_a_time(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    t = SourceTables(spark, base)
+    tracked = [c for c in t.customers.columns if c != "CustomerID"]
+    plain = {c: normalize_text(c) for c in tracked}
+    expected = _one_by_one(t.customers.withColumns(plain).collect(), C.cdc_clean(t.customer_changes).withColumns(plain).collect(), tracked)
+    got = P.customer_history_from_changes_job(spark, base)
+    assert got.columns == ["CustomerID", "Version", *tracked, "FromLSN", "FromSeqVal", "ToLSN", "ToSeqVal", "IsCurrent"]
+    assert _rows(got) == expected
+
+
+def test_history_from_events_scenario(spark):
+    # Hand-made changes: a repeat, an edit, a delete twice over, a return, and a newcomer.
+    first = spark.createDataFrame([("A", "tea"), ("B", None)], "id string, v string")
+    events = spark.createDataFrame(
+        [("1", "0", 4, "A", "tea"), ("2", "0", 4, "A", "oil"), ("3", "0", 1, "A", "oil"), ("4", "0", 1, "A", "oil"),
+         ("5", "0", 2, "A", "oil"), ("6", "0", 2, "C", None), ("7", "0", 1, "D", "x")],
+        "StartLSN string, SeqVal string, Operation int, id string, v string",
+    )
+    got = H.history_from_events(first, events, "id", ["v"]).select("id", "Version", "v", "FromLSN", "ToLSN", "IsCurrent")
+    assert _rows(got) == _rows(spark.createDataFrame(
+        [("A", 1, "tea", None, "2", 0), ("A", 2, "oil", "2", "3", 0), ("A", 3, "oil", "5", None, 1),
+         ("B", 1, None, None, None, 1), ("C", 1, None, "6", None, 1)],
+        "id string, n long, v string, a string, b string, c int",
+    ))
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_customer_column_diffs_agree_with_the_replayed_history(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    diffs = {(r.SnapshotAt, r.ColumnName): r.ChangedRows for r in P.scd2_customer_column_diffs_job(spark, base).collect()}
+    history, expected = {}, {}
+    for r in P.scd2_customer_replay_job(spark, base).collect():
+        history[r.CustomerAlternateKey, r.Version] = r
+    for (key, version), r in history.items():
+        for c in HS.CUSTOMER_TRACKED if version > 1 else ():
+            expected[r.StartDate, c] = expected.get((r.StartDate, c), 0) + (r[c] != history[key, version - 1][c])
+    nights = [r[0] for r in SourceTables(spark, base).customer_snapshots.select("SnapshotAt").distinct().orderBy("SnapshotAt").collect()]
+    assert diffs == {(n, c): expected.get((n, c), 0) for n in nights[1:] for c in HS.CUSTOMER_TRACKED}
+
+
+def test_version_in_force(spark):
+    day = lambda d: dt.datetime(2025, 1, d)
+    history = spark.createDataFrame(
+        [(1, 1, day(5), day(7), 10), (1, 2, day(7), None, 20)],
+        "id long, Version long, StartDate timestamp_ntz, EndDate timestamp_ntz, price int",
+    )
+    rows = spark.createDataFrame([(1, day(1)), (1, day(6)), (1, day(7)), (1, None), (2, day(6))], "item long, at timestamp_ntz")
+    got = H.with_version_in_force(rows, history, "item", "id", "at", {"price": "price"})
+    assert _rows(got) == sorted([(1, day(1), 10), (1, day(6), 10), (1, day(7), 20), (1, None, None), (2, day(6), None)], key=repr)
+
+
+def test_every_sales_line_has_one_product_version(spark, odd):
+    got = P.sales_with_product_version_job(spark, odd)
+    assert got.columns == ["OrderID", "ProductID", "OrderDate", "UnitPrice", "ProductVersion", "ListPrice"]
+    assert got.count() == got.select("OrderID", "ProductID").distinct().count() > 0

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from orderstar.operators.analytics import teams
 from orderstar.plans import reports as R
 from tests.oracle import assert_same, reference_sql
 
@@ -12,7 +13,7 @@ REPORTS = [
     "average_order_value", "sales_over_time", "gross_vs_net_by_month",
     "discount_trend_by_month", "sales_by_quarter", "sales_by_category",
     "top_products", "top_customers", "sales_by_country", "sales_by_employee",
-    "orders_by_employee", "freight_by_employee",
+    "orders_by_employee", "freight_by_employee", "sales_by_reporting_line",
 ]
 
 
@@ -22,3 +23,12 @@ def test_report_matches_reference(spark, request, name, folder):
     base = request.getfixturevalue(folder)
     df = getattr(R, f"{name}_report")(spark, base)
     assert_same(df, base, reference_sql(name))
+
+
+def test_teams_with_a_circle_and_an_unknown_manager(spark):
+    # Made-up staff: 1 leads 2, who leads 3; 4 and 5 report to each other and 6 to 5; 7 names nobody known.
+    staff = spark.createDataFrame([(1, None), (2, 1), (3, 2), (4, 5), (5, 4), (6, 5), (7, 99)], "EmployeeID long, ReportsTo long")
+    got = {}
+    for r in teams(staff).collect():
+        got.setdefault(r.ManagerID, []).append(r.MemberID)
+    assert {k: sorted(v) for k, v in got.items()} == {1: [1, 2, 3], 2: [2, 3], 3: [3], 4: [4, 5, 6], 5: [4, 5, 6], 6: [6], 7: [7]}
