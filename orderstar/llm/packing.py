@@ -29,7 +29,7 @@ from orderstar.llm.textarrays import batch_of, slices, texts_of
 WINDOW = 2048
 END_OF_DOCUMENT = 1
 # A full stop or comma between a letter and white space is always a token of its own.
-_LOOSE = re.compile(r"(?<=[^\W\d_])([.,])(?=\s|$)")
+_LOOSE = re.compile(r"[.,](?<=[^\W\d_].)(?=\s|$)")
 # White space to Python, but not to the tokenizer.
 _CONTROLS = re.compile(r"[\x1c-\x1f]")
 
@@ -51,27 +51,27 @@ class WordTokens:
         self._known: dict[str, bytes] = {}
         self._kept = kept
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, new: list[str]) -> None:
         plain = [w for w in new if w.isalpha()]
-        ids = self._ids(" ".join(plain))
-        ends = np.flatnonzero(self._ends[ids]) + 1
+        ids = self._ids([" ".join(plain)])[0]
+        ends = (4 * np.flatnonzero(self._ends[ids]) + 4).tolist()
         if len(ends) == len(plain):  # one word end each
-            raw = ids.tobytes()
-            self._known.update(zip(plain, (raw[4 * a : 4 * b] for a, b in zip([0, *ends.tolist()], ends.tolist()))))
-        self._known.update((w, self._ids(w).tobytes()) for w in new if w not in self._known)
+            self._known.update(zip(plain, map(ids.tobytes().__getitem__, map(slice, [0, *ends], ends))))
+            new = [w for w in new if not w.isalpha()]
+        self._known.update(zip(new, (i.tobytes() for i in self._ids(new))))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed little-endian 32-bit ids of every text."""
-        split = [None if _CONTROLS.search(t) else _LOOSE.sub(r" \1", t).split() for t in texts]
+        split = [None if _CONTROLS.search(t) else _LOOSE.sub(r" \g<0>", t).split() for t in texts]
         if len(self._known) > self._kept:
             self._known.clear()
-        new = set().union(*(s for s in split if s)) - self._known.keys()
+        new = set().union(*(s for s in split if s)).difference(self._known)
         if new:
             self._learn(list(new))
-        return [self._ids(t).tobytes() if s is None else b"".join(map(self._known.__getitem__, s)) for t, s in zip(texts, split)]
+        return [self._ids([t])[0].tobytes() if s is None else b"".join(map(self._known.__getitem__, s)) for t, s in zip(texts, split)]
 
 
 @lru_cache(maxsize=1)
