@@ -97,22 +97,24 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col
           rows_per_class: int = 10_000, trees: int = 20) -> Trees | None:
     """Fit on at most about ``rows_per_class`` labelled documents of each class (0 and 1).
 
+    Documents of a thinned class weigh more, so that scores are probabilities
+    among all labelled documents, however many of them are used.
     Without both classes there is nothing to learn: the result is None.
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text_col):
-            yield batch_of([("label", batch.column("label")), ("x", pa.array(list(statistics(texts_of(batch, text_col))), pa.list_(pa.float64())))])
+            yield batch_of([("label", batch.column("label")), ("stands_for", batch.column("stands_for")), ("x", pa.array(list(statistics(texts_of(batch, text_col))), pa.list_(pa.float64())))])
 
     known = labels.select(id_col, F.col(label_col).cast("double").alias("label"))
     # The sample is bounded by rows_per_class, so every executor can hold it.
     sample = F.broadcast(sample_per_class(known, "label", id_col, rows_per_class))
-    rows = docs.select(id_col, text_col).join(sample, id_col).select("label", text_col)
-    measured = written(rows.mapInArrow(measure, "label double, x array<double>"), "quality-sample")
+    rows = docs.select(id_col, text_col).join(sample, id_col).select("label", "stands_for", text_col)
+    measured = written(rows.mapInArrow(measure, "label double, stands_for double, x array<double>"), "quality-sample")
     if measured.select("label").distinct().count() < 2:
         return None
-    boosting = GBTClassifier(featuresCol="features", labelCol="label", maxIter=trees, maxDepth=_DEPTH, maxBins=64, stepSize=0.3, seed=7)
-    return _flat(boosting.fit(measured.select("label", array_to_vector("x").alias("features")).coalesce(4)))
+    boosting = GBTClassifier(featuresCol="features", labelCol="label", weightCol="stands_for", maxIter=trees, maxDepth=_DEPTH, maxBins=64, stepSize=0.3, seed=7)
+    return _flat(boosting.fit(measured.select("label", "stands_for", array_to_vector("x").alias("features")).coalesce(4)))
 
 
 def score(docs: DataFrame, trees: Trees | None, text_col: str = "text", score_col: str = "score", keep_text: bool = False) -> DataFrame:

@@ -48,16 +48,18 @@ def from_texts(docs: DataFrame, text_col: str, made: str, compute: Callable[[lis
 def sample_per_class(df: DataFrame, label: str, key: str, rows: int) -> DataFrame:
     """About ``rows`` rows of every value of ``label`` (all, if fewer), chosen by a hash of ``key``.
 
+    Adds stands_for, the number of rows of its class that each row stands
+    for: weighted by it, the classes have their shares of the whole table.
     The choice depends on the keys alone: the same rows give the same sample
     on every run. There are as many labels as classes, so their counts fit
     the driver.
     """
     counts = {r[0]: r[1] for r in df.filter(F.col(label).isNotNull()).groupBy(label).count().collect()}
     if not counts:
-        return df.limit(0)
+        return df.limit(0).withColumn("stands_for", F.lit(1.0))
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, rows / n))])
     draw = F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1_000_003)) / 1_000_003.0
-    return df.filter(F.col(label).isNotNull() & (draw < share[F.col(label)]))
+    return df.filter(F.col(label).isNotNull() & (draw < share[F.col(label)])).withColumn("stands_for", 1 / share[F.col(label)])
 
 
 def remainder(key: str, modulus: int) -> Column:

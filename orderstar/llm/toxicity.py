@@ -136,8 +136,9 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col:
     known = labels.filter(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).cast("int").alias("label"))
     # The sample is bounded by rows_per_class, so every executor can hold it.
     sample = sample_per_class(known, "label", id_col, rows_per_class)
-    rows = docs.select(id_col, text_col).join(F.broadcast(sample), id_col).select("label", text_col)
-    sizes = {r[0]: r[1] for r in rows.groupBy("label").count().collect()}
+    rows = docs.select(id_col, text_col).join(F.broadcast(sample), id_col).select("label", "stands_for", text_col)
+    classes = rows.groupBy("label").agg(F.count("*").alias("n"), F.max("stands_for").alias("stands_for")).collect()
+    sizes = {r["label"]: r["n"] for r in classes}
     if len(sizes) < 2:
         return Lexicon({})
     counted = rows.mapInArrow(beginnings, "term string, toxic long, clean long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
@@ -145,11 +146,14 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col:
     found = likely.orderBy(F.desc("toxic"), "term").limit(max_terms).collect()
     learned = {r["term"]: _weight(r["toxic"], r["clean"], sizes[1], sizes[0], 100 * len(found)) for r in found}
     lexicon = Lexicon({t: w for t, w in learned.items() if w})
-    return Lexicon(lexicon.weights, lexicon.exceptions, _cut(rows, lexicon, text_col))
+    return Lexicon(lexicon.weights, lexicon.exceptions, _cut(rows, lexicon, text_col, {r["label"]: r["stands_for"] for r in classes}))
 
 
-def _cut(rows: DataFrame, lexicon: Lexicon, text_col: str) -> float:
-    """The weight that separates the sampled classes with the fewest errors."""
+def _cut(rows: DataFrame, lexicon: Lexicon, text_col: str, stands_for: dict[int, float]) -> float:
+    """The weight that separates the classes with the fewest errors.
+
+    An error counts for as many documents as the sampled one stands for.
+    """
 
     def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text_col):
@@ -157,7 +161,7 @@ def _cut(rows: DataFrame, lexicon: Lexicon, text_col: str) -> float:
 
     # Bounded by the sample: grouped to hundredths, so only a few thousand rows.
     grouped = rows.mapInArrow(weighed, "label int, weight double").groupBy(F.round("weight", 2).alias("weight")).agg(F.sum("label").alias("toxic"), F.count("*").alias("n"))
-    found = sorted((r["weight"], r["toxic"], r["n"] - r["toxic"]) for r in grouped.collect())
+    found = sorted((r["weight"], r["toxic"] * stands_for[1], (r["n"] - r["toxic"]) * stands_for[0]) for r in grouped.collect())
     errors = best = sum(clean for _, _, clean in found)  # everything toxic
     cut = found[0][0] / 2
     for (weight, toxic, clean), after in zip(found, found[1:]):

@@ -177,6 +177,24 @@ def test_quality_tells_junk_from_prose(spark, docs, empty):
     assert {r.score for r in quality.score(docs, None).collect()} == {0.5}
 
 
+def test_a_smaller_sample_leaves_quality_scores_the_same(spark):
+    # Nine of ten labels are good, whatever the text.
+    table = spark.createDataFrame([(i, prose(i // 10 % 2, 30), int(i % 10 > 0)) for i in range(2000)], "doc_id long, text string, quality int")
+    for rows in (10_000, 200):
+        trees = quality.train(table.select("doc_id", "text"), table.select("doc_id", "quality"), rows_per_class=rows)
+        assert all(0.85 < r.score < 0.95 for r in quality.score(table.select("doc_id", "text"), trees).collect())
+
+
+def test_a_smaller_sample_leaves_the_toxicity_cut_the_same(spark):
+    # Said once, the made-up insult is in 40 toxic and 100 clean documents; said twice, in toxic ones alone.
+    said = [(i, prose(i, 20) + " grobz" * (1 if i < 40 or 100 <= i < 200 else 2 if i < 100 else 0), int(i < 100)) for i in range(2000)]
+    table = spark.createDataFrame(said, "doc_id long, text string, toxic int")
+    for rows in (10_000, 200):
+        lexicon = toxicity.train(table.select("doc_id", "text"), table.select("doc_id", "toxic"), rows_per_class=rows)
+        found = {r.doc_id: r.score for r in toxicity.score(table.select("doc_id", "text"), lexicon).collect()}
+        assert 0 < found[0] < 0.5 <= found[50]
+
+
 def test_bpe_round_trip_and_cutting(docs, rows, empty):
     ranks = tokenizer("byte_bpe_multi_50k.tiktoken")
     encoded = bpe.encode(docs, ranks)
