@@ -3,8 +3,10 @@
 Before matching, texts are folded: lower case, accents off, look-alike
 letters of other scripts and digits in letters' places turned into plain
 letters, everything else into blanks. Terms match at the start of a word, so
-one term covers the inflections of its stem. Terms and weights are learned
-from labelled documents; words inside an exception phrase do not count.
+one term covers the inflections of its stem; a term that ends in a blank
+matches the whole word only, as a short one begins many others. Terms and
+weights are learned from labelled documents; words inside an exception phrase
+do not count.
 """
 
 from __future__ import annotations
@@ -89,7 +91,7 @@ def weigh(texts: list[str], lexicon: Lexicon) -> np.ndarray:
     if len(codes) and (lexicon.weights or lexicon.exceptions):
         hits: dict[int, float] = {}
         spared = []
-        for end, (size, weight) in _automaton(tuple(lexicon.weights.items()), lexicon.exceptions).iter(_string(codes)):
+        for end, (size, weight) in _automaton(tuple(lexicon.weights.items()), lexicon.exceptions).iter(_string(codes) + " "):
             start = end - size + 1
             if weight < 0:
                 spared.append((start, end))
@@ -118,7 +120,7 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col:
           rows_per_class: int = 10_000, max_terms: int = 20_000) -> Lexicon:
     """Learn weights and the cut from at most about ``rows_per_class`` labelled documents of each class.
 
-    Terms are beginnings of words; Spark counts in how many toxic and clean
+    Terms are beginnings of words, and whole words too short for one; Spark counts in how many toxic and clean
     documents each occurs. Only terms in over twice the expected share of
     toxic documents reach the driver, the ``max_terms`` most frequent at most.
     Without labels of both classes the lexicon is empty, and every text scores 0.
@@ -129,7 +131,8 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col:
         for batch in slices(batches, text_col):
             for text, label in zip(texts_of(batch, text_col), batch.column("label").to_pylist()):
                 own = set(_string(fold([text])[0]).split())
-                seen[label].update({w[:n] for w in own for n in TERM_LENGTHS if len(w) >= n})
+                short = {w + " " for w in own if len(w) < TERM_LENGTHS[0]}
+                seen[label].update(short | {w[:n] for w in own for n in TERM_LENGTHS if len(w) >= n})
         terms = list(seen[0].keys() | seen[1].keys())
         yield batch_of([("term", pa.array(terms, pa.string())), ("toxic", np.array([seen[1][t] for t in terms], np.int64)), ("clean", np.array([seen[0][t] for t in terms], np.int64))])
 

@@ -165,6 +165,16 @@ def test_toxicity_learns_unknown_stems(spark, docs, empty):
     assert all(0 <= r.score <= 1 for r in toxicity.score(docs, bare).collect())
 
 
+def test_toxicity_learns_short_words_whole(spark):
+    # "gob" is the made-up insult; "gobelin" is harmless.
+    said = [(i, prose(i, 40) + (" gob", " gobelin", "", "")[i % 4]) for i in range(200)]
+    table = spark.createDataFrame(said, "doc_id long, text string")
+    lexicon = toxicity.train(table, table.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic")).filter("doc_id < 120"))
+    found = {r.doc_id: r.score for r in toxicity.score(table, lexicon).collect()}
+    assert all(found[i] >= 0.5 if i % 4 == 0 else found[i] == 0 for i in range(200))
+    assert toxicity.weigh(["gob"], lexicon) > 0
+
+
 def test_quality_tells_junk_from_prose(spark, docs, empty):
     texts = [(i, prose(i, 60 + i) if i % 3 else "### $$$ " * (20 + i)) for i in range(150)]
     table = spark.createDataFrame(texts, "doc_id long, text string")
