@@ -37,9 +37,15 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each class of similar ones."""
-    found = jaccard.similar_documents(docs)
-    return docs.join(found.filter(F.col("doc_id") == F.col("class_id")), "doc_id", "left_semi").select(*docs.columns)
+    """The document with the smallest id of each class of similar ones.
+
+    A hash of the text tells documents apart that share an id or have none;
+    those without an id come last. Rows that share both count as one document.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    found = jaccard.similar_documents(docs.select(key.alias("_key"), "text"), id_col="_key")
+    first = found.filter(F.col("_key") == F.col("class_id")).select("_key")
+    return docs.withColumn("_key", key).join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def unrepeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

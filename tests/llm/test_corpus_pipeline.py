@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import corpus_pipeline
 from orderstar.llm.storage import written
+from tests.llm.test_text_operators import prose
 
 
 def test_each_stage_keeps_the_columns_and_takes_effect(spark, small):
@@ -16,3 +17,11 @@ def test_each_stage_keeps_the_columns_and_takes_effect(spark, small):
             assert docs.columns == columns
     assert counts[0] < 200 and counts[1] == counts[0] and counts[2] <= counts[1] and counts[3] == counts[2]
     assert docs.select("doc_id").distinct().count() == counts[3]
+
+
+def test_one_of_similar_with_missing_and_repeated_ids(spark):
+    text = prose(1, 150)
+    rows = [(1, text), (1, text), (1, text + " End."), (2, text), (None, text + " More."), (None, prose(2, 150)), (3, prose(3, 150)), (3, prose(4, 150)), (4, None)]
+    found = [tuple(r) for r in corpus_pipeline.one_of_similar(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()]
+    assert [i for i, _ in found].count(1) == 1
+    assert {r for r in found if r[0] != 1} == {*rows[5:]} and len(found) == 5
