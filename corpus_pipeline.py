@@ -16,8 +16,6 @@ from orderstar.llm import jaccard, lines, packing, passages, quality
 from orderstar.llm.storage import remainder, written
 from orderstar.sources.tables import SourceTables
 
-QUALITY = 0.5
-
 
 def _document_columns(changed: DataFrame, docs: DataFrame) -> DataFrame:
     """The columns of ``docs``, with the length that the text has now."""
@@ -25,10 +23,13 @@ def _document_columns(changed: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier does not reject."""
+    """Documents that the quality classifier does not reject; all, if there is nothing to learn from."""
     labels = SourceTables(spark, sf_dir).labels.filter(remainder("doc_id", 4) != 2)
-    scored = quality.score(docs, quality.train(docs, labels), score_col="_quality", keep_text=True)
-    return scored.filter(F.col("_quality") >= QUALITY).select(*docs.columns)
+    trees = quality.train(docs, labels)
+    if trees is None:
+        return docs
+    scored = quality.score(docs, trees, score_col="_quality", keep_text=True)
+    return scored.filter(F.col("_quality") >= quality.GOOD).select(*docs.columns)
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ STATISTICS = (
     "log_chars", "word_length", "letters", "digits", "upper", "spaces", "symbols", "marks",
     "distinct_words", "top_word", "repeated_next", "line_length", "short_words", "symbol_words",
 )
+GOOD = 0.7  # the score from which a text counts as good
 _DEPTH = 4
 
 

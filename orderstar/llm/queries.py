@@ -58,7 +58,7 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
     held_out = remainder("doc_id", 4) == 2
     trees = quality.train(tables.documents, tables.labels.filter(~held_out))
     scored = quality.score(tables.documents.select("doc_id", held_out.alias("held_out"), "text"), trees)
-    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+    return scored.withColumn("predicted", (F.col("score") >= quality.GOOD).cast("int"))
 
 
 def token_round_trip(spark: SparkSession, base: str) -> DataFrame:

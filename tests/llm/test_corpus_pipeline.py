@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from orderstar.llm.storage import written
 from tests.llm.test_text_operators import prose
@@ -25,3 +27,12 @@ def test_one_of_similar_with_missing_and_repeated_ids(spark):
     found = [tuple(r) for r in corpus_pipeline.one_of_similar(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()]
     assert [i for i, _ in found].count(1) == 1
     assert {r for r in found if r[0] != 1} == {*rows[5:]} and len(found) == 5
+
+
+def test_documents_below_the_quality_limit_go(spark, small, monkeypatch):
+    docs = spark.createDataFrame([(1, "a"), (2, "b")], "doc_id long, text string")
+    monkeypatch.setattr(corpus_pipeline.quality, "train", lambda *_: "trees")
+    monkeypatch.setattr(corpus_pipeline.quality, "score", lambda docs, *_, **__: docs.withColumn("_quality", F.col("doc_id") * 0.1 + 0.55))
+    assert [r.doc_id for r in corpus_pipeline.good_quality(spark, docs, small).collect()] == [2]
+    monkeypatch.setattr(corpus_pipeline.quality, "train", lambda *_: None)
+    assert corpus_pipeline.good_quality(spark, docs, small).count() == 2
