@@ -19,7 +19,23 @@ from orderstar.llm.textarrays import RunHashes, batch_of, code_points, slices, t
 
 SPAN_WORDS = 20
 LONG = 12
-_MARKS = np.frombuffer(".!?".encode("utf-32-le"), np.uint32)
+_MARKS = np.frombuffer(".!?…。！？।॥؟۔።".encode("utf-32-le"), np.uint32)
+
+
+def _chosen(word: np.ndarray, opens: np.ndarray) -> np.ndarray:
+    """Flags of the words with the smallest hash of any LONG words in a row within a sentence.
+
+    A word that repeats the one before it is never chosen.
+    """
+    out = np.zeros(len(word), bool)
+    if len(word) >= LONG:
+        again = np.append(False, word[1:] == word[:-1])
+        sentence = np.cumsum(opens)
+        at = np.flatnonzero(sentence[LONG - 1 :] == sentence[: 1 - LONG])
+        windows = np.lib.stride_tricks.sliding_window_view(np.where(again, np.uint64(2**64 - 1), word), LONG)
+        out[at + windows[at].argmin(1)] = True
+        out &= ~again
+    return out
 
 
 def sentence_spans(texts: list[str], span_words: int = SPAN_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -27,9 +43,9 @@ def sentence_spans(texts: list[str], span_words: int = SPAN_WORDS) -> tuple[np.n
 
     A sentence begins after an end mark or line break, and at any capital
     letter: a passage pasted into the middle of another sentence still begins
-    one. Sentences longer than LONG words are also cut before words that a
-    hash chooses, the same ones wherever the passage stands, and before every
-    24th word, as one word repeated may never be chosen. For each sentence
+    one. Sentences of LONG words or more are also cut before the word with the
+    smallest hash of any LONG in a row, the same ones wherever the passage
+    stands, and one word repeated is cut at every 24th. For each sentence
     there is the shortest run that starts with it and the shortest that ends
     with it. Hashes leave out white space. Positions count code points within
     the text.
@@ -42,9 +58,10 @@ def sentence_spans(texts: list[str], span_words: int = SPAN_WORDS) -> tuple[np.n
     lines = np.append(0, np.cumsum(codes == 10))
     opens = np.append(True, ends[:-1] | (row[1:] != row[:-1]) | (lines[start[1:]] > lines[start[:-1]])) | table("isupper")[codes[start]]
     word = RunHashes(codes)(start, end)
+    opens |= _chosen(word, opens)
     here = np.arange(len(start))
     since = here - np.maximum.accumulate(np.where(opens, here, 0))
-    first = np.flatnonzero(opens | (since >= LONG) & ((word % np.uint64(6) == 0) | (since % (2 * LONG) == 0)))  # first word of each sentence
+    first = np.flatnonzero(opens | (since % (2 * LONG) == 0) & (since > 0))  # first word of each sentence
     after = np.append(first[1:], len(start))  # first word of the next one
     forward = np.searchsorted(after, first + span_words)
     backward = np.searchsorted(first, after - span_words, "right") - 1

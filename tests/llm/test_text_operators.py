@@ -259,6 +259,15 @@ def test_line_runs_are_merged_by_level(spark):
     assert index.repeated(5).count() == 1 and index.repeated(1).count() == 6
 
 
+def test_passages_without_capitals_or_marks_share_a_span_anywhere():
+    pick = random.Random(1)
+    said = lambda n: " ".join(pick.choices(WORDS, k=n))
+    for _ in range(400):
+        passage = said(51)
+        row, *_, value = passages.sentence_spans([f"{said(pick.randrange(20, 80))} {passage} {said(40)}" for _ in range(2)])
+        assert set(value[row == 0]) & set(value[row == 1])
+
+
 def test_repeated_passages_stay_once(spark, docs, empty):
     passage = prose(77, 56)
     texts = {1: prose(1, 80), 2: prose(2, 20)[:-1] + " " + passage + " " + prose(3, 24), 5: prose(4, 43) + " " + passage + " and " + prose(5, 30), 6: prose(1, 80)}
