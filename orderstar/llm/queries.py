@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstar.llm import bpe, fingerprints, jaccard, language, lines, packing, passages, quality, search, toxicity
+from orderstar.llm import alignment, bpe, fingerprints, infill, jaccard, language, lines, packing, passages, phrases, quality, search, toxicity
 from orderstar.llm.storage import remainder
 from orderstar.sources.tables import SourceTables
 
@@ -83,3 +83,31 @@ def without_repeated_lines(spark: SparkSession, base: str) -> DataFrame:
 def without_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """Every document without the passages that an earlier document holds already."""
     return passages.drop_repeated_passages(SourceTables(spark, base).documents.select("doc_id", "text"))
+
+
+def infill_examples(spark: SparkSession, base: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with digests of it and of the text rebuilt from it."""
+    made = infill.rearrange(SourceTables(spark, base).documents)
+    digest = [F.sha2(text.cast("binary"), 256) for text in (F.col("output"), infill.restore(F.col("output"), F.col("form")))]
+    return made.select(
+        "doc_id", "n", "form", F.col("prefix_units").alias("prefix_chars"), F.col("middle_units").alias("middle_chars"),
+        digest[0].alias("output_sha256"), digest[1].alias("restored_sha256"),
+    )
+
+
+def tokenizer_links(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common its links are in the corpus."""
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    found = alignment.align(SourceTables(spark, base).documents, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"), groups=digest)
+    return alignment.support(*found).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def benchmark_overlaps(spark: SparkSession, base: str) -> DataFrame:
+    """The words of every document that repeat ten words in a row of a benchmark item, and the items found."""
+    tables = SourceTables(spark, base)
+    found = phrases.overlaps(tables.documents, tables.benchmark)
+    names = F.array_join(F.sort_array(F.col("items").cast("array<string>")), ",")
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(names.cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )

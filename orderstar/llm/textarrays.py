@@ -84,10 +84,9 @@ class RunHashes:
         return mix((self._sums[ends] - self._sums[starts]) * self._back[starts] + (ends - starts).astype(np.uint64))
 
 
-def words(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and text number of every run of characters other than white space."""
-    solid = ~table("isspace")[codes]
-    edges = bounds[bounds < len(codes)]
+def runs(solid: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and text number of every run of characters marked in ``solid``; no run crosses ``bounds``."""
+    edges = bounds[bounds < len(solid)]
     first = solid.copy()
     first[1:] &= ~solid[:-1]
     first[edges] = solid[edges]
@@ -99,6 +98,11 @@ def words(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, np.flatnonzero(last) + 1, np.searchsorted(bounds, starts, "right") - 1
 
 
+def words(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and text number of every run of characters other than white space."""
+    return runs(~table("isspace")[codes], bounds)
+
+
 def totals(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sums of ``values`` between successive ``bounds`` (0 where nothing lies between)."""
     sums = np.zeros(len(values) + 1, np.float64)
