@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BooleanType, DataType, DateType, DecimalType, StringType, TimestampNTZType, TimestampType
 
 # The Unicode White_Space characters: tab, line feed, vertical tab, form
 # feed, carriage return, space, next line, no-break space, ogham space mark,
@@ -56,6 +56,23 @@ def clean_key(c: Column | str) -> Column:
     )
 
 
+def comparable(c: Column, kind: DataType) -> Column:
+    """A value as text that is equal exactly when the value means the same.
+
+    Edge spaces of text, the time of day of dates and decimals beyond cents
+    do not count, and an unknown flag is false.
+    """
+    if isinstance(kind, StringType):
+        return trim_spaces(c)
+    if isinstance(kind, (DateType, TimestampType, TimestampNTZType)):
+        return F.to_date(c).cast("string")
+    if isinstance(kind, DecimalType):
+        return c.cast("decimal(12,2)").cast("string")
+    if isinstance(kind, BooleanType):
+        return F.coalesce(c, F.lit(False)).cast("int").cast("string")
+    return c.cast("string")
+
+
 @pandas_udf(StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode NFC composition, in Arrow batches. Spark has no built-in."""

@@ -83,9 +83,13 @@ def build_fact_sales(
     stage_customer: DataFrame,
     stage_employee: DataFrame,
     stage_geography: DataFrame,
+    numbered: bool = True,
 ) -> DataFrame:
     """The 16-column staging fact: one row per line whose order exists.
 
+    Numbering the lines takes a shuffle and a checkpoint of its own, so a
+    reader that needs no SalesKey leaves it out with ``numbered=False``.
+
     Keys come from the staged dimensions (product, cleaned customer id,
     employee), the calendar (dates off the calendar give NULL) and the
     ship-to geography. SalesKey numbers lines by (OrderID, ProductID).
@@ -110,10 +114,11 @@ def build_fact_sales(
     prod = stage_product.select(F.col("ProductID").alias("_pid"), "ProductKey")
     priced = with_line_financials(details).join(prod, F.col("ProductID") == prod._pid, "left")
     lines = with_freight_share(priced.join(hdr, "OrderID"))
-    per_order = details.select("OrderID").join(orders.select("OrderID"), "OrderID", "left_semi")
-    numbered = number_lines(lines, per_order.groupBy("OrderID").agg(F.count(F.lit(1)).alias("_lines")))
-    return numbered.select(
-        F.col("SalesKey").cast("long"),
+    if numbered:
+        per_order = details.select("OrderID").join(orders.select("OrderID"), "OrderID", "left_semi")
+        lines = number_lines(lines, per_order.groupBy("OrderID").agg(F.count(F.lit(1)).alias("_lines")))
+    return lines.select(
+        *([F.col("SalesKey").cast("long")] if numbered else []),
         F.col("OrderID").cast("long"),
         F.col("ProductKey").cast("long"),
         F.col("CustomerKey").cast("long"),

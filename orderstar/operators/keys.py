@@ -117,14 +117,6 @@ def weighted_starts(
     )
 
 
-def number_rows(
-    df: DataFrame, order_cols: Sequence[str], key_name: str,
-    start: int | Column = 1, partitions: int | None = None,
-) -> DataFrame:
-    """Add ``key_name`` numbering rows by ``order_cols``, which identify each row."""
-    return dense_rank_keys(df, order_cols, key_name, start, unique=True, partitions=partitions)
-
-
 def max_key(df: DataFrame, key_name: str) -> int:
     """The greatest key in ``df`` (0 when empty): one scalar to the driver."""
     value = df.agg(F.max(key_name)).first()[0]

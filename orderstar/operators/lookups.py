@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orderstar.functions.dates import date_key, outside_calendar
 from orderstar.functions.text import clean_key, normalize_text, trim_spaces
 from orderstar.operators.dimensions import GEOGRAPHY_COLUMNS, SHIP_TO_COLUMNS
+from orderstar.sources.tables import scan_current
 
 # Ship-to columns in the order of GEOGRAPHY_COLUMNS.
 _SHIP = dict(zip(GEOGRAPHY_COLUMNS, SHIP_TO_COLUMNS))
@@ -128,27 +129,37 @@ def normalized_address(df: DataFrame, cols=GEOGRAPHY_COLUMNS) -> list:
     return [F.coalesce(normalize_text(c), F.lit("")) for c in cols]
 
 
+ADDRESS_COLUMNS = [f"_n{c}" for c in GEOGRAPHY_COLUMNS]
+
+
+def address_keys(geo: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """One key for every normalized address: the one in ``known``, or the lowest among the members ``geo``.
+
+    An address keeps its key for good once it is known, whichever of its
+    spellings are members later. On later nights ``geo`` needs to hold only
+    the members that are new.
+    """
+    named = geo.select("GeographyKey", *[e.alias(n) for e, n in zip(normalized_address(geo), ADDRESS_COLUMNS)])
+    keys = named.groupBy(*ADDRESS_COLUMNS).agg(F.min("GeographyKey").alias("GeographyKey"))
+    if known is None:
+        return keys
+    return known.unionByName(keys.join(known, ADDRESS_COLUMNS, "left_anti"))
+
+
+def with_address_key(customers: DataFrame, keys: DataFrame) -> DataFrame:
+    """Customers with GeographyKey, the key of their normalized address (0 if it has none)."""
+    named = customers.select("*", *[e.alias(n) for e, n in zip(normalized_address(customers), ADDRESS_COLUMNS)])
+    return named.join(keys, ADDRESS_COLUMNS, "left").select(*customers.columns, F.coalesce("GeographyKey", F.lit(0).cast("long")).alias("GeographyKey"))
+
+
 def lookup_customer_geography(customers: DataFrame, geo: DataFrame, id_col: str = "CustomerID") -> DataFrame:
     """(CustomerID normalized, GeographyKey) with 0 for an unknown address.
 
     Both sides are normalized (NFC, edge white space removed, '' to NULL,
-    then NULL read as ''), so NULL city matches NULL city. Case matters. The
-    lowest member key per normalized address makes each customer resolve to
-    one key.
+    then NULL read as ''), so NULL city matches NULL city. Case matters.
     """
-    names = [f"_n{c}" for c in GEOGRAPHY_COLUMNS]
-    members = (
-        geo.select("GeographyKey", *[e.alias(n) for e, n in zip(normalized_address(geo), names)])
-        .groupBy(*names)
-        .agg(F.min("GeographyKey").alias("GeographyKey"))
-    )
-    cust = customers.select(
-        normalize_text(id_col).alias("CustomerID"),
-        *[e.alias(n) for e, n in zip(normalized_address(customers), names)],
-    )
-    return cust.join(members, names, "left").select(
-        "CustomerID", F.coalesce("GeographyKey", F.lit(0).cast("long")).alias("GeographyKey")
-    )
+    found = with_address_key(customers, address_keys(geo))
+    return found.select(normalize_text(id_col).alias("CustomerID"), "GeographyKey")
 
 
 def order_date_keys(orders: DataFrame) -> DataFrame:
@@ -173,7 +184,7 @@ def off_calendar_dates(events: DataFrame, cols=("OrderDate", "RequiredDate", "Sh
 def current_keys(history: DataFrame, alternate: str, key: str) -> DataFrame:
     """Key of each business key's current version, the latest StartDate winning."""
     return (
-        history.filter(F.col("IsCurrent") == 1)
+        scan_current(history)
         .groupBy(alternate)
         .agg(F.max_by(key, "StartDate").alias(key))
     )
@@ -187,7 +198,7 @@ def lookup_geography_null_safe(events: DataFrame, geo_history: DataFrame) -> Dat
     Returns the events with a GeographyKey column added.
     """
     members = (
-        geo_history.filter(F.col("IsCurrent") == 1)
+        scan_current(geo_history)
         .groupBy(*GEOGRAPHY_COLUMNS)
         .agg(F.max_by("GeographyKey", F.struct("StartDate", "GeographyKey")).alias("GeographyKey"))
     )

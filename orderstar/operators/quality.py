@@ -21,6 +21,23 @@ class CheckFailed(RuntimeError):
     """A data-quality check failed; nothing may be published."""
 
 
+def fact_metrics() -> list[Column]:
+    """What every load must know of a fact: RowCount, four sums, ErrorRows and MissedGeography.
+
+    They are plain aggregates, so Spark can take them while it writes the fact
+    (``DataFrame.observe``) instead of reading it again.
+    """
+    return [
+        F.count(F.lit(1)).alias("RowCount"), *[F.sum(c).cast(TOTAL).alias(c) for c in MONEY_COLUMNS],
+        F.count_if(_wrong_net()).alias("ErrorRows"), F.count_if(F.col("GeographyKey").isNull()).alias("MissedGeography"),
+    ]
+
+
+def _wrong_net() -> Column:
+    """Whether the net amount is not gross minus discount (never for NULLs)."""
+    return F.coalesce(F.round("NetSales", 2) != F.round(F.col("GrossSales") - F.col("DiscountAmount"), 2), F.lit(False))
+
+
 def fact_profile(fact: DataFrame, product_col: str = "ProductKey") -> DataFrame:
     """Row count and exact distinct orders and products."""
     return fact.agg(
@@ -32,8 +49,7 @@ def fact_profile(fact: DataFrame, product_col: str = "ProductKey") -> DataFrame:
 
 def check_financials(fact: DataFrame) -> DataFrame:
     """Rows whose net is not gross minus discount (NULLs pass); Passed when none."""
-    bad = F.round("NetSales", 2) != F.round(F.col("GrossSales") - F.col("DiscountAmount"), 2)
-    return fact.agg(F.count_if(F.coalesce(bad, F.lit(False))).cast("long").alias("ErrorRows")).select(
+    return fact.agg(F.count_if(_wrong_net()).cast("long").alias("ErrorRows")).select(
         "ErrorRows", (F.col("ErrorRows") == 0).alias("Passed")
     )
 

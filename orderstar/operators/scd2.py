@@ -15,23 +15,22 @@ Two ways to build a history, with the same result:
   appearance with the previous one, and every change starts a version.
   No loop over nights and no driver-side state.
 
-Change detection compares canonical values null-safely; each dimension's
-spec states how a stored value becomes canonical.
+A member has changed when a compared column differs as text (see
+``functions.text.comparable``), NULL equal only to NULL.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderstar.functions.dates import ntz_literal
-
+from orderstar.functions.text import comparable
 from orderstar.operators.keys import dense_rank_keys, max_key
-
-Getter = Callable[[str], Column]
+from orderstar.sources.tables import scan_current
 
 
 @dataclass(frozen=True)
@@ -39,8 +38,9 @@ class Scd2Spec:
     """How one dimension keeps history.
 
     ``stored`` maps a source DataFrame to its stored columns (alternate key
-    first); ``canonical`` maps a column getter to the values compared for
-    change detection (NULL compared null-safely).
+    first). ``compared`` names the columns that decide a change (default: the
+    tracked ones); with ``null_is_blank`` NULL equals ''. With
+    ``key_from_source`` the stored columns hold the surrogate key.
     """
 
     name: str
@@ -48,21 +48,26 @@ class Scd2Spec:
     alternate_key: str
     tracked: tuple[str, ...]
     stored: Callable[[DataFrame], list[Column]]
-    canonical: Callable[[Getter], list[Column]]
+    compared: tuple[str, ...] = ()
+    null_is_blank: bool = False
     key_from_source: bool = False
-    extra: tuple[str, ...] = field(default=())
 
     @property
     def columns(self) -> tuple[str, ...]:
         return (self.key_name, self.alternate_key, *self.tracked,
                 "StartDate", "EndDate", "IsCurrent", "Version")
 
+    def with_staged_keys(self) -> Scd2Spec:
+        """The same history over the staged dimension, whose surrogate keys it takes."""
+        if self.key_from_source:
+            return self
+        return replace(self, key_from_source=True, stored=lambda df: [*self.stored(df), F.col(self.key_name).cast("long")])
+
 
-def _changed(spec: Scd2Spec, new: Getter, old: Getter) -> Column:
-    cond = F.lit(False)
-    for a, b in zip(spec.canonical(new), spec.canonical(old)):
-        cond = cond | ~a.eqNullSafe(b)
-    return cond
+def compared_values(df: DataFrame, spec: Scd2Spec, prefix: str = "") -> list[Column]:
+    """The values of ``df`` (stored form, names after ``prefix``) that decide whether a member has changed."""
+    values = [comparable(F.col(prefix + c), df.schema[prefix + c].dataType) for c in spec.compared or spec.tracked]
+    return [F.coalesce(v, F.lit("")) for v in values] if spec.null_is_blank else values
 
 
 def stored_source(source: DataFrame, spec: Scd2Spec) -> DataFrame:
@@ -76,14 +81,16 @@ def scd2_classify(source: DataFrame, history: DataFrame, spec: Scd2Spec) -> Data
     Adds ``_oldKey`` and ``_oldVersion`` from the current row, if any.
     """
     src = stored_source(source, spec)
-    cur = history.filter(F.col("IsCurrent") == 1).select(
+    cur = scan_current(history).select(
         F.col(spec.alternate_key).alias("_alt"),
         F.col(spec.key_name).alias("_oldKey"),
         F.col("Version").alias("_oldVersion"),
         *[F.col(c).alias(f"_old_{c}") for c in spec.tracked],
     )
     joined = src.join(cur, src[spec.alternate_key] == cur["_alt"], "left")
-    changed = _changed(spec, F.col, lambda c: F.col(f"_old_{c}"))
+    changed = F.lit(False)
+    for new, old in zip(compared_values(joined, spec), compared_values(joined, spec, "_old_")):
+        changed = changed | ~new.eqNullSafe(old)
     status = (
         F.when(F.col("_alt").isNull(), "new").when(changed, "changed").otherwise("unchanged")
     )
@@ -190,12 +197,12 @@ def scd2_replay(
     src = snapshots.select(F.col(night_col).alias("_night"), *spec.stored(snapshots))
     src = src.dropDuplicates([spec.alternate_key, "_night"])
     per_key = Window.partitionBy(spec.alternate_key).orderBy("_night")
-    canon = spec.canonical(F.col)
-    canon_names = [f"_cv{i}" for i in range(len(canon))]
-    src = src.select("*", *[c.alias(n) for c, n in zip(canon, canon_names)])
+    values = compared_values(src, spec)
+    names = [f"_cv{i}" for i in range(len(values))]
+    src = src.select("*", *[c.alias(n) for c, n in zip(values, names)])
     first = F.row_number().over(per_key) == 1
     change = F.lit(False)
-    for n in canon_names:
+    for n in names:
         change = change | ~F.col(n).eqNullSafe(F.lag(n).over(per_key))
     starts = src.withColumn("_starts", first | change).filter("_starts")
     versions = (

@@ -23,6 +23,7 @@ from orderstar.operators import scd2 as H
 from orderstar.functions.dates import date_key, ntz_literal
 from orderstar.plans import warehouse as W
 from orderstar.session import new_run_dir
+from orderstar.sources.nights import last_night
 from orderstar.sources.sinks import read_written, write_append, write_full_refresh
 from orderstar.sources.tables import SourceTables
 
@@ -242,7 +243,7 @@ def first_night_histories(t: SourceTables) -> dict[str, DataFrame]:
     """Current-state SCD2 histories of customers, employees and geography."""
     geography = W._geography(t)
     return {
-        "customer": H.scd2_merge(None, W.customer_history_source(t.customers, geography), HS.customer_merge_spec(), W.FIRST_NIGHT),
+        "customer": H.scd2_merge(None, L.with_address_key(t.customers, L.address_keys(geography)), HS.customer_merge_spec(), W.FIRST_NIGHT),
         "employee": H.scd2_merge(None, t.employees, HS.EMPLOYEE, W.FIRST_NIGHT),
         "geography": H.scd2_merge(None, geography, HS.GEOGRAPHY, W.FIRST_NIGHT),
     }
@@ -296,7 +297,7 @@ def cdc_header_key_lookup_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def warehouse_dimensions(spark: SparkSession, target: str) -> AP.ApplyDimensions:
-    """Histories written by the nightly refresh into ``target``."""
+    """Histories of the night in the folder ``target``."""
     def read(name: str) -> DataFrame:
         return spark.read.parquet(f"{target}/history/{name}")
 
@@ -329,7 +330,7 @@ def apply_cycle(
     snapshot_headers: DataFrame | None = None,
     header_history: DataFrame | None = None,
 ) -> DataFrame:
-    """Apply pending clean changes to the fact log in ``target``; returns the new versions.
+    """Apply pending clean changes to the fact log of the night in ``target``; returns the new versions.
 
     Batch ``batch_id`` reads the log and the checkpoints of earlier batches
     only, so a retry recomputes the same versions and overwrites its own
@@ -378,24 +379,28 @@ def apply_cycle(
     return written
 
 
-def _applied(spark: SparkSession, base: str) -> DataFrame:
+def first_night(spark: SparkSession, t: SourceTables) -> str:
+    """Refresh a new warehouse from ``t``; the folder of its night."""
+    warehouse = new_run_dir(spark, "warehouse")
+    W.refresh_warehouse(spark, t, warehouse)
+    return last_night(spark, warehouse)
+
+
+def apply_everything(spark: SparkSession, base: str) -> tuple[str, DataFrame]:
+    """The first night with every captured change applied: (its folder, the appended versions)."""
     t = _t(spark, base)
-    target = new_run_dir(spark, "apply")
-    W.refresh_warehouse(spark, t, target)
-    orders, details = _clean(t)
-    return apply_cycle(spark, target, orders, details, batch_id=1, snapshot_headers=t.order_headers)
+    target = first_night(spark, t)
+    return target, apply_cycle(spark, target, *_clean(t), batch_id=1, snapshot_headers=t.order_headers)
 
 
 def cdc_apply_cycle_job(spark: SparkSession, base: str) -> DataFrame:
     """Baseline, then every captured change applied in order: the appended versions."""
-    return _applied(spark, base)
+    return apply_everything(spark, base)[1]
 
 
 def fact_live_totals_job(spark: SparkSession, base: str) -> DataFrame:
     """Rows, orders and money sums of the live fact after every captured change."""
-    t, target = _t(spark, base), new_run_dir(spark, "apply")
-    W.refresh_warehouse(spark, t, target)
-    apply_cycle(spark, target, *_clean(t), batch_id=1, snapshot_headers=t.order_headers)  # checks net = gross - discount
+    target, _ = apply_everything(spark, base)  # checks net = gross - discount
     live = FT.fact_current(fact_log_of(spark, target))
     sums = [F.sum(c).cast("decimal(24,2)").alias(c) for c in Q.MONEY_COLUMNS]
     return live.agg(F.count(F.lit(1)).alias("LiveRows"), F.count_distinct("OrderID").alias("Orders"), *sums)
@@ -403,13 +408,13 @@ def fact_live_totals_job(spark: SparkSession, base: str) -> DataFrame:
 
 def cdc_line_upsert_job(spark: SparkSession, base: str) -> DataFrame:
     """Versions created, updated or revived by line inserts and updates."""
-    out = _applied(spark, base)
+    _, out = apply_everything(spark, base)
     return out.filter((F.col("CDCSourceTable") == C.ORDER_DETAILS) & (F.col("CDCOperation") != "D"))
 
 
 def cdc_order_update_job(spark: SparkSession, base: str) -> DataFrame:
     """Versions re-keyed and re-split by header inserts and updates."""
-    out = _applied(spark, base)
+    _, out = apply_everything(spark, base)
     return out.filter((F.col("CDCSourceTable") == C.ORDERS) & (F.col("CDCOperation") == "U"))
 
 

@@ -57,10 +57,10 @@ def classify_products(one: DataFrame, two: DataFrame) -> DataFrame:
     """
     old = one.select(
         F.col("ProductID").alias("_pid"),
-        HS.product_row_hash().alias("OldHash"),
+        HS.product_row_hash(one).alias("OldHash"),
         *[F.col(c).alias(f"_old_{c}") for c in HS.PRODUCT_TRACKED],
     )
-    new = two.select("*", HS.product_row_hash().alias("NewHash"))
+    new = two.select("*", HS.product_row_hash(two).alias("NewHash"))
     joined = new.join(old, new.ProductID == old._pid, "left")
     status = (
         F.when(F.col("_pid").isNull(), "new")

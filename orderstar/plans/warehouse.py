@@ -2,16 +2,18 @@
 
 Functions named ``*_job`` take ``(spark, base)`` with ``base`` the folder of
 source tables and return a DataFrame; ``refresh_warehouse`` is the nightly
-flow that writes the warehouse tables.
+flow that writes all tables of a night and then publishes them together.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
+from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderstar.functions.dates import dim_date
@@ -23,7 +25,8 @@ from orderstar.operators import quality as Q
 from orderstar.operators import scd2 as H
 from orderstar.operators import histories as HS
 from orderstar.session import new_run_dir
-from orderstar.sources.sinks import read_written, write_append, write_full_refresh
+from orderstar.sources.nights import last_night, previous_night, publish_night
+from orderstar.sources.sinks import read_written, write_full_refresh
 from orderstar.sources.tables import SourceTables
 
 log = logging.getLogger(__name__)
@@ -128,7 +131,7 @@ def allocate_freight_job(spark: SparkSession, base: str) -> DataFrame:
 
 def product_row_hashes_job(spark: SparkSession, base: str) -> DataFrame:
     p = _t(spark, base).products
-    return p.select("ProductID", HS.product_row_hash().alias("RowHash"))
+    return p.select("ProductID", HS.product_row_hash(p).alias("RowHash"))
 
 
 # ---------------------------------------------------------------- the staging fact
@@ -147,8 +150,8 @@ _HISTORY_KEYS = {
 class Staged:
     """Staged dimensions of one night, each built on first use.
 
-    ``previous`` is the folder of the last refresh: members in its histories
-    keep their surrogate keys.
+    ``previous`` is the folder of the last night: members in its histories and
+    normalized addresses keep their keys.
     """
 
     def __init__(self, t: SourceTables, previous: str | None = None):
@@ -189,38 +192,62 @@ class Staged:
         t = self._t
         return D.stage_geography(t.customers, t.suppliers, t.employees, t.order_headers, self._known("geography"))
 
+    @cached_property
+    def address_keys(self) -> DataFrame:
+        """The lasting key of every normalized address; only members new tonight are looked at."""
+        if self._previous is None:
+            return L.address_keys(self.geography)
+        new = self.geography.join(self._known("geography").select("GeographyKey"), "GeographyKey", "left_anti")
+        return L.address_keys(new, self._t.spark.read.parquet(f"{self._previous}/address_keys"))
+
     def write(self, target: str) -> None:
-        """Write every dimension once; from then on the written tables are used."""
-        for name in ("category", "supplier", "employee", "customer", "product", "geography"):
+        """Write every table once; from then on the written ones are used."""
+        names = {f"stage_{name}": name for name in HISTORIES}
+        for table, name in {**names, "address_keys": "address_keys"}.items():
             df = getattr(self, name)
-            write_full_refresh(df, f"{target}/stage_{name}")
-            setattr(self, name, read_written(df, f"{target}/stage_{name}"))
+            write_full_refresh(df, f"{target}/{table}")
+            setattr(self, name, read_written(df, f"{target}/{table}"))
 
 
 def stage_all(t: SourceTables) -> Staged:
     return Staged(t)
 
 
-def staging_fact(t: SourceTables, staged: Staged | None = None, check: bool = True) -> DataFrame:
-    """The staging fact; with ``check`` an unresolved lookup raises first."""
+def require_lookups(t: SourceTables) -> None:
+    """Raise when a product, customer or employee of a line does not resolve."""
+    L.require_empty(
+        L.missing_required_lookups(t.order_headers, t.order_details, t.products, t.customers, t.employees),
+        "product, customer or employee lookup",
+    )
+
+
+def staging_fact(t: SourceTables, staged: Staged | None = None, numbered: bool = True) -> DataFrame:
+    """The staging fact, with SalesKey if ``numbered``; an unresolved lookup raises first."""
     staged = staged or stage_all(t)
-    if check:
-        L.require_empty(
-            L.missing_required_lookups(t.order_headers, t.order_details, t.products, t.customers, t.employees),
-            "product, customer or employee lookup",
-        )
+    require_lookups(t)
     return FT.build_fact_sales(
-        t.order_headers, t.order_details, staged.product, staged.customer, staged.employee, staged.geography
+        t.order_headers, t.order_details, staged.product, staged.customer, staged.employee, staged.geography, numbered
     )
 
 
+def write_staging_fact(t: SourceTables, staged: Staged, path: str) -> tuple[DataFrame, dict]:
+    """Write the staging fact: (the fact as written, its metrics, taken by the write itself).
+
+    A line whose net is not gross minus discount raises.
+    """
+    seen = Observation("staging fact")
+    fact = staging_fact(t, staged)
+    write_full_refresh(fact.observe(seen, *Q.fact_metrics()), path)
+    metrics = seen.get
+    if metrics["ErrorRows"]:
+        raise Q.CheckFailed(f"{metrics['ErrorRows']} rows with net not equal to gross minus discount")
+    log.info("staging fact: %d of %d lines without a ship-to geography", metrics["MissedGeography"], metrics["RowCount"])
+    return read_written(fact, path), metrics
+
+
 def load_staging_fact(t: SourceTables, staged: Staged | None = None) -> DataFrame:
-    """Write the staging fact, check its amounts and log how many lines have no ship-to geography."""
-    fact = stored(staging_fact(t, staged), "staging_fact")
-    Q.require_financials(fact)
-    missed, lines = fact.agg(F.count_if(F.col("GeographyKey").isNull()), F.count(F.lit(1))).first()
-    log.info("staging fact: %d of %d lines without a ship-to geography", missed, lines)
-    return fact
+    """Write the staging fact to a folder of its own and check its amounts."""
+    return write_staging_fact(t, staged or stage_all(t), f"{new_run_dir(t.spark, 'staging_fact')}/staging_fact")[0]
 
 
 def fact_sales_staging_load_job(spark: SparkSession, base: str) -> DataFrame:
@@ -228,19 +255,19 @@ def fact_sales_staging_load_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fact_profile_job(spark: SparkSession, base: str) -> DataFrame:
-    return Q.fact_profile(staging_fact(_t(spark, base)))
+    return Q.fact_profile(staging_fact(_t(spark, base), numbered=False))
 
 
 def check_financials_job(spark: SparkSession, base: str) -> DataFrame:
-    return Q.check_financials(staging_fact(_t(spark, base)))
+    return Q.check_financials(staging_fact(_t(spark, base), numbered=False))
 
 
 def fact_totals_job(spark: SparkSession, base: str) -> DataFrame:
-    return Q.fact_totals(staging_fact(_t(spark, base)))
+    return Q.fact_totals(staging_fact(_t(spark, base), numbered=False))
 
 
 def check_not_empty_job(spark: SparkSession, base: str) -> DataFrame:
-    return Q.check_not_empty(staging_fact(_t(spark, base)))
+    return Q.check_not_empty(staging_fact(_t(spark, base), numbered=False))
 
 
 def check_fact_keys_job(spark: SparkSession, base: str) -> DataFrame:
@@ -264,7 +291,7 @@ def geography_coverage_job(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     staged = stage_all(t)
     cust = L.lookup_customer_geography(t.customers, staged.geography)
-    return Q.geography_coverage(cust, staging_fact(t, staged))
+    return Q.geography_coverage(cust, staging_fact(t, staged, numbered=False))
 
 
 # ---------------------------------------------------------------- publishing
@@ -274,22 +301,23 @@ class PublishRefused(RuntimeError):
     """The warehouse fact was not replaced."""
 
 
-def publish_fact(staging: DataFrame, stage_product: DataFrame, target: str, run_ts) -> DataFrame:
-    """Replace the warehouse fact at ``target`` with ``staging`` as version 1.
+def publish_fact(staging: DataFrame, metrics: dict, stage_product: DataFrame, target: str, run_ts) -> DataFrame:
+    """Write the warehouse fact to ``target``: ``staging`` as version 1 of every line.
 
-    Refuses empty input (nothing is written), writes, then reconciles the
-    written table with the staging fact and raises on any mismatch.
+    Refuses an empty fact before anything is written. The written table is
+    then reconciled with ``metrics``, those of the staging fact; any
+    difference raises.
     """
-    if staging.isEmpty():
+    if not metrics["RowCount"]:
         raise PublishRefused("empty staging fact: the warehouse fact is left untouched")
     # Sorted by order, so that a batch of changes reads only the files and row groups of its orders.
     line = ["OrderID", "ProductID"]
     baseline = FT.fact_baseline(staging, stage_product, run_ts).repartitionByRange(*line).sortWithinPartitions(*line)
     write_full_refresh(baseline, target)
     published = read_written(baseline, target)
-    bad = Q.reconcile(staging, published).filter(~F.col("Matches"))
-    if not bad.isEmpty():
-        raise Q.CheckFailed(f"reconciliation failed: {bad.collect()}")
+    found = published.agg(*Q.fact_metrics()).first().asDict()
+    if found != metrics:
+        raise Q.CheckFailed(f"reconciliation failed: staging {metrics}, warehouse {found}")
     return published
 
 
@@ -305,8 +333,8 @@ def publish_first_night(spark: SparkSession, base: str) -> tuple[str, DataFrame,
     t = _t(spark, base)
     staged = stage_all(t)
     target = new_run_dir(spark, "publish")
-    staging = load_staging_fact(t, staged)
-    published = publish_fact(staging, staged.product, f"{target}/fact_sales", FIRST_NIGHT)
+    staging, metrics = write_staging_fact(t, staged, f"{target}/staging_fact")
+    published = publish_fact(staging, metrics, staged.product, f"{target}/fact_sales", FIRST_NIGHT)
     start_versions(published, target)
     return target, staging, published
 
@@ -347,67 +375,55 @@ def scd2_geography_load_job(spark: SparkSession, base: str) -> DataFrame:
     return load_history(None, _geography(_t(spark, base)), HS.GEOGRAPHY, FIRST_NIGHT)
 
 
-def customer_history_source(customers: DataFrame, geography: DataFrame) -> DataFrame:
-    """Customers with the GeographyKey of their normalized address (0 if none)."""
-    geo = L.lookup_customer_geography(customers, geography).dropDuplicates(["CustomerID"])
-    geo = geo.select(F.col("CustomerID").alias("_gid"), "GeographyKey")
-    return customers.join(geo, normalize_text("CustomerID") == geo["_gid"], "left")
-
-
 # ---------------------------------------------------------------- the nightly flow
 
 
 def refresh_warehouse(
     spark: SparkSession,
     sources: SourceTables,
-    target: str,
+    warehouse: str,
     run_ts=FIRST_NIGHT,
     snapshot_position: tuple[str, str] = SNAPSHOT_POSITION,
-    previous: str | None = None,
+    after_table: Callable[[str], None] = log.debug,
 ) -> DataFrame:
-    """One nightly full reload into the folder ``target``; returns the fact log.
-
-    Stages the dimensions and the calendar, checks lookups, writes the
-    staging fact and checks it, loads SCD2 history for six dimensions
-    (geography before customer, each merged into ``previous``'s history when
-    given), publishes the baseline fact, reconciles it, and seeds the
-    change-capture checkpoints of Orders and Order Details at
-    ``snapshot_position``. Every table goes to its own folder under
-    ``target``; nothing is replaced before the checks pass.
+    """One nightly full reload of the folder ``warehouse``; returns the new fact log.
+
+    Stages the dimensions and the calendar, writes the staging fact and checks
+    it, merges the sources into the last night's history of six dimensions
+    (geography before customer), writes the baseline fact, reconciles it, and
+    seeds the change-capture checkpoints of Orders and Order Details at
+    ``snapshot_position``. Members known from earlier nights keep their keys.
+
+    All of it goes to a new folder, which becomes the current night in one
+    step at the end (see ``sources.nights``). If any check fails or the run
+    stops, readers stay on the last night; the next run starts from that one
+    again. ``after_table`` is called with the name of each finished table.
     """
-    scratch = new_run_dir(spark, "staging")
+    require_lookups(sources)
+    previous, target = previous_night(spark, warehouse), f"{warehouse}/nights/{uuid.uuid4().hex[:12]}"
     staged = Staged(sources, previous)
-    staged.write(scratch)
-    staging = staging_fact(sources, staged)  # raises on unresolved lookups
-    write_full_refresh(staging, f"{scratch}/staging_fact")
-    staging = read_written(staging, f"{scratch}/staging_fact")
-    if staging.isEmpty():
-        raise PublishRefused("empty staging fact: the warehouse is left untouched")
-    Q.require_financials(staging)
-
-    # All checks have passed: from here on the warehouse changes.
-    for name in ("category", "supplier", "employee", "customer", "product", "geography"):
-        write_full_refresh(getattr(staged, name), f"{target}/stage_{name}")
+    staged.write(target)
+    after_table("stage")
+    staging, metrics = write_staging_fact(sources, staged, f"{target}/staging_fact")
+    if not metrics["RowCount"]:
+        raise PublishRefused("empty staging fact: the warehouse stays on its last night")
+    after_table("staging_fact")
     write_full_refresh(dim_date(spark), f"{target}/dim_date")
-    write_full_refresh(staging, f"{target}/staging_fact")
-    geography, product = staged.geography, staged.product
-
-    def prev(name: str) -> DataFrame | None:
-        return spark.read.parquet(f"{previous}/history/{name}") if previous else None
 
     histories = [
-        ("geography", geography, HS.GEOGRAPHY),
-        ("customer", customer_history_source(sources.customers, geography), HS.customer_merge_spec()),
-        ("employee", sources.employees, HS.EMPLOYEE),
-        ("supplier", sources.suppliers, HS.SUPPLIER),
-        ("category", sources.categories, HS.CATEGORY),
-        ("product", sources.products, HS.PRODUCT),
+        (staged.geography, HS.GEOGRAPHY),
+        (L.with_address_key(staged.customer, staged.address_keys), HS.customer_merge_spec()),
+        (staged.employee, HS.EMPLOYEE),
+        (staged.supplier, HS.SUPPLIER),
+        (staged.category, HS.CATEGORY),
+        (staged.product, HS.PRODUCT),
     ]
-    for name, source, spec in histories:
-        merged = H.scd2_merge(prev(name), source, spec, run_ts)
-        write_full_refresh(merged, f"{target}/history/{name}")
+    for source, spec in histories:
+        before = spark.read.parquet(f"{previous}/history/{spec.name}") if previous else None
+        write_full_refresh(H.scd2_merge(before, source, spec.with_staged_keys(), run_ts), f"{target}/history/{spec.name}")
+        after_table(f"history/{spec.name}")
 
-    published = publish_fact(staging, product, f"{target}/fact_sales", run_ts)
+    published = publish_fact(staging, metrics, staged.product, f"{target}/fact_sales", run_ts)
     start_versions(published, target)
     lsn, seq = snapshot_position
     seeds = spark.createDataFrame(
@@ -415,24 +431,43 @@ def refresh_warehouse(
         "TableName string, LastProcessedLSN string, LastProcessedSeqVal string, LastProcessedAt timestamp_ntz, batch int",
     )
     write_full_refresh(seeds, f"{target}/apply_checkpoints", ["batch"])
+    after_table("fact_sales")
+    publish_night(spark, warehouse, target, run_ts)
     return published
 
 
+HISTORIES = ("category", "customer", "employee", "geography", "product", "supplier")
+
+
+def night_contents(spark: SparkSession, warehouse: str) -> DataFrame:
+    """What a reader of the warehouse finds now: TableName, RowCount and CurrentRows of the fact and the histories.
+
+    Of a history, RowCount has all versions and CurrentRows the current ones.
+    """
+    night = last_night(spark, warehouse)
+    rows = F.count(F.lit(1)).alias("RowCount")
+    found = spark.read.parquet(f"{night}/fact_sales").agg(rows).select(F.lit("FactSales").alias("TableName"), "RowCount", F.col("RowCount").alias("CurrentRows"))
+    for name in HISTORIES:
+        history = spark.read.parquet(f"{night}/history/{name}").agg(rows, F.count_if(F.col("IsCurrent") == 1).alias("CurrentRows"))
+        found = found.unionByName(history.select(F.lit(f"Dim{name.capitalize()}").alias("TableName"), "RowCount", "CurrentRows"))
+    return found
+
+
 def nightly_warehouse_refresh_job(spark: SparkSession, base: str) -> DataFrame:
     return refresh_warehouse(spark, _t(spark, base), new_run_dir(spark, "nightly"))
 
 
 def scd2_nightly_rerun_job(spark: SparkSession, base: str) -> DataFrame:
     """History versions that a second night over unchanged sources adds or closes: none, if all is well."""
-    first, second = new_run_dir(spark, "night-1"), new_run_dir(spark, "night-2")
-    sources = _t(spark, base)
-    refresh_warehouse(spark, sources, first)
-    refresh_warehouse(spark, sources, second, FIRST_NIGHT + dt.timedelta(days=1), previous=first)
+    warehouse, sources, nights = new_run_dir(spark, "rerun"), _t(spark, base), []
+    for day in (0, 1):
+        refresh_warehouse(spark, sources, warehouse, FIRST_NIGHT + dt.timedelta(days=day))
+        nights.append(last_night(spark, warehouse))
     out = None
-    for name in ("category", "customer", "employee", "geography", "product", "supplier"):
+    for name in HISTORIES:
         both = [
             spark.read.parquet(f"{night}/history/{name}").agg(F.count(F.lit(1)).alias(f"n{i}"), F.count_if(F.col("EndDate").isNotNull()).alias(f"closed{i}"))
-            for i, night in enumerate((first, second))
+            for i, night in enumerate(nights)
         ]
         row = both[0].join(both[1]).select(
             F.lit(name.capitalize()).alias("Dimension"), F.col("n0").alias("FirstVersions"),

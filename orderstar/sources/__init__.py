@@ -1,14 +1,13 @@
 """Reading source tables and writing warehouse tables."""
 
-from orderstar.sources.jdbc import read_jdbc, write_jdbc
-from orderstar.sources.tables import SourceTables, conform_schema, scan_current, scan_table
+from orderstar.sources.nights import last_night, published_nights
+from orderstar.sources.tables import SourceTables, scan_current, scan_table
 from orderstar.sources.sinks import read_written, write_append, write_full_refresh
 
 __all__ = [
     "SourceTables",
-    "conform_schema",
-    "read_jdbc",
-    "write_jdbc",
+    "last_night",
+    "published_nights",
     "read_written",
     "scan_current",
     "scan_table",

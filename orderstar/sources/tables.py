@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 # Names of the source tables the warehouse reads.
 SOURCE_TABLES = (
@@ -36,15 +35,6 @@ def scan_table(
     return df.select(*columns) if columns else df
 
 
-def conform_schema(df: DataFrame, schema: StructType) -> DataFrame:
-    """Select, cast and order ``df``'s columns to the declared ``schema``.
-
-    Casting does not enforce declared text lengths or required columns;
-    ``operators.quality.conform_schema_violations`` reports those.
-    """
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
 def scan_current(dim: DataFrame) -> DataFrame:
     """Rows of an SCD2 history that are the current version."""
     return dim.filter(F.col("IsCurrent") == 1)

@@ -8,7 +8,6 @@ versions.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import tempfile
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
@@ -23,7 +22,6 @@ from orderstar.operators.fact import FACT_LOG_COLUMNS, fact_current
 from orderstar.operators.quality import CheckFailed
 from orderstar.plans.warehouse import start_versions
 from orderstar.plans import changes as P
-from orderstar.plans import warehouse as W
 from orderstar.sources.tables import SourceTables
 
 RUN = dt.datetime(2025, 3, 2, 22, 0)
@@ -280,8 +278,7 @@ def _current(history, alt, key):
 
 def test_plan_equals_sequential_model(spark, small):
     t = SourceTables(spark, small)
-    target = os.path.join(tempfile.mkdtemp(prefix="apply-model-"), "wh")
-    W.refresh_warehouse(spark, t, target)
+    target = P.first_night(spark, t)
     orders, details = C.cdc_clean(t.order_changes), C.cdc_clean(t.detail_changes)
     got = P.apply_cycle(spark, target, orders, details, batch_id=1, snapshot_headers=t.order_headers)
     dims = P.warehouse_dimensions(spark, target)

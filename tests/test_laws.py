@@ -14,6 +14,7 @@ from orderstar.operators.keys import dense_rank_keys, distinct_keys
 from orderstar.operators.quality import check_keys
 from orderstar.plans import reports as R
 from orderstar.plans import warehouse as W
+from orderstar.sources.nights import last_night
 from orderstar.sources.tables import SourceTables
 from tests.oracle import duckdb_rows
 
@@ -76,15 +77,17 @@ def test_equal_values_share_a_dense_key(spark):
 def test_nightly_rerun_adds_no_history(spark, small):
     t = SourceTables(spark, small)
     root = tempfile.mkdtemp(prefix="nightly-")
-    first = W.refresh_warehouse(spark, t, os.path.join(root, "n1"))
-    second = W.refresh_warehouse(spark, t, os.path.join(root, "n2"), previous=os.path.join(root, "n1"))
+    first = W.refresh_warehouse(spark, t, root)
+    one = last_night(spark, root)
+    second = W.refresh_warehouse(spark, t, root)
+    two = last_night(spark, root)
     cols = [c for c in first.columns if c != "CDCProcessedAt"]
     assert sorted(map(tuple, first.select(cols).collect()), key=repr) == sorted(
         map(tuple, second.select(cols).collect()), key=repr
     )
     for dim in ("geography", "customer", "employee", "supplier", "category", "product"):
-        a = spark.read.parquet(os.path.join(root, "n1", "history", dim)).count()
-        b = spark.read.parquet(os.path.join(root, "n2", "history", dim)).count()
+        a = spark.read.parquet(os.path.join(one, "history", dim)).count()
+        b = spark.read.parquet(os.path.join(two, "history", dim)).count()
         assert a == b, dim
 
 

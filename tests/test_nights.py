@@ -9,7 +9,9 @@ from orderstar.operators import cdc as C
 from orderstar.operators.analytics import average_order_value
 from orderstar.plans import changes as P
 from orderstar.plans import warehouse as W
+from orderstar.operators.lookups import address_keys
 from orderstar.session import new_run_dir
+from orderstar.sources.nights import NothingPublished, last_night, published_nights
 from orderstar.sources.tables import SourceTables
 
 
@@ -30,9 +32,11 @@ def test_second_night_keeps_keys_and_adds_only_newcomers(spark, small):
     customer = old.customers.limit(1).withColumn("CustomerID", F.lit("AAA0000001")).withColumn("Country", F.lit("Aaland")).withColumn("Address", F.lit("1 First St"))
     product = old.products.limit(1).withColumn("ProductID", F.lit(-5).cast("long"))
     new = _Changed(spark, small, customers=old.customers.unionByName(customer), products=old.products.unionByName(product))
-    first, second = new_run_dir(spark, "first"), new_run_dir(spark, "second")
-    before = W.refresh_warehouse(spark, old, first)
-    after = W.refresh_warehouse(spark, new, second, W.FIRST_NIGHT.replace(day=2), previous=first)
+    warehouse = new_run_dir(spark, "warehouse")
+    before = W.refresh_warehouse(spark, old, warehouse)
+    first = last_night(spark, warehouse)
+    after = W.refresh_warehouse(spark, new, warehouse, W.FIRST_NIGHT.replace(day=2))
+    second = last_night(spark, warehouse)
     for name, added in (("customer", 1), ("geography", 1), ("product", 1), ("employee", 0), ("supplier", 0), ("category", 0)):
         one, two = (spark.read.parquet(f"{night}/history/{name}") for night in (first, second))
         assert two.count() - one.count() == added, name
@@ -43,11 +47,70 @@ def test_second_night_keeps_keys_and_adds_only_newcomers(spark, small):
     assert after.join(history, "ProductID").filter("ProductKey <> k").count() == 0
 
 
-def test_refused_refresh_leaves_the_warehouse_alone(spark, small, tmp_path):
+def test_refused_refresh_publishes_nothing(spark, small, tmp_path):
     sources = _Changed(spark, small, order_details=SourceTables(spark, small).order_details.limit(0))
     with pytest.raises(W.PublishRefused):
-        W.refresh_warehouse(spark, sources, str(tmp_path / "warehouse"))
-    assert not (tmp_path / "warehouse").exists()
+        W.refresh_warehouse(spark, sources, str(tmp_path))
+    with pytest.raises(NothingPublished):
+        last_night(spark, str(tmp_path))
+    assert published_nights(spark, str(tmp_path)).count() == 0
+
+
+def _everything(spark, night):
+    """All rows of all tables of a night."""
+    tables = ["fact_sales", "staging_fact", "address_keys", *[f"history/{name}" for name in W.HISTORIES]]
+    return {name: sorted(map(repr, spark.read.parquet(f"{night}/{name}").collect())) for name in tables}
+
+
+def test_a_night_that_stops_anywhere_leaves_readers_on_the_last_one(spark, small):
+    warehouse, sources = new_run_dir(spark, "warehouse"), SourceTables(spark, small)
+    W.refresh_warehouse(spark, sources, warehouse)
+    night, tables = last_night(spark, warehouse), []
+    before = _everything(spark, night)
+    fewer = _Changed(spark, small, products=sources.products.withColumn("UnitPrice", F.col("UnitPrice") + 1))
+
+    def stop_after(last):
+        def after_table(name):
+            tables.append(name)
+            if name == last:
+                raise KeyboardInterrupt
+        return after_table
+
+    for last in ("stage", "history/geography", "fact_sales"):
+        with pytest.raises(KeyboardInterrupt):
+            W.refresh_warehouse(spark, fewer, warehouse, W.FIRST_NIGHT.replace(day=2), after_table=stop_after(last))
+        assert last_night(spark, warehouse) == night
+    assert _everything(spark, night) == before
+    W.refresh_warehouse(spark, fewer, warehouse, W.FIRST_NIGHT.replace(day=2))
+    new = spark.read.parquet(f"{last_night(spark, warehouse)}/history/product")
+    priced = sources.products.filter("UnitPrice is not null").count()
+    assert new.groupBy("Version").count().orderBy("Version").collect()[1]["count"] == priced
+    assert [r.Night for r in published_nights(spark, warehouse).orderBy("Night").collect()] == [1, 2]
+
+
+def test_white_space_alone_gives_a_customer_no_new_version(spark, small):
+    old = SourceTables(spark, small)
+    one = old.customers.orderBy("CustomerID").first()
+    # The address is made up. An order already has its clean spelling, which sorts before the padded one.
+    padded = F.when(F.col("CustomerID") == one.CustomerID, F.lit("  zz Main Street 1")).otherwise(F.col("Address"))
+    clean = F.when(F.col("CustomerID") == one.CustomerID, F.lit("zz Main Street 1")).otherwise(F.col("Address"))
+    mine = F.col("OrderID") == old.order_headers.agg(F.min("OrderID")).first()[0]
+    ship = {f"Ship{c}": F.when(mine, F.lit(one[c])).otherwise(F.col(f"Ship{c}")) for c in ("Country", "Region", "City", "PostalCode")}
+    headers = old.order_headers.withColumns(ship | {"ShipAddress": F.when(mine, F.lit("zz Main Street 1")).otherwise(F.col("ShipAddress"))})
+    for orders in (headers, old.order_headers):
+        warehouse = new_run_dir(spark, "warehouse")
+        W.refresh_warehouse(spark, _Changed(spark, small, customers=old.customers.withColumn("Address", padded), order_headers=old.order_headers), warehouse)
+        W.refresh_warehouse(spark, _Changed(spark, small, customers=old.customers.withColumn("Address", clean), order_headers=orders), warehouse, W.FIRST_NIGHT.replace(day=2))
+        history = spark.read.parquet(f"{last_night(spark, warehouse)}/history/customer")
+        assert history.filter("Version > 1").count() == 0
+
+
+def test_addresses_keep_their_first_key(spark):
+    schema = "GeographyKey long, Country string, Region string, City string, PostalCode string, Address string"
+    # Made-up addresses: 3 and 7 differ in white space alone, 9 in composition.
+    first = address_keys(spark.createDataFrame([(3, "A", None, "B", "", "Rue é "), (5, "A", None, "B", "", "C")], schema))
+    later = address_keys(spark.createDataFrame([(7, "A", "", " B", None, "Rue é"), (9, "A", None, "B", "", "Rue e\u0301"), (8, "A", None, "D", None, None)], schema), first)
+    assert sorted(r.GeographyKey for r in later.collect()) == [3, 5, 8]
 
 
 def test_cleaning_resumes_from_its_log(spark, small):

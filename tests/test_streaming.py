@@ -135,7 +135,6 @@ def _split_at_position(src: str, out_dir: str, lsn: str) -> list[str]:
 
 
 def test_stream_apply_resumes_after_stop(spark, small):
-    from orderstar.plans import warehouse as W
     from orderstar.streaming.apply import apply_stream
 
     t = SourceTables(spark, small)
@@ -147,8 +146,7 @@ def test_stream_apply_resumes_after_stop(spark, small):
         feeds[name] = _split_at_position(os.path.join(small, f"{name}.parquet"), staged, P.MID_POSITION[0])
 
     def run(tag: str, stop_between: bool):
-        wh = os.path.join(work, tag, "warehouse")
-        W.refresh_warehouse(spark, t, wh)
+        wh = P.first_night(spark, t)
         dirs = {n: os.path.join(work, tag, n) for n in feeds}
         for d in dirs.values():
             os.makedirs(d)
