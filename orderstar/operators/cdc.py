@@ -16,7 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderstar.functions.dates import ntz_literal
+from orderstar.functions.dates import half_hour, ntz_literal
 from orderstar.operators.keys import dense_rank_keys
 
 DELETE, INSERT, BEFORE, AFTER = 1, 2, 3, 4
@@ -192,6 +192,23 @@ def late_changes(feed: DataFrame, source: str, cutoff) -> DataFrame:
     return per_change.filter(covered).select(F.lit(source).alias("SourceTable"), *CHANGE_KEY, "FirstProcessedAt")
 
 
+def missed_changes(feed: DataFrame) -> DataFrame:
+    """(OrderID, StartLSN, SeqVal, Operation) of every change that half-hourly cleaning never keeps.
+
+    A change is missed when an earlier half hour than the one that first
+    brought it held a change at or after its position: the checkpoint had
+    passed it already. Before-images do not count, copies count once.
+    """
+    rows = feed.filter(F.col("Operation") != BEFORE)
+    first = rows.groupBy(*CHANGE_KEY).agg(F.min("CDCProcessedAt").alias("_at"), F.min("OrderID").alias("OrderID"))
+    first = first.select("OrderID", *CHANGE_KEY, half_hour(F.col("_at")).alias("_half"))
+    tops = rows.groupBy(half_hour(F.col("CDCProcessedAt")).alias("_half")).agg(F.max(F.struct(*POSITION)).alias("_top"))
+    earlier = Window.orderBy("_half").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per half hour.
+    passed = F.broadcast(tops.select("_half", F.max("_top").over(earlier).alias("_passed")))
+    return first.join(passed, "_half").filter(F.struct(*POSITION) <= F.col("_passed")).select("OrderID", *CHANGE_KEY)
+
+
 HEADER_FIELDS = ("CustomerID", "EmployeeID", "OrderDate", "Freight")
 
 

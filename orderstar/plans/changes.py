@@ -26,6 +26,7 @@ from orderstar.session import new_run_dir
 from orderstar.sources.nights import last_night
 from orderstar.sources.sinks import read_written, write_append, write_full_refresh
 from orderstar.sources.tables import SourceTables
+from orderstar.streaming.clean import clean_by_half_hour
 
 FEEDS = {C.ORDERS: "order_changes", C.ORDER_DETAILS: "detail_changes", C.CUSTOMERS: "customer_changes"}
 # A position in the middle of the captured log, used by jobs that take one.
@@ -379,6 +380,53 @@ def apply_cycle(
     return written
 
 
+def replay_orders(
+    spark: SparkSession, target: str, orders: DataFrame, order_feed: DataFrame, detail_feed: DataFrame, batch_id: int,
+    run_ts=APPLY_RUN, snapshot_headers: DataFrame | None = None,
+) -> DataFrame:
+    """Put whole orders right, as batch ``batch_id`` of the night in ``target``; returns the correcting versions.
+
+    ``orders`` names them (OrderID); the raw feeds hold all of their changes,
+    whenever these were extracted. Versions of other orders are neither read
+    nor changed, and no checkpoint moves. A retry replaces its own versions.
+    """
+    named = orders.select("OrderID").distinct()
+    near, loaded = AP.touched_ranges(named), apply_checkpoints(spark, target, 1)  # the nightly load holds what came before
+    events = [
+        C.cdc_clean(feed.filter(near).join(named, "OrderID", "left_semi"), loaded[table])
+        for table, feed in ((C.ORDERS, order_feed), (C.ORDER_DETAILS, detail_feed))
+    ]
+    log = fact_log_of(spark, target, before_batch=batch_id).filter(near).join(named, "OrderID", "left_semi")
+    fixed = AP.corrections(log, *events, warehouse_dimensions(spark, target), run_ts, snapshot_headers).persist()
+    try:
+        bad = AP.unresolved(fixed)
+        if not bad.isEmpty():
+            raise AP.ApplyFailed(f"unresolvable changes: {bad.select('OrderID', 'ProductID', 'CDCStartLSN').limit(5).collect()}")
+        out = AP.versions(fixed)
+        Q.require_financials(out)
+        return append_versions(out, target, batch_id)
+    finally:
+        fixed.unpersist()
+
+
+def late_change_repair_job(spark: SparkSession, base: str) -> DataFrame:
+    """The lines of all orders with late changes, once these have been applied at their own positions.
+
+    Half-hourly cleaning passes over changes that are extracted late, so the
+    live fact lacks them at first; then the orders concerned are replayed.
+    """
+    t = _t(spark, base)
+    target = first_night(spark, t)
+    feeds = (t.order_changes, t.detail_changes)
+    in_time = [clean_by_half_hour(feed, None).drop("BatchStart") for feed in feeds]
+    apply_cycle(spark, target, *in_time, batch_id=1, snapshot_headers=t.order_headers, header_history=C.cdc_clean(feeds[0]))
+    missed = C.missed_changes(feeds[0]).unionByName(C.missed_changes(feeds[1]))
+    late = W.stored(missed.groupBy("OrderID").agg(F.count(F.lit(1)).alias("LateChanges")), "late_orders")
+    replay_orders(spark, target, late, *feeds, batch_id=2, snapshot_headers=t.order_headers)
+    lines = FT.fact_current(fact_log_of(spark, target), include_deleted=True).join(late, "OrderID")
+    return lines.select("OrderID", "ProductID", "LateChanges", "IsDeleted", *AP.AMOUNT_FIELDS, "AllocatedFreight")
+
+
 def first_night(spark: SparkSession, t: SourceTables) -> str:
     """Refresh a new warehouse from ``t``; the folder of its night."""
     warehouse = new_run_dir(spark, "warehouse")

@@ -16,18 +16,13 @@ so a retry recomputes and overwrites its own output exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderstar.functions.dates import half_hour
 from orderstar.operators import cdc as C
 
 
-def half_hour(ts: Column) -> Column:
-    """Start of the half hour holding ``ts``."""
-    base = F.date_trunc("hour", ts)
-    return F.when(F.minute(ts) >= 30, base + F.expr("INTERVAL 30 MINUTES")).otherwise(base).cast("timestamp_ntz")
-
-
 def clean_by_half_hour(rows: DataFrame, checkpoint: tuple[str, str] | None) -> DataFrame:
     """Kept rows of consecutive half hours after ``checkpoint``, with BatchStart."""
     rows = rows.withColumn("BatchStart", half_hour(F.col("CDCProcessedAt")))
