@@ -173,6 +173,19 @@ def orders_up_to_date(
     return up_to_date(headers, header_events, ["OrderID"]), up_to_date(lines, line_events, ["OrderID", "ProductID"])
 
 
+def missing_events(snapshot: DataFrame, rebuilt: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The changes that turn ``rebuilt`` into ``snapshot``: Operation and the columns of the table.
+
+    An insert for a row that only the snapshot has, a delete (with the old
+    row) for one that it lacks, an after-image for one with any other value.
+    NULL equals NULL only.
+    """
+    sides = [table.select(*key, F.struct(*snapshot.columns).alias(side)) for side, table in (("_new", snapshot), ("_old", rebuilt))]
+    operation = F.when(F.col("_old").isNull(), INSERT).when(F.col("_new").isNull(), DELETE).when(~F.col("_new").eqNullSafe(F.col("_old")), AFTER)
+    found = sides[0].join(sides[1], list(key), "full").select(operation.alias("Operation"), F.coalesce("_new", "_old").alias("_row"))
+    return found.filter(F.col("Operation").isNotNull()).select("Operation", "_row.*")
+
+
 def late_changes(feed: DataFrame, source: str, cutoff) -> DataFrame:
     """Changes first extracted after ``cutoff`` at or below that time's checkpoint.
 

@@ -223,6 +223,56 @@ def scd2_replay(
     )
 
 
+def scd2_splice(history: DataFrame, snapshots: DataFrame, spec: Scd2Spec, at, night_col: str = "SnapshotAt") -> DataFrame:
+    """``history`` with the extract of the night ``at``, which it lacks, put in its place in time.
+
+    A history is a short list of snapshots: the start of each version. Where
+    the late extract shows other values than were in force then, it may start
+    a version, and so may the night that next shows the member. Merging these
+    few rows anew splits and joins the versions concerned. The result is that
+    of merging all nights in order, except that members keep their surrogate
+    keys and new ones are numbered after them.
+
+    ``snapshots`` holds the late extract and those of all later nights. Only
+    members that the late extract changes are touched.
+    """
+    ts, alternate = ntz_literal(at), spec.alternate_key
+    columns = ["_night", alternate, *spec.tracked]
+    rows = snapshots.select(F.col(night_col).alias("_night"), *spec.stored(snapshots)).dropDuplicates(["_night", alternate]).select(*columns)
+    in_force = history.filter((F.col("StartDate") <= ts) & (F.col("EndDate").isNull() | (F.col("EndDate") > ts)))
+    old = in_force.select(F.col(alternate).alias("_alt"), *[F.col(c).alias(f"_old_{c}") for c in spec.tracked])
+    joined = rows.filter(F.col("_night") == ts).join(old, F.col(alternate) == F.col("_alt"), "left")
+    same = F.lit(True)
+    for new, before in zip(compared_values(joined, spec), compared_values(joined, spec, "_old_")):
+        same = same & new.eqNullSafe(before)
+    changed = joined.filter(F.col("_alt").isNull() | ~same).select(*columns)
+    touched = changed.select(F.col(alternate).alias("_touched"))
+    of_touched = F.col(alternate) == F.col("_touched")
+
+    following = rows.filter(F.col("_night") > ts).join(touched, of_touched, "left_semi")
+    following = following.groupBy(alternate).agg(F.min_by(F.struct(*columns), "_night").alias("_next")).select("_next.*")
+    starts = history.join(touched, of_touched, "left_semi").select(F.col("StartDate").alias("_night"), *columns[1:])
+    following = following.join(starts, ["_night", alternate], "left_anti").select(*columns)
+    short = starts.unionByName(following).unionByName(changed)
+    merged = scd2_replay(short, replace(spec, stored=lambda df: [F.col(c) for c in columns[1:]]), "_night").drop(spec.key_name)
+
+    known = history.select(F.col(alternate).alias("_k"), spec.key_name).distinct()
+    keyed = merged.join(known, F.col(alternate) == F.col("_k"), "left").drop("_k")
+    new = keyed.filter(F.col(spec.key_name).isNull()).drop(spec.key_name)
+    new = dense_rank_keys(new, [alternate], spec.key_name, start=max_key(history, spec.key_name) + 1)
+    kept = history.join(touched, of_touched, "left_anti")
+    return kept.unionByName(keyed.filter(F.col(spec.key_name).isNotNull())).unionByName(new).select(*spec.columns)
+
+
+def history_differences(before: DataFrame, after: DataFrame, spec: Scd2Spec) -> DataFrame:
+    """History rows found in only one of two states, surrogate keys aside: Change is 'removed' or 'added'."""
+    columns = [c for c in spec.columns if c != spec.key_name]
+    sides = before.select(*columns), after.select(*columns)
+    changes = (("removed", sides[0].exceptAll(sides[1])), ("added", sides[1].exceptAll(sides[0])))
+    out = [rows.select(F.lit(name).alias("Change"), spec.alternate_key, "Version", *spec.tracked, "StartDate", "EndDate", "IsCurrent") for name, rows in changes]
+    return out[0].unionByName(out[1])
+
+
 def history_integrity(history: DataFrame, alternate_key: str) -> DataFrame:
     """Per key: versions, max version, current and open rows, gaps, first start.
 

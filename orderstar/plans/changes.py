@@ -427,6 +427,26 @@ def late_change_repair_job(spark: SparkSession, base: str) -> DataFrame:
     return lines.select("OrderID", "ProductID", "LateChanges", "IsDeleted", *AP.AMOUNT_FIELDS, "AllocatedFreight")
 
 
+def repair_gap(
+    spark: SparkSession, target: str, snapshot: tuple[DataFrame, DataFrame], rebuilt: tuple[DataFrame, DataFrame], batch_id: int, run_ts=APPLY_RUN,
+) -> tuple[DataFrame, DataFrame]:
+    """Bring the live fact up to a fresh snapshot after changes were lost; returns the header and line events applied.
+
+    Both arguments hold order headers and order lines: as the source has them
+    now, and as the changes that are left give them. Their differences are
+    applied as one batch at a position right after the checkpoints.
+    """
+    marks = apply_checkpoints(spark, target, batch_id).values()
+    position = {"StartLSN": F.lit(max(marks)[0]), "SeqVal": F.lit("g"), "CDCProcessedAt": ntz_literal(run_ts)}  # after every hexadecimal SeqVal
+    keys = (["OrderID"], ["OrderID", "ProductID"])
+    events = [
+        W.stored(C.missing_events(now, then, key).withColumns(position), name)
+        for now, then, key, name in zip(snapshot, rebuilt, keys, ("missing_orders", "missing_lines"))
+    ]
+    apply_cycle(spark, target, *events, batch_id=batch_id, run_ts=run_ts, snapshot_headers=snapshot[0])
+    return events[0], events[1]
+
+
 def first_night(spark: SparkSession, t: SourceTables) -> str:
     """Refresh a new warehouse from ``t``; the folder of its night."""
     warehouse = new_run_dir(spark, "warehouse")

@@ -111,6 +111,20 @@ def scd2_product_replay_job(spark: SparkSession, base: str) -> DataFrame:
     return H.scd2_replay(_products(spark, base), HS.PRODUCT)
 
 
+def scd2_missed_night_repair_job(spark: SparkSession, base: str) -> DataFrame:
+    """History rows that change when the third night's extract arrives after all others."""
+    snaps = _products(spark, base)
+    nights = first_nights(snaps, 3)
+    at = nights[2] if len(nights) == 3 else None
+    in_time = snaps if at is None else snaps.filter(F.col("SnapshotAt") != ntz_literal(at))
+    before = stored(H.scd2_replay(in_time, HS.PRODUCT), "history_product")
+    if at is None:
+        return H.history_differences(before, before, HS.PRODUCT)
+    since = snaps.filter(F.col("SnapshotAt") >= ntz_literal(at))
+    after = stored(H.scd2_splice(before, since, HS.PRODUCT, at), "history_product")
+    return H.history_differences(before, after, HS.PRODUCT)
+
+
 def dimension_history_integrity_job(spark: SparkSession, base: str) -> DataFrame:
     return H.history_integrity(scd2_product_replay_job(spark, base), "ProductAlternateKey")
 

@@ -15,7 +15,7 @@ from orderstar.operators import scd2 as H
 from orderstar.plans import history as P
 from orderstar.plans import warehouse as W
 from orderstar.sources.tables import SourceTables
-from tests.oracle import assert_same, reference_sql
+from tests.oracle import assert_same, normalized, reference_sql
 
 JOBS = [
     "scd2_classify", "scd2_summary", "scd2_column_diffs", "scd2_changed_sample",
@@ -158,3 +158,18 @@ def test_every_sales_line_has_one_product_version(spark, odd):
     got = P.sales_with_product_version_job(spark, odd)
     assert got.columns == ["OrderID", "ProductID", "OrderDate", "UnitPrice", "ProductVersion", "ListPrice"]
     assert got.count() == got.select("OrderID", "ProductID").distinct().count() > 0
+
+
+def test_a_late_night_gives_the_history_of_nights_in_order(spark, small, odd):
+    for base in (small, odd):
+        snaps = SourceTables(spark, base).product_snapshots
+        nights = sorted(r[0] for r in snaps.select("SnapshotAt").distinct().collect())
+        whole = H.scd2_replay(snaps, HS.PRODUCT).drop("ProductKey")
+        for at in (nights[0], nights[2], nights[-1]):
+            on_time = snaps.filter(F.col("SnapshotAt") != ntz_literal(at))
+            before = W.stored(H.scd2_replay(on_time, HS.PRODUCT), "before")
+            after = W.stored(H.scd2_splice(before, snaps.filter(F.col("SnapshotAt") >= ntz_literal(at)), HS.PRODUCT, at), "after")
+            assert normalized(map(tuple, after.drop("ProductKey").collect())) == normalized(map(tuple, whole.collect()))
+            keys = after.select("ProductAlternateKey", "ProductKey").distinct()
+            assert keys.count() == keys.select("ProductKey").distinct().count() == keys.select("ProductAlternateKey").distinct().count()
+            assert before.select("ProductAlternateKey", "ProductKey").distinct().exceptAll(keys).count() == 0
