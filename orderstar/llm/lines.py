@@ -95,7 +95,7 @@ def drop_repeated_lines(docs: DataFrame, documents: int = 10, batches: int = 4,
     return (
         docs.select("*", *row).join(keep, ["__r1", "__r2"], "left")
         .select(
-            *[c for c in docs.columns if c != text_col], F.when(F.col("__keep").isNull(), text).otherwise(F.array_join(left, "\n")).alias(text_col),
+            *[c for c in docs.columns if c not in (text_col, "n_lines", "n_dropped")], F.when(F.col("__keep").isNull(), text).otherwise(F.array_join(left, "\n")).alias(text_col),
             F.size(lines).cast("long").alias("n_lines"),
             F.coalesce(F.size(F.filter("__keep", lambda k: ~k)), F.lit(0)).cast("long").alias("n_dropped"),
         )

@@ -118,7 +118,7 @@ def drop_repeated_passages(docs: DataFrame, span_words: int = SPAN_WORDS, id_col
     repeated = written(spans.groupBy("_span").agg(F.min(place).alias("_first"), F.count("*").alias("_n")).filter("_n > 1").drop("_n"), "repeated-spans")
     later = spans.join(repeated, "_span").filter(place != F.col("_first"))
     cuts = later.groupBy(F.col(id_col).alias("__id"), F.col("__t").alias("__text")).agg(F.collect_set(F.struct("_start", "_end")).alias("__cuts"))
-    passed = [c for c in docs.columns if c != text_col]
+    passed = [c for c in docs.columns if c not in (text_col, "n_removed")]
     marked = keyed.join(cuts, keyed[id_col].eqNullSafe(cuts["__id"]) & (keyed["__t"] == cuts["__text"]), "left").drop("__id", "__text", "__t")
     fields = ", ".join([*(f"`{c}` {type_of(docs, c)}" for c in passed), f"`{text_col}` string", "n_removed long"])
     return marked.mapInArrow(remove, fields)

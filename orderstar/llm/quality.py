@@ -100,14 +100,15 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col
 
     Documents of a thinned class weigh more, so that scores are probabilities
     among all labelled documents, however many of them are used.
-    Without both classes there is nothing to learn: the result is None.
+    Other labels are left out. Without both classes there is nothing to learn:
+    the result is None.
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text_col):
             yield batch_of([("label", batch.column("label")), ("stands_for", batch.column("stands_for")), ("x", pa.array(list(statistics(texts_of(batch, text_col))), pa.list_(pa.float64())))])
 
-    known = labels.select(id_col, F.col(label_col).cast("double").alias("label"))
+    known = labels.filter(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).cast("double").alias("label"))
     # The sample is bounded by rows_per_class, so every executor can hold it.
     sample = F.broadcast(sample_per_class(known, "label", id_col, rows_per_class))
     rows = docs.select(id_col, text_col).join(sample, id_col).select("label", "stands_for", text_col)

@@ -65,8 +65,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_i
 
     Components count as floor(scale * x). Queries are the rows for which
     ``is_query`` holds; a query is not its own candidate. Ties go to the
-    smaller id. Vectors that are null or hold a null or non-finite component
-    take no part; of vectors of different lengths, the common dimensions
+    smaller id. Rows that share an id count as one, with the least of their
+    vectors. Vectors that are null or hold a null or non-finite component take
+    no part; of vectors of different lengths, the common dimensions
     count. Fewer than k candidates give fewer rows.
     """
     x = lambda v: v.cast("double")
@@ -86,8 +87,14 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_i
             out[i, : len(v)] = v
         return out
 
+    def once(rows: pd.DataFrame) -> pd.DataFrame:
+        """One row per id; all rows of an id are in the same shard and block."""
+        if rows["id"].is_unique:
+            return rows
+        return rows.assign(key=rows["v"].map(tuple)).sort_values(["id", "key"]).drop_duplicates("id")
+
     def search(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        found: list = []
+        asked, held, found = once(asked), once(held), []
         if len(asked) and len(held):
             width = max(held["v"].map(len).max(), asked["v"].map(len).max())
             found = max_score(matrix(asked["v"], width), asked["id"].to_numpy(), matrix(held["v"], width), held["id"].to_numpy(), k)

@@ -32,10 +32,11 @@ def from_texts(docs: DataFrame, text_col: str, made: str, compute: Callable[[lis
     """``docs`` with the columns ``made`` (a DDL list), which ``compute`` derives from a list of texts.
 
     Null texts are passed as empty ones. The text itself is left out of the
-    result unless ``keep_text`` is set; all other columns are passed on.
+    result unless ``keep_text`` is set; all other columns are passed on, except
+    those that a made column replaces.
     """
-    passed = [c for c in docs.columns if (keep_text or c != text_col)]
     names = [field.split()[0].strip("`") for field in made.split(", ")]
+    passed = [c for c in docs.columns if c not in names and (keep_text or c != text_col)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text_col):

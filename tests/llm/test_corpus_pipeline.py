@@ -32,7 +32,19 @@ def test_one_of_similar_with_missing_and_repeated_ids(spark):
 def test_documents_below_the_quality_limit_go(spark, small, monkeypatch):
     docs = spark.createDataFrame([(1, "a"), (2, "b")], "doc_id long, text string")
     monkeypatch.setattr(corpus_pipeline.quality, "train", lambda *_: "trees")
-    monkeypatch.setattr(corpus_pipeline.quality, "score", lambda docs, *_, **__: docs.withColumn("_quality", F.col("doc_id") * 0.1 + 0.55))
+    monkeypatch.setattr(corpus_pipeline.quality, "score", lambda docs, *_, **__: docs.withColumn("score", F.col("doc_id") * 0.1 + 0.55))
     assert [r.doc_id for r in corpus_pipeline.good_quality(spark, docs, small).collect()] == [2]
     monkeypatch.setattr(corpus_pipeline.quality, "train", lambda *_: None)
     assert corpus_pipeline.good_quality(spark, docs, small).count() == 2
+
+
+def test_stages_take_any_columns_and_empty_tables(spark, small):
+    names = ["score", "n_lines", "n_dropped", "n_removed", "_row", "_key", "class_id", "label", "toxic"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate([prose(1, 200), prose(2, 200), None, ""])], "doc_id long, text string")
+    docs = rows.withColumns({n: F.lit(n) for n in names})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        for table in (docs, docs.limit(0)):
+            found = stage(spark, table, small)
+            assert found.columns == docs.columns
+            assert all(r[n] == n for r in found.collect() for n in names)
+    assert corpus_pipeline.packed(spark, docs.limit(0), small).count() == 0

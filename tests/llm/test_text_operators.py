@@ -147,7 +147,7 @@ def test_packing_keeps_every_token_once(docs, rows, empty):
 
 
 def test_toxicity_folds_disguises_and_spares_exceptions():
-    lexicon = toxicity.Lexicon({"idiot": 4.0, "trash": 4.0})
+    lexicon = toxicity.Lexicon({"idiot": 4.0, "trash": 4.0}, ("trash can",))
     # Made up for the test: plain, in digits, with Cyrillic letters, inflected, harmless, inside a word, empty.
     said = ["you idiot", "you 1d10t", "you іdіоt", "Idiotic!", "put it in the trash can", "nonidiot", ""]
     assert [w > 0 for w in toxicity.weigh(said, lexicon)] == [True, True, True, True, False, False, False]
@@ -165,6 +165,16 @@ def test_toxicity_learns_unknown_stems(spark, docs, empty):
     assert all(0 <= r.score <= 1 for r in toxicity.score(docs, bare).collect())
 
 
+def test_toxicity_learns_harmless_phrases(spark):
+    # "grobz" is the made-up insult; a "grobz lamp" and a "grobzet" are harmless.
+    said = [(i, prose(i, 40) + (" grobz." if i % 8 < 2 else {2: " grobz lamp here", 3: " grobzet"}.get(i % 40, ""))) for i in range(800)]
+    table = spark.createDataFrame(said, "doc_id long, text string")
+    lexicon = toxicity.train(table, table.select("doc_id", (F.col("doc_id") % 8 < 2).cast("int").alias("toxic")).filter("doc_id < 600"))
+    assert "grobz lamp" in lexicon.exceptions
+    found = {r.doc_id: r.score for r in toxicity.score(table, lexicon).collect()}
+    assert all((found[i] >= 0.5) == (i % 8 < 2) for i in range(600, 800))
+
+
 def test_toxicity_learns_short_words_whole(spark):
     # "gob" is the made-up insult; "gobelin" is harmless.
     said = [(i, prose(i, 40) + (" gob", " gobelin", "", "")[i % 4]) for i in range(200)]
@@ -236,6 +246,8 @@ def test_top_k_matches_brute_force(spark, monkeypatch):
         best = [i for i in np.lexsort((np.arange(300), -scores)) if i != q][:5]
         expected |= {(q, rank + 1, int(i), int(scores[i])) for rank, i in enumerate(best)}
     assert {tuple(r) for r in found} == expected
+    twice = spark.createDataFrame([*held, *held[:60], (50, [9.0] * 12)], "vec_id long, embedding array<double>")
+    assert {tuple(r) for r in search.top_k(twice, F.col("vec_id") % 25 == 0).collect()} == expected
     few = spark.createDataFrame(held[:3], "vec_id long, embedding array<double>")
     assert search.top_k(few, F.col("vec_id") == 0).count() == 2
     assert search.top_k(few.limit(0), F.col("vec_id") == 0).count() == 0
