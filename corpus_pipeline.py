@@ -17,9 +17,15 @@ from orderstar.llm.storage import remainder, written
 from orderstar.sources.tables import SourceTables
 
 
-def _document_columns(changed: DataFrame, docs: DataFrame) -> DataFrame:
-    """The columns of ``docs``, with the length that the text has now."""
-    return changed.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+def _apart(docs: DataFrame) -> DataFrame:
+    """Id and text, with all other columns in one, so that none can clash with those of an operator."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("_row"))
+
+
+def _together(changed: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again, with the length that the text has now."""
+    new = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
+    return changed.select(*[new.get(c, F.col("_row").getField(c)).alias(c) for c in docs.columns])
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,13 +34,13 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     trees = quality.train(docs, labels)
     if trees is None:
         return docs
-    scored = quality.score(docs, trees, score_col="_quality", keep_text=True)
-    return scored.filter(F.col("_quality") >= quality.GOOD).select(*docs.columns)
+    scored = quality.score(_apart(docs), trees, keep_text=True).filter(F.col("score") >= quality.GOOD)
+    return scored.select(*[F.col("text") if c == "text" else F.col("_row").getField(c).alias(c) for c in docs.columns])
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the lines found in ten documents or more."""
-    return _document_columns(lines.drop_repeated_lines(docs), docs)
+    return _together(lines.drop_repeated_lines(_apart(docs)), docs)
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,14 +50,15 @@ def one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     those without an id come last. Rows that share both count as one document.
     """
     key = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
-    found = jaccard.similar_documents(docs.select(key.alias("_key"), "text"), id_col="_key")
+    keyed = docs.select(key.alias("_key"), "text", F.struct(*docs.columns).alias("_row"))
+    found = jaccard.similar_documents(keyed.select("_key", "text"), id_col="_key")
     first = found.filter(F.col("_key") == F.col("class_id")).select("_key")
-    return docs.withColumn("_key", key).join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    return keyed.select("_key", "_row").join(first, "_key", "left_semi").dropDuplicates(["_key"]).select("_row.*")
 
 
 def unrepeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without passages that an earlier one holds already."""
-    return _document_columns(passages.drop_repeated_passages(docs), docs)
+    return _together(passages.drop_repeated_passages(_apart(docs)), docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
