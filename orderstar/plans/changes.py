@@ -18,6 +18,7 @@ from orderstar.operators import cdc as C
 from orderstar.operators import fact as FT
 from orderstar.operators import histories as HS
 from orderstar.operators import lookups as L
+from orderstar.operators import planning as PL
 from orderstar.operators import quality as Q
 from orderstar.operators import scd2 as H
 from orderstar.functions.dates import date_key, ntz_literal
@@ -321,6 +322,13 @@ def apply_checkpoints(spark: SparkSession, target: str, before_batch: int) -> di
     return {r["TableName"]: (r["LastProcessedLSN"], r["LastProcessedSeqVal"]) for r in rows}
 
 
+def require_resolved(applied: DataFrame) -> None:
+    """Raise when a change breaks a strict rule, naming a few of them."""
+    bad = AP.unresolved(applied)
+    if not bad.isEmpty():
+        raise AP.ApplyFailed(f"unresolvable changes: {bad.select('OrderID', 'ProductID', 'CDCStartLSN').limit(5).collect()}")
+
+
 def apply_cycle(
     spark: SparkSession,
     target: str,
@@ -358,11 +366,7 @@ def apply_cycle(
         snapshot_headers=snapshot_headers,
     ).persist()
     try:
-        bad = AP.unresolved(applied)
-        if not bad.isEmpty():
-            raise AP.ApplyFailed(
-                f"unresolvable changes: {bad.select('OrderID', 'ProductID', 'CDCStartLSN').limit(5).collect()}"
-            )
+        require_resolved(applied)
         out = AP.versions(applied)
         Q.require_financials(out)
         written = append_versions(out, target, batch_id)
@@ -399,9 +403,7 @@ def replay_orders(
     log = fact_log_of(spark, target, before_batch=batch_id).filter(near).join(named, "OrderID", "left_semi")
     fixed = AP.corrections(log, *events, warehouse_dimensions(spark, target), run_ts, snapshot_headers).persist()
     try:
-        bad = AP.unresolved(fixed)
-        if not bad.isEmpty():
-            raise AP.ApplyFailed(f"unresolvable changes: {bad.select('OrderID', 'ProductID', 'CDCStartLSN').limit(5).collect()}")
+        require_resolved(fixed)
         out = AP.versions(fixed)
         Q.require_financials(out)
         return append_versions(out, target, batch_id)
@@ -474,6 +476,25 @@ def fact_live_totals_job(spark: SparkSession, base: str) -> DataFrame:
     return live.agg(F.count(F.lit(1)).alias("LiveRows"), F.count_distinct("OrderID").alias("Orders"), *sums)
 
 
+def net_sales_restatement_job(spark: SparkSession, base: str) -> DataFrame:
+    """How the captured changes restated each month's net sales since the nightly load.
+
+    Only the lines of changed orders are compared; the rest is summed once.
+    """
+    t = _t(spark, base)
+    night, (orders, details) = first_night(spark, t), _clean(t)
+    changed = W.stored(orders.select("OrderID").union(details.select("OrderID")).distinct(), "changed_orders")
+    dates = t.order_headers.select("OrderID", "OrderDate")
+    loaded = spark.read.parquet(f"{night}/fact_sales").join(changed, "OrderID", "left_semi").join(dates, "OrderID")
+    applied = W.stored(
+        AP.apply_changes(loaded, orders, details, warehouse_dimensions(spark, night), APPLY_RUN, snapshot_headers=t.order_headers, carried=("OrderDate",)),
+        "restated_lines",
+    )
+    require_resolved(applied)
+    live = FT.fact_current(loaded.unionByName(applied.drop("_fail")))
+    return PL.net_sales_restatement(FT.sales_lines(t.order_headers, t.order_details, ["OrderDate"]), loaded, live)
+
+
 def cdc_line_upsert_job(spark: SparkSession, base: str) -> DataFrame:
     """Versions created, updated or revived by line inserts and updates."""
     _, out = apply_everything(spark, base)

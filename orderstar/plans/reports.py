@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderstar.operators import analytics as A
+from orderstar.operators import planning as PL
 from orderstar.sources.tables import SourceTables
 
 
@@ -129,3 +130,21 @@ def approx_order_value_quantiles_report(spark: SparkSession, base: str) -> DataF
     """Estimated median and 90th percentile of order value per year."""
     t = _t(spark, base)
     return A.approx_order_value_quantiles(t.order_headers, t.order_details)
+
+
+def product_demand_forecast_report(spark: SparkSession, base: str) -> DataFrame:
+    """Forecast monthly demand per product, and the forecast of the last months beside what was sold."""
+    t = _t(spark, base)
+    return PL.product_demand_forecast(t.order_headers, t.order_details)
+
+
+def products_bought_together_report(spark: SparkSession, base: str) -> DataFrame:
+    """The five products most often bought together with each product."""
+    t = _t(spark, base)
+    return PL.products_bought_together(t.order_headers, t.order_details)
+
+
+def customer_cohort_retention_report(spark: SparkSession, base: str) -> DataFrame:
+    """Customers of each first-order month that keep ordering, and what they spend."""
+    t = _t(spark, base)
+    return PL.customer_cohort_retention(t.order_headers, t.order_details)

@@ -14,6 +14,7 @@ REPORTS = [
     "discount_trend_by_month", "sales_by_quarter", "sales_by_category",
     "top_products", "top_customers", "sales_by_country", "sales_by_employee",
     "orders_by_employee", "freight_by_employee", "sales_by_reporting_line",
+    "products_bought_together", "customer_cohort_retention",
 ]
 
 
