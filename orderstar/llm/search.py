@@ -1,63 +1,102 @@
 """Exact top-k inner-product search with MaxScore.
 
 Each dimension of a vector is a term and its component the term's weight.
-Vectors are dealt to shards by a hash of their id, queries to blocks, and
-every block meets every shard in a task of its own. There, the terms that can
-still lift a vector into the top k (essential) are summed for all vectors,
-and the others are looked up only for vectors that remain competitive. The
-best k of each shard are merged per query.
+Vectors are dealt to shards once, by a hash of their id, and stay there as
+postings: the weights of each term, one after the other. Only the queries are
+sent to every shard. There, the terms that a vector needs to reach the top k
+(essential, by their score bounds alone) are summed posting by posting, and the
+others are looked up only for vectors that remain competitive. The best k of
+each shard are merged per query.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SHARD_ROWS, BLOCK_ROWS = 16_384, 1_024
-_CHUNK = 2_048
-
-
-def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """Positions of the k highest scores, ties to the smaller id."""
-    return np.lexsort((ids, -scores))[:k]
-
-
-def max_score(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[int, int, int]]:
-    """(query id, vector id, score) of the k best of ``vectors`` for each query, its own id excepted.
-
-    ``vectors`` and ``queries`` are matrices of integers held as doubles, so
-    sums are exact below 2**53.
-    """
-    found = []
-    high, low = vectors.max(0), vectors.min(0)
-    for q, own in zip(queries, query_ids.tolist()):
-        bound = np.maximum(q * high, q * low)  # the most that each term can add
-        terms = np.argsort(-(bound - np.minimum(q * high, q * low)), kind="stable")
-        rest = np.append(np.cumsum(bound[terms][::-1])[::-1], 0.0)
-        top, top_ids = np.empty(0), np.empty(0, np.int64)
-        for start in range(0, len(vectors), _CHUNK):
-            part, part_ids = vectors[start : start + _CHUNK], ids[start : start + _CHUNK]
-            alive = np.flatnonzero(part_ids != own)
-            least = top.min() if len(top) == k else -math.inf
-            # Essential terms: without them, no vector can reach the k-th best score so far.
-            split = max(1, int(np.searchsorted(-rest, -least, "right"))) if least > -math.inf else len(terms)
-            split = max(split, len(terms) // 2)
-            total = part[np.ix_(alive, terms[:split])] @ q[terms[:split]]
-            while split < len(terms) and len(alive):
-                fit = total + rest[split] >= least
+from orderstar.llm.textarrays import batch_of
+
+SHARD_ROWS = 16_384
+_FIRST, _PROBES = 1_024, 4
+
+
+def _matrix(column: pa.Array) -> np.ndarray:
+    """The vectors of a list column as rows of doubles, shorter ones filled up with zeros."""
+    size = pc.list_value_length(column).to_numpy(zero_copy_only=False)
+    out = np.zeros((len(size), size.max(initial=0)))
+    out[np.arange(out.shape[1]) < size[:, None]] = column.flatten().to_numpy(zero_copy_only=False)
+    return out
+
+
+class Postings:
+    """The vectors of a shard by term. Weights are integers held as doubles, so sums are exact below 2**53."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+        self.ids, self.weights = ids, np.ascontiguousarray(vectors.T)
+        self.high, self.low = vectors.max(0), vectors.min(0)
+
+    def best(self, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, scores) of the ``k`` best vectors other than ``own``, ties to the smaller id."""
+        q = np.zeros(len(self.weights))
+        q[: len(query)] = query[: len(q)]
+        most, least = np.maximum(q * self.high, q * self.low), np.minimum(q * self.high, q * self.low)
+        terms = np.argsort(least - most, kind="stable")  # those that tell vectors apart best come first
+        rest = np.append(np.cumsum(most[terms][::-1])[::-1], 0.0)  # the most that the terms from here on can add
+        ids, scores, entry = np.empty(0, np.int64), np.empty(0), -math.inf
+        for part in (slice(0, _FIRST), slice(_FIRST, None)):  # the first vectors only set the score to beat
+            weak = np.flatnonzero(rest < entry)
+            at = int(weak[0]) if len(weak) else len(terms)
+            total = np.zeros(len(self.ids[part]))
+            for term in terms[:at]:
+                total += q[term] * self.weights[term, part]
+            alive = np.flatnonzero((total + rest[at] >= entry) & (self.ids[part] != own))
+            total = total[alive]
+            while at < len(terms) and len(alive):
+                for term in terms[at : at + _PROBES]:
+                    total += q[term] * self.weights[term, part][alive]
+                at = min(at + _PROBES, len(terms))
+                fit = total + rest[at] >= entry
                 alive, total = alive[fit], total[fit]
-                probe = terms[split : split + 8]
-                total = total + part[np.ix_(alive, probe)] @ q[probe]
-                split += len(probe)
-            scores, kept = np.concatenate([top, total]), np.concatenate([top_ids, part_ids[alive]])
-            best = _best(scores, kept, k)
-            top, top_ids = scores[best], kept[best]
-        found += [(own, int(i), int(s)) for i, s in zip(top_ids, top)]
-    return found
+            ids, scores = np.append(ids, self.ids[part][alive]), np.append(scores, total)
+            top = np.lexsort((ids, -scores))[:k]
+            ids, scores = ids[top], scores[top]
+            entry = scores[-1] if len(scores) == k else -math.inf
+        return ids, scores
+
+
+def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Results of each shard, whose vectors come before its queries, both sorted by id."""
+    shard, held, postings, last = None, [], None, None
+    for batch in batches:
+        shards, asks, ids = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("shard", "asks", "id"))
+        if not len(ids):
+            continue
+        cuts = np.flatnonzero((shards[1:] != shards[:-1]) | (asks[1:] != asks[:-1])) + 1
+        for start, end in zip([0, *cuts], [*cuts, len(ids)]):
+            if shards[start] != shard:
+                shard, held, postings = shards[start], [], None
+            new = np.append((shard, asks[start], ids[start]) != last, ids[start + 1 : end] != ids[start : end - 1])
+            last = (shard, asks[start], ids[end - 1])
+            own = ids[start:end][new]
+            vectors = batch.column("v").slice(start, end - start).filter(pa.array(new))
+            if not asks[start]:
+                held.append((own, vectors))
+                continue
+            if postings is None and held:
+                postings = Postings(np.concatenate([i for i, _ in held]), _matrix(pa.concat_arrays([v for _, v in held])))
+                held = []
+            if postings is not None and len(own):
+                found = [postings.best(q, i, k) for q, i in zip(_matrix(vectors), own)]
+                yield batch_of([
+                    ("query_id", np.repeat(own, [len(i) for i, _ in found])), ("vec_id", np.concatenate([i for i, _ in found])),
+                    ("score", np.concatenate([s for _, s in found]).astype(np.int64)),
+                ])
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding", scale: int = 256) -> DataFrame:
@@ -75,31 +114,13 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_i
     whole = vectors.filter(F.col(vector_col).isNotNull() & F.forall(vector_col, finite) & F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.transform(vector_col, lambda v: F.floor(x(v) * scale).cast("double")).alias("v"), is_query.alias("asks")
     )
-    rows, asking = whole.agg(F.count("*"), F.count_if(F.col("asks"))).first()
-    shards, blocks = max(1, math.ceil(rows / SHARD_ROWS)), max(1, math.ceil(asking / BLOCK_ROWS))
-    dealt = lambda n, seed: F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(n)).cast("int")
-    candidates = whole.select("id", "v", dealt(shards, 1).alias("shard"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-    queries = whole.filter("asks").select("id", "v", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), dealt(blocks, 2).alias("block"))
-
-    def matrix(column: pd.Series, width: int) -> np.ndarray:
-        out = np.zeros((len(column), width))
-        for i, v in enumerate(column):
-            out[i, : len(v)] = v
-        return out
-
-    def once(rows: pd.DataFrame) -> pd.DataFrame:
-        """One row per id; all rows of an id are in the same shard and block."""
-        if rows["id"].is_unique:
-            return rows
-        return rows.assign(key=rows["v"].map(tuple)).sort_values(["id", "key"]).drop_duplicates("id")
-
-    def search(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        asked, held, found = once(asked), once(held), []
-        if len(asked) and len(held):
-            width = max(held["v"].map(len).max(), asked["v"].map(len).max())
-            found = max_score(matrix(asked["v"], width), asked["id"].to_numpy(), matrix(held["v"], width), held["id"].to_numpy(), k)
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype("int64")
-
-    of_shards = queries.groupBy("shard", "block").cogroup(candidates.groupBy("shard", "block")).applyInPandas(search, "query_id long, vec_id long, score long")
+    rows, largest = whole.agg(F.count("*"), F.max(F.array_max(F.transform("v", lambda v: F.abs(v))))).first()
+    shards = max(1, math.ceil(rows / SHARD_ROWS))
+    # Sent as the smallest type that holds every component.
+    packed = F.col("v").cast(next((f"array<{t}>" for t, bits in (("short", 15), ("int", 31)) if (largest or 0) < 2**bits), "array<double>"))
+    held = whole.select("id", packed.alias("v"), F.lit(False).alias("asks"), F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"))
+    queries = whole.filter("asks").select("id", packed.alias("v"), "asks", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
+    dealt = held.unionByName(queries).repartition("shard").sortWithinPartitions("shard", "asks", "id", "v")
+    of_shards = dealt.mapInArrow(lambda batches: _search(batches, k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return of_shards.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -231,8 +231,7 @@ def test_bpe_round_trip_and_cutting(docs, rows, empty):
 
 def test_top_k_matches_brute_force(spark, monkeypatch):
     monkeypatch.setattr(search, "SHARD_ROWS", 60)
-    monkeypatch.setattr(search, "BLOCK_ROWS", 4)
-    monkeypatch.setattr(search, "_CHUNK", 16)
+    monkeypatch.setattr(search, "_FIRST", 16)
     draw = np.random.default_rng(3)
     vectors = np.round(draw.normal(size=(300, 12)), 1)
     vectors[100:140] = vectors[100]  # ties
@@ -253,6 +252,22 @@ def test_top_k_matches_brute_force(spark, monkeypatch):
     assert search.top_k(few.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+def test_score_bounds_alone_leave_terms_out(monkeypatch):
+    monkeypatch.setattr(search, "_FIRST", 50)
+    draw = np.random.default_rng(4)
+    for shift in (0, -300, 300):  # mixed, all negative and all positive weights
+        vectors = np.round(draw.normal(size=(400, 30)) * np.geomspace(100, 1, 30)) + shift
+        vectors[7:90] = vectors[7]
+        postings = search.Postings(np.arange(400), vectors)
+        for own in range(0, 400, 10):
+            for query in (vectors[own], vectors[own, :9], np.append(vectors[own], 5.0)):
+                width = min(len(query), 30)
+                scores = vectors[:, :width] @ query[:width]
+                best = [i for i in np.lexsort((np.arange(400), -scores)) if i != own][:5]
+                ids, found = postings.best(query, own, 5)
+                assert ids.tolist() == best and found.tolist() == scores[best].tolist()
+
+
 def test_repeated_lines_go_everywhere(spark, docs, empty):
     texts = [(i, f"Own line {i}\n  COMMON line\t\n\nlast{i % 3}") for i in range(12)]
     found = {r.doc_id: r for r in lines.drop_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string"), documents=5).collect()}
