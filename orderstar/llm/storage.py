@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -12,13 +13,13 @@ from orderstar.llm.textarrays import batch_of, slices, texts_of
 from orderstar.session import new_run_dir
 
 
-def written(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """``df`` written to a new folder of the shared storage and read back.
+def written(df: DataFrame, name: str, partition_by: Sequence[str] = (), inside: str | None = None) -> DataFrame:
+    """``df`` written to a new folder (``inside`` another, or in the shared storage) and read back.
 
     Later stages start from the files, so a lost executor costs no more than
     its own tasks, and every reader sees the same rows.
     """
-    path = new_run_dir(df.sparkSession, name)
+    path = f"{inside}/{name}-{uuid.uuid4().hex[:12]}" if inside else new_run_dir(df.sparkSession, name)
     writer = df.write.partitionBy(*partition_by) if partition_by else df.write
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -286,6 +286,23 @@ def test_line_runs_are_merged_by_level(spark):
     assert index.repeated(5).count() == 1 and index.repeated(1).count() == 6
 
 
+def test_a_saved_line_index_counts_earlier_tables(spark, tmp_path):
+    texts = [(i, f"common\nown {i}\npair {i // 2}\nhalf {i % 2}") for i in range(18)]
+    whole = spark.createDataFrame(texts, "doc_id long, text string")
+    tables = [whole.filter(F.col("doc_id").between(first, first + 5)) for first in (0, 6, 12)]
+    for table in tables[:2]:
+        index = lines.LineIndex.load(spark, str(tmp_path), fan_out=2)
+        lines.drop_repeated_lines(table, 9, 1, index=index)
+        index.save(spark)
+    stopped = lines.LineIndex.load(spark, str(tmp_path), fan_out=2)
+    lines.drop_repeated_lines(tables[2], 9, 1, index=stopped)  # never saved
+    index = lines.LineIndex.load(spark, str(tmp_path), fan_out=2)
+    assert [len(level) for level in index.levels] == [0, 1] and index.version == 2
+    found = lines.drop_repeated_lines(tables[2], 9, 1, index=index)
+    assert {tuple(r) for r in found.collect()} == {tuple(r) for r in lines.drop_repeated_lines(whole, 9).filter("doc_id >= 12").collect()}
+    assert {r.text for r in found.collect()} == {f"own {i}\npair {i // 2}" for i in range(12, 18)}
+
+
 def test_passages_without_capitals_or_marks_share_a_span_anywhere():
     pick = random.Random(1)
     said = lambda n: " ".join(pick.choices(WORDS, k=n))
