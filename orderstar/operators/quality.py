@@ -6,13 +6,14 @@ write (a ``raise_error`` column could be pruned away by the optimizer).
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.functions.money import TOTAL
+from orderstar.operators.apply import touched_ranges
 
 MONEY_COLUMNS = ("GrossSales", "DiscountAmount", "NetSales", "AllocatedFreight")
 
@@ -66,17 +67,39 @@ def fact_totals(fact: DataFrame) -> DataFrame:
     return fact.agg(*[F.sum(c).cast(TOTAL).alias(c) for c in MONEY_COLUMNS])
 
 
-def fact_differences(live: DataFrame, reload: DataFrame) -> DataFrame:
-    """Lines that only one of two facts holds, or whose money columns differ, with both sides' values."""
-    line = ["OrderID", "ProductID"]
-    sides = [
-        fact.select(*line, F.lit(True).alias(f"_{side}"), *[F.col(c).alias(f"{side}{c}") for c in MONEY_COLUMNS])
-        for side, fact in (("Live", live), ("Reload", reload))
+def _differing(one: DataFrame, other: DataFrame, span: int) -> DataFrame:
+    """OrderID of the first order of every ``span`` orders whose lines or money columns are not the same in both facts."""
+    first = F.col("OrderID") - F.pmod("OrderID", F.lit(span))
+    values = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("OrderID", "ProductID", *MONEY_COLUMNS)]
+    sums = [
+        fact.groupBy(first.alias("OrderID")).agg(F.struct(F.count(F.lit(1)), F.sum(F.xxhash64(*values).cast("decimal(20,0)"))).alias(side))
+        for side, fact in (("one", one), ("other", other))
+    ]
+    return sums[0].join(sums[1], "OrderID", "full").filter(~F.col("one").eqNullSafe(F.col("other"))).select("OrderID")
+
+
+def fact_differences(live: DataFrame, reload: DataFrame, spans: Sequence[int] = (4096, 1)) -> DataFrame:
+    """Lines that only one of two facts holds, or whose money columns differ, with both sides' values.
+
+    Checksums are compared first, of ranges of ``spans[0]`` orders, then of
+    smaller ones inside those that differ, and so on. Only the lines of the
+    last ones are matched, so two facts that agree but for a few orders cost
+    little more than a scan each, however equal their totals are.
+    """
+    line, sides = ["OrderID", "ProductID"], [live, reload]
+    for span in spans:
+        found = _differing(*sides, span).persist()
+        near, first = touched_ranges(found, span=span), F.col("OrderID") - F.pmod("OrderID", F.lit(span))
+        found = found.withColumnRenamed("OrderID", "_first")
+        sides = [side.filter(near).join(found, first == F.col("_first"), "left_semi") for side in sides]
+    named = [
+        side.select(*line, F.lit(True).alias(f"_{name}"), *[F.col(c).alias(f"{name}{c}") for c in MONEY_COLUMNS])
+        for name, side in zip(("Live", "Reload"), sides)
     ]
     differs = F.col("_Live").isNull() | F.col("_Reload").isNull()
     for c in MONEY_COLUMNS:
         differs = differs | ~F.col(f"Live{c}").eqNullSafe(F.col(f"Reload{c}"))
-    return sides[0].join(sides[1], line, "full").filter(differs).drop("_Live", "_Reload")
+    return named[0].join(named[1], line, "full").filter(differs).drop("_Live", "_Reload")
 
 
 def check_not_empty(fact: DataFrame) -> DataFrame:
