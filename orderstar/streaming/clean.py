@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from orderstar.functions.dates import half_hour
 from orderstar.operators import cdc as C
+from orderstar.sources.tables import stream_tables
 
 
 def clean_by_half_hour(rows: DataFrame, checkpoint: tuple[str, str] | None) -> DataFrame:
@@ -56,18 +57,16 @@ def clean_stream(
     target: str,
     checkpoint_dir: str,
     glob: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
 ):
     """Start the cleaning stream over ``feed_dir``; returns the running query.
 
+    ``glob`` narrows the folder to one table. Each half hour must arrive whole
+    in one micro-batch of ``files_per_batch`` files (None: all that have landed).
     Clean rows go to ``<target>/clean/epoch=<id>`` and checkpoints to
     ``<target>/checkpoints/epoch=<id>``, the checkpoint only after the rows.
     """
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    schema = spark.read.parquet(f"{feed_dir}/{glob}" if glob else feed_dir).schema
-    feed = reader.schema(schema).parquet(feed_dir)
+    feed = stream_tables(spark, feed_dir, glob, files_per_batch)
 
     # An empty checkpoint, so that a log that cannot be read is always an error.
     spark.createDataFrame([], "LastLSN string, LastSeqVal string").write.mode("ignore").parquet(f"{target}/checkpoints/epoch=-1")

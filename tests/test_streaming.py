@@ -69,6 +69,16 @@ def test_streaming_sales_match_reference(spark, small):
     assert_same(S.streaming_sales_by_quarter_job(spark, small), small, reference_sql("streaming_sales_by_quarter"))
 
 
+def test_streams_read_tables_of_several_files(spark, small, tmp_path):
+    # order_changes is dealt out by row, so that half hours lie in several files.
+    for name in ("order_changes",):
+        folder = tmp_path / f"{name}.parquet"
+        folder.mkdir()
+        _split(os.path.join(small, f"{name}.parquet"), str(folder), 3, "OrderID")
+    split = str(tmp_path)
+    assert _rows(S.cdc_stream_clean_job(spark, split)) == _rows(S.cdc_stream_clean_job(spark, small))
+
+
 def test_streaming_sales_resume_after_stop(spark, small):
     work = tempfile.mkdtemp(prefix="stream-sales-")
     staged, live = os.path.join(work, "staged"), os.path.join(work, "lines")
