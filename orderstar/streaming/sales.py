@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderstar.functions.money import with_line_financials
 from orderstar.operators.analytics import quarterly
+from orderstar.sources.tables import stream_tables
 
 
 def quarterly_sales_stream(
@@ -22,21 +23,17 @@ def quarterly_sales_stream(
     headers: DataFrame,
     checkpoint_dir: str,
     result_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
     glob: str | None = None,
     schema=None,
 ):
     """Start the streaming aggregate; returns the running query.
 
-    ``lines_dir`` holds order-line Parquet files (``glob`` narrows them);
-    each micro-batch takes ``files_per_batch`` new files. The trigger
-    processes everything available, then stops.
+    ``lines_dir`` holds order-line Parquet files (``glob`` narrows it to one
+    table); each micro-batch takes ``files_per_batch`` new files (None: all that
+    have landed). The trigger processes everything available, then stops.
     """
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    schema = schema or spark.read.parquet(lines_dir if not glob else f"{lines_dir}/{glob}").schema
-    lines = reader.schema(schema).parquet(lines_dir)
+    lines = stream_tables(spark, lines_dir, glob, files_per_batch, schema)
     priced = with_line_financials(lines.join(headers.select("OrderID", "OrderDate"), "OrderID"))
     agg = quarterly(priced)
 

@@ -71,11 +71,12 @@ def test_streaming_sales_match_reference(spark, small):
 
 def test_streams_read_tables_of_several_files(spark, small, tmp_path):
     # order_changes is dealt out by row, so that half hours lie in several files.
-    for name in ("order_changes",):
+    for name in ("order_headers", "order_details", "order_changes"):
         folder = tmp_path / f"{name}.parquet"
         folder.mkdir()
         _split(os.path.join(small, f"{name}.parquet"), str(folder), 3, "OrderID")
     split = str(tmp_path)
+    assert _rows(S.streaming_sales_by_quarter_job(spark, split)) == _rows(S.streaming_sales_by_quarter_job(spark, small))
     assert _rows(S.cdc_stream_clean_job(spark, split)) == _rows(S.cdc_stream_clean_job(spark, small))
 
 
