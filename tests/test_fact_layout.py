@@ -8,6 +8,7 @@ import io
 from pyspark.sql import functions as F
 
 from orderstar.operators import fact as FT
+from orderstar.operators.lookups import of_orders
 from orderstar.plans import warehouse as W
 
 
@@ -37,3 +38,13 @@ def test_numbers_count_only_lines_with_an_order(spark):
     headers = spark.createDataFrame([(2, 5), (5, 1), (3000, 1), (-1, None)], "OrderID long, Freight int").withColumn("Freight", F.col("Freight").cast("decimal(14,2)"))
     got = FT.numbered_lines(lines, headers, headers).select("SalesKey", "OrderID", "ProductID", F.col("AllocatedFreight").cast("double"))
     assert sorted(map(tuple, got.collect())) == [(1, -1, 8, 0.0), (2, 2, 4, 2.5), (3, 2, 9, 2.5), (4, 3000, 1, 1.0)]
+
+
+def test_rows_of_orders_are_found_where_they_lie(spark):
+    # Made-up ids around the ends of blocks, below zero and without a value.
+    ids = [-1025, -1024, -1, 0, 1, 1023, 1024, 5000, None]
+    rows = spark.createDataFrame([(i, n) for n, i in enumerate(ids * 2)], "OrderID long, n int")
+    orders = spark.createDataFrame([(-1024,), (0,), (0,), (1023,), (5000,), (None,), (7,)], "OrderID long")
+    found = of_orders(rows, orders)
+    assert sorted(r.OrderID for r in found.collect()) == [-1024, -1024, 0, 0, 1023, 1023, 5000, 5000]
+    assert found.columns == rows.columns and "SortMergeJoin" not in _plan(found)
