@@ -71,3 +71,11 @@ def test_restated_sales_add_up_to_the_live_fact(spark, small):
     assert all(r.NetSalesBefore + r.Created - r.Deleted + r.Changed == r.NetSalesAfter for r in rows)
     assert sum(r.NetSalesAfter for r in rows) == P.fact_live_totals_job(spark, small).agg(F.sum("NetSales")).first()[0]
     assert all(sum(r[c] != 0 for r in rows) for c in ("Created", "Deleted", "Changed"))
+
+
+def test_more_lines_are_dealt_into_more_tasks(spark, monkeypatch):
+    # Made-up orders of two lines each.
+    orders = spark.range(20).select(F.col("id").alias("OrderID"))
+    details = orders.select("OrderID", F.explode(F.array(F.lit(1), F.col("OrderID") + 2)).alias("ProductID"))
+    monkeypatch.setattr(PL, "LINES_PER_TASK", 4)
+    assert PL.products_bought_together(orders, details).rdd.getNumPartitions() == 11
