@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderstar.operators import fact as FT
 from orderstar.operators.lookups import of_orders
+from orderstar.operators.panels import MONEY, partial_sums
 from orderstar.plans import warehouse as W
 
 
@@ -48,3 +49,13 @@ def test_rows_of_orders_are_found_where_they_lie(spark):
     found = of_orders(rows, orders)
     assert sorted(r.OrderID for r in found.collect()) == [-1024, -1024, 0, 0, 1023, 1023, 5000, 5000]
     assert found.columns == rows.columns and "SortMergeJoin" not in _plan(found)
+
+
+def test_panel_sums_do_not_depend_on_the_number_of_tasks(spark):
+    # Made-up lines of three orders, two of them on one day.
+    lines = spark.range(9).selectExpr(
+        "id % 3 as OrderID", "id as ProductID", "date'2025-01-01' + cast(id % 3 > 1 as int) as OrderDate", "'X' as ShipCountry", "'C' as CustomerID",
+        "1L as EmployeeID", *[f"cast(id as decimal(14,2)) as {c}" for c in MONEY],
+    )
+    one, many = (sorted(map(repr, partial_sums(lines, n).collect())) for n in (1, 5))
+    assert one == many and any("Kind='all'" in r and "Orders=3, Lines=9" in r for r in one)
