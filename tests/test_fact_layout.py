@@ -7,8 +7,9 @@ import io
 
 from pyspark.sql import functions as F
 
+from orderstar.operators import cdc as C
 from orderstar.operators import fact as FT
-from orderstar.operators.lookups import of_orders
+from orderstar.operators.lookups import digest, of_orders
 from orderstar.operators.panels import MONEY, partial_sums
 from orderstar.plans import warehouse as W
 
@@ -51,6 +52,12 @@ def test_rows_of_orders_are_found_where_they_lie(spark):
     assert found.columns == rows.columns and "SortMergeJoin" not in _plan(found)
 
 
+def test_digests_tell_texts_apart_and_do_not_match_nulls(spark):
+    rows = spark.createDataFrame([("a", "bc"), ("ab", "c"), ("a", None), (None, "a"), ("a", "bc")], "x string, y string")  # made-up texts
+    found = [tuple(r) for r in rows.select(*digest("_d", "x", "y")).collect()]
+    assert found[0] == found[4] != found[1] and found[2] == found[3] == (None, None) and len({*found[0], *found[1]}) == 4
+
+
 def test_panel_sums_do_not_depend_on_the_number_of_tasks(spark):
     # Made-up lines of three orders, two of them on one day.
     lines = spark.range(9).selectExpr(
