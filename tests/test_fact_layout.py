@@ -50,6 +50,21 @@ def test_rows_of_orders_are_found_where_they_lie(spark):
     found = of_orders(rows, orders)
     assert sorted(r.OrderID for r in found.collect()) == [-1024, -1024, 0, 0, 1023, 1023, 5000, 5000]
     assert found.columns == rows.columns and "SortMergeJoin" not in _plan(found)
+    rest = of_orders(rows, orders, others=True)
+    assert rest.unionByName(found).exceptAll(rows).count() == 0 and rest.count() + found.count() == rows.count()
+
+
+def test_lines_without_later_versions_stay_where_they_lie(spark, tmp_path):
+    # Made-up log: a line updated, one deleted, one of an untouched order, and one that the baseline holds twice.
+    schema = "OrderID long, ProductID long, CDCVersion long, IsDeleted int"
+    baseline = spark.createDataFrame([(1, 1, 1, 0), (1, 2, 1, 0), (2, 1, 1, 0), (3, 1, 1, 0), (3, 1, 1, 0)], schema)
+    versions = spark.createDataFrame([(1, 1, 2, 0), (1, 2, 2, 1)], schema)
+    FT.orders_to_rank(baseline, versions).write.parquet(str(tmp_path / "moved"))
+    live = FT.live_fact(baseline, versions, spark.read.parquet(str(tmp_path / "moved")))
+    whole = FT.fact_current(baseline.unionByName(versions))
+    assert sorted(map(tuple, live.collect())) == sorted(map(tuple, whole.collect())) == [(1, 1, 2, 0), (2, 1, 1, 0), (3, 1, 1, 0)]
+    untouched = of_orders(baseline, versions, others=True)
+    assert "hashpartitioning(OrderID" not in _plan(untouched)
 
 
 def test_digests_tell_texts_apart_and_do_not_match_nulls(spark):
