@@ -67,6 +67,16 @@ def test_lines_without_later_versions_stay_where_they_lie(spark, tmp_path):
     assert "hashpartitioning(OrderID" not in _plan(untouched)
 
 
+def test_unchanged_orders_are_not_moved_to_bring_them_up_to_date(spark):
+    # Made-up headers and lines; order 1 is changed and order 2 deleted.
+    headers = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "OrderID long, CustomerID string")
+    lines = spark.createDataFrame([(1, 5, 1, 1, 0), (3, 5, 1, 1, 0)], "OrderID long, ProductID long, UnitPrice int, Quantity int, Discount int")
+    events = spark.createDataFrame([("1", "1", 4, 1, "x"), ("1", "2", 1, 2, "b")], "StartLSN string, SeqVal string, Operation int, OrderID long, CustomerID string")
+    line_events = spark.createDataFrame([("1", "3", 4, 1, 5, 2, None, 0)], "StartLSN string, SeqVal string, Operation int, OrderID long, ProductID long, UnitPrice int, Quantity int, Discount int")
+    now = C.orders_up_to_date(headers, lines, events, line_events)
+    assert [sorted(map(tuple, df.collect())) for df in now] == [[(1, "x"), (3, "c")], [(1, 5, 2, 0, 0), (3, 5, 1, 1, 0)]]
+
+
 def test_digests_tell_texts_apart_and_do_not_match_nulls(spark):
     rows = spark.createDataFrame([("a", "bc"), ("ab", "c"), ("a", None), (None, "a"), ("a", "bc")], "x string, y string")  # made-up texts
     found = [tuple(r) for r in rows.select(*digest("_d", "x", "y")).collect()]
