@@ -77,6 +77,14 @@ def test_unchanged_orders_are_not_moved_to_bring_them_up_to_date(spark):
     assert [sorted(map(tuple, df.collect())) for df in now] == [[(1, "x"), (3, "c")], [(1, 5, 2, 0, 0), (3, 5, 1, 1, 0)]]
 
 
+def test_orders_that_differ_are_found_by_their_checksums(spark):
+    # Made-up rows: equal, a value in another column, a row twice, and one side only.
+    schema = "OrderID long, a string, b string"
+    one = spark.createDataFrame([(1, "x", None), (2, "x", None), (3, "x", "y"), (3, "x", "y"), (4, None, None)], schema)
+    other = spark.createDataFrame([(1, "x", None), (2, None, "x"), (3, "x", "y"), (5, None, None)], schema)
+    assert sorted(r.OrderID for r in C.differing_orders(one, other).collect()) == [2, 3, 4, 5]
+
+
 def test_digests_tell_texts_apart_and_do_not_match_nulls(spark):
     rows = spark.createDataFrame([("a", "bc"), ("ab", "c"), ("a", None), (None, "a"), ("a", "bc")], "x string, y string")  # made-up texts
     found = [tuple(r) for r in rows.select(*digest("_d", "x", "y")).collect()]
