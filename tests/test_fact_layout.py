@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderstar.operators import cdc as C
 from orderstar.operators import fact as FT
-from orderstar.operators.lookups import digest, of_orders
+from orderstar.operators.lookups import digest, lookup_geography_null_safe, of_orders
 from orderstar.operators.panels import MONEY, partial_sums
 from orderstar.plans import warehouse as W
 
@@ -99,3 +99,23 @@ def test_panel_sums_do_not_depend_on_the_number_of_tasks(spark):
     )
     one, many = (sorted(map(repr, partial_sums(lines, n).collect())) for n in (1, 5))
     assert one == many and any("Kind='all'" in r and "Orders=3, Lines=9" in r for r in one)
+
+
+
+def test_addresses_of_changes_meet_their_members_without_moving_texts(spark):
+    # Made-up addresses: NULL and '' differ, and a NULL city matches nothing.
+    ship = "OrderID long, ShipCountry string, ShipRegion string, ShipCity string, ShipPostalCode string, ShipAddress string"
+    events = spark.createDataFrame([(1, "A", None, "B", "", "x"), (2, "A", "", "B", None, "x"), (3, "A", None, None, None, None)], ship)
+    members = spark.createDataFrame(
+        [(7, "A", None, "B", "", "x", 1), (8, "A", "", "B", None, "x", 1), (9, "A", None, None, None, None, 1), (10, "A", None, "B", "", "x", 0)],
+        "GeographyKey long, Country string, Region string, City string, PostalCode string, Address string, IsCurrent int",
+    ).withColumn("StartDate", F.lit("2025-01-01"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        keys = lookup_geography_null_safe(events, members).select("OrderID", "GeographyKey")
+        shuffles = [line for line in _plan(keys).splitlines() if "Exchange" in line]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(map(tuple, keys.collect())) == [(1, 7), (2, 8), (3, None)]
+    assert shuffles and not any("Country" in line for line in shuffles)
