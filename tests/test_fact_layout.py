@@ -101,6 +101,16 @@ def test_panel_sums_do_not_depend_on_the_number_of_tasks(spark):
     assert one == many and any("Kind='all'" in r and "Orders=3, Lines=9" in r for r in one)
 
 
+def test_lines_are_sorted_once_to_be_numbered(spark):
+    # Made-up lines and headers; order 2 has two headers, so its lines count twice.
+    lines = spark.createDataFrame([(2, 4), (2, 9), (600, 1)], "OrderID long, ProductID long")
+    headers = spark.createDataFrame([(2, 8), (2, 8), (600, 1)], "OrderID long, Freight int").withColumn("Freight", F.col("Freight").cast("decimal(14,2)"))
+    numbered = FT.numbered_lines(lines, headers, headers)
+    assert sorted((r.SalesKey, r.OrderID, r.ProductID, r.LineCount) for r in numbered.collect()) == [(1, 2, 4, 4), (2, 2, 4, 4), (3, 2, 9, 4), (4, 2, 9, 4), (5, 600, 1, 1)]
+    after_shuffle = _plan(numbered).split("rangepartitioning(_block")[0]
+    assert after_shuffle.count("Sort [") == 1
+
+
 
 def test_addresses_of_changes_meet_their_members_without_moving_texts(spark):
     # Made-up addresses: NULL and '' differ, and a NULL city matches nothing.
