@@ -111,7 +111,6 @@ def test_lines_are_sorted_once_to_be_numbered(spark):
     assert after_shuffle.count("Sort [") == 1
 
 
-
 def test_addresses_of_changes_meet_their_members_without_moving_texts(spark):
     # Made-up addresses: NULL and '' differ, and a NULL city matches nothing.
     ship = "OrderID long, ShipCountry string, ShipRegion string, ShipCity string, ShipPostalCode string, ShipAddress string"
