@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 
 from pyspark.sql import functions as F
 
 from orderstar.operators import cdc as C
 from orderstar.operators import fact as FT
-from orderstar.operators.lookups import digest, lookup_geography_null_safe, of_orders
+from orderstar.operators import histories as HS
+from orderstar.operators import scd2 as H
+from orderstar.operators.lookups import digest, lookup_geography_null_safe, of_orders, unresolved_orders
 from orderstar.operators.panels import MONEY, partial_sums
 from orderstar.plans import warehouse as W
+from orderstar.sources.sinks import read_written, write_full_refresh
 
 
 def _plan(df):
@@ -34,6 +38,34 @@ def test_publishing_does_not_move_the_fact(spark):
     assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
 
 
+def test_rising_numbers_are_stored_as_differences(spark, tmp_path):
+    lines = spark.range(20_000).select((F.col("id") + 1).alias("SalesKey"), F.floor(F.col("id") / 4).alias("OrderID")).coalesce(1)
+    write_full_refresh(lines, f"{tmp_path}/lines")
+    assert read_written(lines, f"{tmp_path}/lines").exceptAll(lines).isEmpty()
+    assert sum(f.stat().st_size for f in tmp_path.glob("lines/*.parquet")) < 20_000
+
+
+def test_lookups_and_histories_leave_large_tables_in_place(spark):
+    # Made-up members and orders: one customer is unknown, one category is new, one has changed.
+    orders = spark.createDataFrame([(1, " A", 1), (2, "B", 1), (3, None, 1), (4, "A", 2)], "OrderID long, CustomerID string, EmployeeID long")
+    customers = spark.createDataFrame([("A",), (None,)], "CustomerID string")
+    schema = "CategoryID long, CategoryName string, Description string"
+    one, two = (spark.createDataFrame(rows, schema) for rows in ([(1, "Tea", None), (2, "Oil", None)], [(1, "Tea", "Leaf"), (2, "Oil", None), (3, "Rice", None)]))
+    spec = HS.CATEGORY.with_staged_keys()
+    first = H.scd2_merge(None, one.withColumn("CategoryKey", F.col("CategoryID")), spec, W.FIRST_NIGHT)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        unresolved = unresolved_orders(orders, customers, spark.createDataFrame([(1,)], "EmployeeID long"))
+        history = H.scd2_merge(first, two.withColumn("CategoryKey", F.col("CategoryID")), spec, W.FIRST_NIGHT + dt.timedelta(days=1))
+        plans = _plan(unresolved), _plan(history)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(map(tuple, unresolved.collect())) == [(2, True, False), (3, True, False), (4, False, True)]
+    assert sorted((r.CategoryAlternateKey, r.Version, r.IsCurrent) for r in history.collect()) == [(1, 1, 0), (1, 2, 1), (2, 1, 1), (3, 1, 1)]
+    assert "SortMergeJoin" not in plans[0] and "SortMergeJoin" not in plans[1]
+
+
 def test_numbers_count_only_lines_with_an_order(spark):
     # Made-up orders: 5 has no lines, 7 has no header, 3000 lies in a later block, -1 in an earlier one.
     lines = spark.createDataFrame([(3000, 1), (2, 9), (2, 4), (7, 1), (-1, 8)], "OrderID long, ProductID long")
